@@ -1,0 +1,39 @@
+"""Working space that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="listingworks-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_workspace(spark: SparkSession) -> str:
+    """The path of a folder in the shared space that nothing has used yet."""
+    return f"{shared_folder(spark)}/listingworks_{uuid.uuid4().hex}"
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and checkpoint them, so that later uses neither repeat the work nor see other rows."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """``pin`` the rows and take a count or sum over them in the same pass. Without rows it is 0."""
+    observation = Observation()
+    pinned = pin(rows.observe(observation, measure.alias("measure")))
+    return pinned, observation.get["measure"] or 0
