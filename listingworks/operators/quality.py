@@ -124,9 +124,9 @@ def extraction_coverage(staged: DataFrame) -> DataFrame:
 
 def phone_leaks(staged: DataFrame) -> DataFrame:
     """Each staged title or card text that holds phone numbers, masked, and how many title redaction would miss."""
-    text = F.col("text")
+    text, texts = F.col("text"), F.create_map(F.lit("title"), "title", F.lit("details"), "details")
     return (
-        staged.unpivot("id", ["title", "details"], "field", "text")
+        staged.select("id", F.explode(texts).alias("field", "text"))
         .where(phones.has_number(text))
         .select(
             "id",

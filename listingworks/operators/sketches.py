@@ -52,7 +52,8 @@ def frequent_links(staged: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(link, {size})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty table, where a global merge would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {most_reported})").alias("top"),
         F.sum("rows").alias("total_rows"),
     )

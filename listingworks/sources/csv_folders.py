@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A fixed line separator stops the reader from guessing one and rewriting carriage returns inside values.
+# A fixed line separator stops the reader from guessing one and rewriting carriage returns inside values. The escape
+# of the escape is set because its default is the NUL character, which the reader would then swallow.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

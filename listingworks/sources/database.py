@@ -54,8 +54,9 @@ class DatabaseTable:
         An existing table is truncated, so its grants and indexes stay. Each task commits on its own, and one that
         is lost just after committing runs again; a count afterwards reveals that, and the load is then repeated.
         """
+        expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            expected = self._overwrite(rows)
+            self._overwrite(rows)
             (found,) = self._select_one("COUNT(*) AS row_count")
             if found == expected:
                 return expected
@@ -72,10 +73,9 @@ class DatabaseTable:
             )
         return reader.load()
 
-    def _overwrite(self, rows: DataFrame) -> int:
+    def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.format("jdbc").mode("overwrite").options(url=self.url, **self.properties)
         writer.save(dbtable=self.name, truncate=True, batchsize=ROWS_PER_BATCH, numPartitions=self.connections)
-        return rows.count()
 
     def _select_one(self, aggregates: str) -> tuple:
         return tuple(self._reader().load(query=f"SELECT {aggregates} FROM {self.name}").first())
