@@ -1,69 +1,55 @@
 """Posting dates, calendar keys and run times. Nothing here reads the clock or the session's time zone."""
 
-from datetime import date, datetime
-from typing import NamedTuple
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listingworks.config import NIGHTLY_START
-from listingworks.functions.text import first_case, joined_digits
+from listingworks.functions.text import first_case
 
 # Month names in calendar order.
 ENGLISH_MONTHS = "january february march april may june july august september october november december"
 FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
 
-_DAY_MONTH = r"^([0-9]{1,2}) (\p{L}++)"
+_DAY_MONTH = r"^[0-9]{1,2} (\p{L}++)"
 _MONTH_LETTERS = "".join(sorted(set(ENGLISH_MONTHS + FRENCH_MONTHS)))
 _MONTH_NUMBERS = ",".join(
     f"{name}:{number}" for names in (ENGLISH_MONTHS, FRENCH_MONTHS) for number, name in enumerate(names.split(), 1)
 )
 
-
-class DateRule(NamedTuple):
-    """A way of writing a posting date, and the pattern that recognises it."""
-
-    name: str
-    pattern: str
-
-
-# The first rule that fits a text decides. "Aujourd'hui" contains "jour", so it counts as a number of days.
-DATE_RULES = (
-    DateRule("today", "(?i)minute|heure"),
-    DateRule("days", "(?i)jour"),
-    DateRule("months", "(?i)mois"),
-    DateRule("day_month", _DAY_MONTH),
-)
+# The ways of writing a posting date. The first that fits decides, so "Aujourd'hui" counts as a number of days.
+DATE_RULES = {"today": "(?i)minute|heure", "days": "(?i)jour", "months": "(?i)mois", "day_month": _DAY_MONTH}
 
 
 def date_rule(text: Column) -> Column:
     """The name of the rule that reads a date text, or ``default`` if none fits."""
-    return first_case((text.rlike(rule.pattern), rule.name) for rule in DATE_RULES).otherwise("default")
+    return first_case((text.rlike(pattern), name) for name, pattern in DATE_RULES.items()).otherwise("default")
 
 
-def posted_date(text: Column, run_date: Column) -> Column:
+def posted_date(text: Column, number: Column, run_date: Column) -> Column:
     """The date meant by a text such as ``il y a 3 jours`` or ``5 mars``, seen from ``run_date``.
 
-    Text that fits no rule means the run date. Text that fits one but names no possible date gives null.
+    ``number`` is the ``joined_digits`` of the text; pass a column, since it is used several times. Text that fits no
+    rule means the run date. Text that fits one but names no possible date gives null.
     """
-    count = joined_digits(text)
-    days_since_year_one = F.datediff(run_date, F.lit(date.min.isoformat()).cast("date"))
+    back = -number.cast("int")
+    days_since_year_one = F.datediff(run_date, F.expr("DATE '0001-01-01'"))
     months_since_year_one = F.year(run_date) * 12 + F.month(run_date) - 13
     dates = {
         "today": run_date,
-        "days": F.when(count <= days_since_year_one, F.date_sub(run_date, count.try_cast("int"))),
-        "months": F.when(count <= months_since_year_one, F.add_months(run_date, -count.try_cast("int"))),
+        "days": F.when(number <= days_since_year_one, F.date_add(run_date, back)),
+        "months": F.when(number <= months_since_year_one, F.add_months(run_date, back)),
         "day_month": day_and_month(text, F.year(run_date)),
     }
-    return first_case((text.rlike(rule.pattern), dates[rule.name]) for rule in DATE_RULES).otherwise(run_date)
+    return first_case((text.rlike(pattern), dates[name]) for name, pattern in DATE_RULES.items()).otherwise(run_date)
 
 
 def day_and_month(text: Column, year: Column) -> Column:
-    """The date in ``year`` that a text such as ``5 mars`` or ``25 December`` starts with, else null."""
-    name = F.translate(F.regexp_extract(text, _DAY_MONTH, 2), _MONTH_LETTERS.upper(), _MONTH_LETTERS)
+    """The date in a four-digit ``year`` that a text such as ``5 mars`` or ``25 December`` starts with, else null."""
+    name = F.translate(F.regexp_extract(text, _DAY_MONTH, 1), _MONTH_LETTERS.upper(), _MONTH_LETTERS)
     month = F.try_element_at(F.str_to_map(F.lit(_MONTH_NUMBERS)), name)
-    day = F.regexp_extract(text, _DAY_MONTH, 1)
-    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), month, F.lit("-"), day).try_cast("date")
+    return F.format_string("%s-%s-%s", year, month, F.substring_index(text, " ", 1)).try_cast("date")
 
 
 def date_key(day: Column) -> Column:

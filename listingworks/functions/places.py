@@ -2,7 +2,7 @@
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,8 +28,8 @@ def plain_spelling(name: Column) -> Column:
         decomposed = unicodedata.normalize("NFD", text.lower())
         return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).strip(" ")
 
-    @F.pandas_udf("string")
-    def plain_spellings(names: pd.Series) -> pd.Series:
-        return names.map(plain, na_action="ignore")
+    @F.arrow_udf("string")
+    def plain_spellings(names: pa.Array) -> pa.Array:
+        return pa.array([text and plain(text) for text in names.to_pylist()], pa.string())
 
     return plain_spellings(name)

@@ -18,7 +18,7 @@ def strip(text: Column) -> Column:
 
 def joined_digits(text: Column) -> Column:
     """The number made of all ASCII digits in the text; null without digits or beyond 64 bits."""
-    return F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit("")).try_cast("bigint")
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[^0-9]+", "").try_cast("bigint"))
 
 
 def first_case(cases: Iterable[tuple[Column, object]]) -> Column:

@@ -79,7 +79,7 @@ class PriceModel:
 
 def errors_against_baseline(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute log error of the predictions, and of guessing the category's median training price."""
-    counts = value_counts(training, ["category"], "price_dh")
+    counts = value_counts(training, ["category"], F.col("price_dh"))
     # A null category stands for all categories together, which is the guess for one that training lacks.
     pooled = counts.withColumn("category", F.explode(F.array("category", F.lit(None))))
     merged = pooled.groupBy("category", "value").agg(F.sum("weight").alias("weight"))

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingworks.config import DEFAULT_RULES, CleaningRules
+from listingworks.config import DEFAULT_RULES, CleaningRules, SurfaceBand
 from listingworks.functions import numbers
 from listingworks.functions.dates import calendar_day, posted_date
 from listingworks.functions.phones import redact_title
-from listingworks.functions.text import first_case
+from listingworks.functions.text import first_case, joined_digits
 from listingworks.operators import links
 from listingworks.operators.fences import price_fences
 from listingworks.operators.joins import broadcast_if_small
@@ -31,54 +31,47 @@ PRICE_COLUMNS = ("price_dh", "surface_m2", "price_per_m2", "cleaned_at")
 
 def type_rows(staged: DataFrame, run_time: Column, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Give staged rows the columns of the clean table. A value that cannot be read becomes null; no row is dropped."""
-    typed = staged.withColumns(
-        {
-            "title": redact_title(F.col("title")),
-            "price_dh": numbers.parse_price(F.col("price")),
-            "surface_m2": numbers.parse_count(F.col("surface")),
-            **{count: numbers.parse_count(F.col(count)) for count in ("rooms", "bathrooms", "floor")},
-            "property_age_years": numbers.property_age(F.col("build_year"), rules.age_year),
-            "announcement_date": posted_date(F.col("date_posted"), run_time.cast("date")),
-            "cleaned_at": run_time,
-        }
-    )
-    return typed.withColumn("price_per_m2", numbers.price_per_m2(F.col("price_dh"), F.col("surface_m2")))
+    return _type_the_rest(_type_essentials(staged, run_time), rules)
 
 
 def screen_rows(staged: DataFrame, run_time: Column, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Type staged rows and add ``flaw``: the first rule that a row breaks, or null if it passes them all."""
-    typed = type_rows(staged, run_time, rules)
+    """Add ``flaw`` to staged rows: the first rule that a row breaks, or null if it passes them all.
+
+    Only price, surface and date are typed here. The other fields wait until a row is known to be stored, which few are.
+    """
+    typed = _type_essentials(staged, run_time)
     batch = ["cleaned_at", "category"]
     fences = price_fences(typed, ["cleaned_at"], rules).select(*batch, "lower_bound", "upper_bound")
-    price, surface = F.col("price_dh"), F.col("surface_m2")
     flaw = first_case(
         [
-            (price.isNull(), "no_price"),
-            (surface.isNull() | (surface <= 0), "no_surface"),
-            (F.col("announcement_date").isNull(), "no_date"),
-            (price <= rules.price_floor, "price_floor"),
-            (F.col("category").isNull(), "no_category"),
-            (price < F.col("lower_bound"), "below_fence"),
-            (price > F.col("upper_bound"), "above_fence"),
-            (_is_outside_band(rules), "surface_band"),
+            (F.expr("price_dh IS NULL"), "no_price"),
+            (F.expr("surface_m2 IS NULL OR surface_m2 <= 0"), "no_surface"),
+            (F.expr("announcement_date IS NULL"), "no_date"),
+            (F.expr(f"price_dh <= {rules.price_floor}"), "price_floor"),
+            (F.expr("category IS NULL"), "no_category"),
+            (F.expr("price_dh < lower_bound"), "below_fence"),
+            (F.expr("price_dh > upper_bound"), "above_fence"),
+            *((_is_outside(band), "surface_band") for band in rules.surface_bands),
         ]
     )
     return typed.join(broadcast_if_small(fences), batch, "left").withColumn("flaw", flaw)
 
 
-def new_listings(screened: DataFrame, stored: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+def new_listings(
+    screened: DataFrame, stored: DataFrame, rules: CleaningRules = DEFAULT_RULES, order: Sequence[str] = ("id",)
+) -> DataFrame:
     """What one batch adds to the clean table: each link's first passing row, unless its link or id is stored."""
-    return _unstored(links.first_per_link(_passing(screened, order), order), stored).select(*CLEAN.names)
+    unseen = links.without_links_of(links.first_per_link(_passing(screened, order), order), stored)
+    return _type_the_rest(links.without_ids_of(unseen, stored), rules).select(*CLEAN.names)
 
 
-def new_listings_by_day(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def new_listings_by_day(screened: DataFrame, stored: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """What several batches add to the clean table when they run one after the other, computed without a loop.
 
     A batch offers each link's first passing row. An offer whose id is stored is void and leaves the link open to a
     later batch; of the remaining offers the earliest wins.
     """
-    offers = links.without_ids_of(links.first_per_link(_passing(screened), within=["cleaned_at"]), stored)
-    return links.without_links_of(links.first_per_link(offers, ["cleaned_at"]), stored).select(*CLEAN.names)
+    return _type_the_rest(_accepted_by_day(_passing(screened), stored), rules).select(*CLEAN.names)
 
 
 def rejected_rows(
@@ -99,8 +92,9 @@ def rejected_rows(
     return judged.where(F.col("reason").isNotNull())
 
 
-def cleaning_funnel(screened: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Per batch day and category: the rows staged, those left after each rule, and those inserted."""
+def cleaning_funnel(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per batch day and category: the rows staged, those left after each rule, and those that would be inserted."""
+    inserted = _accepted_by_day(_passing(screened).select("id", "link", "category", "cleaned_at"), stored)
     run_date = calendar_day("cleaned_at").alias("run_date")
     outcomes = screened.select(run_date, "category", F.coalesce("flaw", F.lit("passed")).alias("outcome")).unionByName(
         inserted.select(run_date, "category", F.lit("inserted").alias("outcome"))
@@ -114,14 +108,14 @@ def cleaning_funnel(screened: DataFrame, inserted: DataFrame) -> DataFrame:
     return outcomes.groupBy("run_date", "category").agg(*counts, F.count_if(outcome == "inserted").alias("inserted"))
 
 
-def listing_changes(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def listing_changes(screened: DataFrame, stored: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The clean rows that each link's latest passing sighting calls for, with an ``action``.
 
     A stored listing whose price or surface differs is ``updated`` in those columns alone. An unseen link is
     ``inserted``, unless its id is taken. Sightings without a link are ignored.
     """
     has_link = F.col("link").isNotNull()
-    latest = links.latest_per_link(_passing(screened, ["scraped_at"]).where(has_link))
+    latest = _type_the_rest(links.latest_per_link(_passing(screened, ["scraped_at"]).where(has_link)), rules)
     known = links.with_link_key(stored.where(has_link)).select(*links.LINK_KEYS, F.struct(*CLEAN.names).alias("old"))
     taken_ids = stored.select("id", F.lit(True).alias("id_is_taken"))
 
@@ -141,18 +135,42 @@ def listing_changes(screened: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _type_essentials(staged: DataFrame, run_time: Column) -> DataFrame:
+    date_text = F.col("date_posted")
+    typed = staged.withColumns(
+        {
+            "cleaned_at": run_time,
+            "price_dh": numbers.parse_price(F.col("price")),
+            "surface_m2": numbers.parse_count(F.col("surface")),
+            "date_number": joined_digits(date_text),
+        }
+    )
+    posted = posted_date(date_text, F.col("date_number"), calendar_day("cleaned_at"))
+    return typed.withColumn("announcement_date", posted).drop("date_number")
+
+
+def _type_the_rest(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    return rows.withColumns(
+        {
+            "title": redact_title(F.col("title")),
+            **{count: numbers.parse_count(F.col(count)) for count in ("rooms", "bathrooms", "floor")},
+            "property_age_years": numbers.property_age(F.col("build_year"), rules.age_year),
+            "price_per_m2": numbers.price_per_m2(F.col("price_dh"), F.col("surface_m2")),
+        }
+    )
+
+
 def _passing(screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return screened.where(F.col("flaw").isNull()).select(*dict.fromkeys([*CLEAN.names, *keep]))
+    """The rows without a flaw, cut down to the columns that a clean row is made from."""
+    needed = {*CLEAN.names, "build_year", *keep}
+    return screened.where("flaw IS NULL").drop(*(column for column in screened.columns if column not in needed))
 
 
-def _unstored(firsts: DataFrame, stored: DataFrame) -> DataFrame:
-    return links.without_ids_of(links.without_links_of(firsts, stored), stored)
+def _accepted_by_day(passing: DataFrame, stored: DataFrame) -> DataFrame:
+    offers = links.without_ids_of(links.first_per_link(passing, within=["cleaned_at"]), stored)
+    return links.without_links_of(links.first_per_link(offers, ["cleaned_at"]), stored)
 
 
-def _is_outside_band(rules: CleaningRules) -> Column:
-    surface = F.col("surface_m2")
-    outside = F.lit(False)
-    for band in rules.surface_bands:
-        fits = surface >= band.smallest if band.largest is None else surface.between(band.smallest, band.largest)
-        outside |= (F.col("category") == band.category) & ~fits
-    return outside
+def _is_outside(band: SurfaceBand) -> Column:
+    too_large = "false" if band.largest is None else f"surface_m2 > {band.largest}"
+    return (F.col("category") == band.category) & F.expr(f"surface_m2 < {band.smallest} OR {too_large}")

@@ -13,7 +13,7 @@ from listingworks.operators.joins import broadcast_if_small
 from listingworks.sources.scratch import pin
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
-APPROXIMATE_RANK_ACCURACY = 10_000
+APPROXIMATE_RANK_ACCURACY = 2_000
 
 
 def with_price(staged: DataFrame) -> DataFrame:
@@ -38,10 +38,11 @@ def price_fences(priced: DataFrame, batch: Sequence[str] = (), rules: CleaningRu
 
 def approximate_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """A preview of ``price_fences`` in one pass, from a quantile sketch of fixed size per category."""
-    sale_prices = priced.where(F.col("category").isNotNull() & (F.col("price_dh") > rules.price_floor))
-    estimates = F.percentile_approx(F.col("price_dh").cast("double"), [*QUARTILES.values()], APPROXIMATE_RANK_ACCURACY)
+    sale_price = _sale_price(rules).cast("double")
+    estimates = F.percentile_approx(sale_price, list(QUARTILES.values()), APPROXIMATE_RANK_ACCURACY)
     named = [estimates[position].alias(name) for position, name in enumerate(QUARTILES)]
-    return with_bounds(sale_prices.groupBy("category").agg(F.count("*").alias("prices"), *named), rules)
+    categories = priced.where("category IS NOT NULL").groupBy("category")
+    return with_bounds(categories.agg(F.count(sale_price).alias("prices"), *named).where("prices > 0"), rules)
 
 
 def daily_fence_drift(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -82,10 +83,9 @@ def iterated_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULE
     progress = ["category", "prices", "rounds", "start", "n"]
     remaining = ranked.withColumns({"prices": F.col("n"), "rounds": F.lit(0), "start": F.lit(0)})
 
-    ranks = {name: F.col("start") + rank for name, rank in quantiles.neighbour_ranks(F.col("n"), QUARTILES).items()}
-    neighbours = quantiles.values_at(ranks)
-    quartiles = {name: quantiles.interpolate(name, share) for name, share in QUARTILES.items()}
-    survives = quantiles.covers("start", "n", F.col("rank")) & _is_inside("lower_bound", "upper_bound")
+    neighbours = quantiles.values_at(quantiles.neighbour_ranks(QUARTILES, "start"))
+    quartiles = quantiles.interpolations(QUARTILES)
+    survives = F.expr("rank >= start AND rank < start + n") & _is_inside("lower_bound", "upper_bound")
     trimmed = F.sum("weight") < F.max("n")
     outcome = [
         F.min("rank").alias("start"),
@@ -103,11 +103,14 @@ def iterated_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULE
         remaining = prices.join(state.select(*progress), "category")
 
 
+def _sale_price(rules: CleaningRules) -> Column:
+    """The price if it is above the floor. Aggregating this parses each price once, and a filter would do so twice."""
+    return F.expr(f"if(price_dh > {rules.price_floor}, price_dh, NULL)")
+
+
 def _price_counts(priced: DataFrame, keys: Sequence[str], rules: CleaningRules) -> DataFrame:
-    # Counting under a condition parses each price once. A filter would parse it again for every comparison.
-    is_sale_price = F.col("price_dh") > rules.price_floor
-    groups = priced.where(F.col("category").isNotNull()).groupBy(*keys, F.col("price_dh").alias("value"))
-    return groups.agg(F.count_if(is_sale_price).alias("weight")).where(F.col("weight") > 0)
+    groups = priced.where("category IS NOT NULL").groupBy(*keys, F.expr("bigint(price_dh) AS value"))
+    return groups.agg(F.count(_sale_price(rules)).alias("weight")).where("weight > 0")
 
 
 def _fences_of(counts: DataFrame, keys: Sequence[str], rules: CleaningRules) -> DataFrame:

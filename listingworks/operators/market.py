@@ -58,7 +58,8 @@ def market_rollup(facts: DataFrame) -> DataFrame:
 
 def district_percentiles(clean: DataFrame) -> DataFrame:
     """The exact 10th, 50th and 90th percentile of the price per square metre by district and category."""
-    counts = value_counts(clean.withColumn("district", district_or_unknown()), DISTRICT_MARKET, "price_per_m2")
+    listings = clean.withColumn("district", district_or_unknown())
+    counts = value_counts(listings, DISTRICT_MARKET, F.col("price_per_m2").cast("double"))
     percentiles = exact_quantiles(counts, DISTRICT_MARKET, {"p10": 0.1, "p50": 0.5, "p90": 0.9})
     return percentiles.withColumnRenamed("n", "listings")
 

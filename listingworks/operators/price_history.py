@@ -19,12 +19,13 @@ _LINK_IN_SLICE = [*LINK_KEYS, "slice"]
 def price_history(staged: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per link and price version, valid from its first sighting until the next version's.
 
-    ``slices`` defaults to Spark's choice of shuffle partitions and never changes the result.
+    ``slices`` defaults to the number of shuffle partitions and never changes the result.
     """
+    slices = slices or int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [*LINK_KEYS, "scraped_at", "id"]
     priced = with_link_key(with_price(staged)).where(F.col("link").isNotNull()).select(*order, "price_dh")
-    ordered = priced.repartitionByRange(*([slices] if slices else []), *order)
-    pieces = pin(_pieces(ordered.withColumn("slice", F.spark_partition_id()).where(F.col("price_dh").isNotNull())))
+    sliced = priced.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    pieces = pin(_pieces(sliced.where("price_dh IS NOT NULL").repartitionById(slices, "slice")))
 
     cut_links = pieces.groupBy("slice").agg(F.min("link_key").alias("link_key"))
     ends = pin(_number_ends(pieces.where(_is_end()).join(F.broadcast(cut_links), "link_key", "left_semi")))

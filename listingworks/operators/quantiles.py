@@ -2,93 +2,89 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are counted, the counts
 are summed into narrow ranges, and running totals over the ranges show which few of them hold the wanted ranks. Only
-those are sorted, each in a task of its own.
+the values in those are sorted.
+
+Ranks count from 0 and are passed around as SQL expressions.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingworks.operators.joins import join_null_safe
+
 # Ranges are even on a log scale and 0.2% wide, so a group has at most about 21,000 of them between 0 and 10^18.
 RANGES_PER_LOG_UNIT = 512
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each group's distinct non-null values of a column as ``value``, with their number of rows as ``weight``."""
-    present = rows.where(F.col(column).isNotNull())
-    return present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
+def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Each group's distinct non-null values as ``value``, with their number of rows as ``weight``."""
+    return rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group of ``value_counts``: its size ``n`` and each named quantile, interpolated linearly, as a double."""
     neighbours = quantile_neighbours(counts, keys, quantiles)
-    return neighbours.select(*keys, "n", *(interpolate(name, share).alias(name) for name, share in quantiles.items()))
+    return neighbours.withColumns(interpolations(quantiles)).drop(*neighbour_ranks(quantiles))
 
 
 def quantile_neighbours(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group of ``value_counts``: ``n``, and the values ``NAME_below`` and ``NAME_above`` around each quantile."""
-    ranks = neighbour_ranks(F.col("n"), quantiles)
-    ranged = _with_ranges(counts, keys)
-    holds_a_rank = reduce(or_, (covers("range_rank", "range_weight", rank) for rank in ranks.values()))
-    ranked = _rank_values(ranged, _rank_ranges(ranged).where(holds_a_rank))
-    return ranked.groupBy("group", "n").agg(*values_at(ranks)).select("group.*", "n", *ranks)
+    ranks = neighbour_ranks(quantiles)
+    values = _with_range(counts)
+    holds_a_rank = " OR ".join(f"{rank} - range_rank BETWEEN 0 AND range_weight - 1" for rank in ranks.values())
+    wanted = join_null_safe(values, _ranked_ranges(values, keys).where(holds_a_rank), [*keys, "range"])
+    return _with_rank(wanted, keys).groupBy(*keys, "n").agg(*values_at(ranks))
 
 
 def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``value_counts`` with each value's ``rank``, the number of its group's rows below it, and the group's ``n``."""
-    ranged = _with_ranges(counts, keys)
-    return _rank_values(ranged, _rank_ranges(ranged)).select("group.*", "value", "weight", "rank", "n")
+    values = _with_range(counts)
+    placed = join_null_safe(values, _ranked_ranges(values, keys), [*keys, "range"])
+    return _with_rank(placed, [*keys, "range"]).drop("range", "range_rank", "range_weight")
 
 
-def neighbour_ranks(n: Column, quantiles: Mapping[str, float]) -> dict[str, Column]:
-    """The zero-based ranks on either side of each quantile of ``n`` values."""
+def neighbour_ranks(quantiles: Mapping[str, float], start: str = "0") -> dict[str, str]:
+    """The ranks on either side of each quantile of the ``n`` values that begin at rank ``start``."""
     return {
-        f"{name}_{side}": to_whole((n - 1) * share)
+        f"{name}_{side}": f"{start} + {to_whole}((n - 1) * {share}D)"
         for name, share in quantiles.items()
-        for side, to_whole in (("below", F.floor), ("above", F.ceil))
+        for side, to_whole in (("below", "floor"), ("above", "ceil"))
     }
 
 
-def values_at(ranks: Mapping[str, Column]) -> list[Column]:
+def values_at(ranks: Mapping[str, str]) -> list[Column]:
     """Aggregates over ``ranked_values`` that pick the value at each named rank."""
-    return [F.max(F.when(covers("rank", "weight", rank), F.col("value"))).alias(name) for name, rank in ranks.items()]
-
-
-def interpolate(name: str, share: float) -> Column:
-    """The quantile between ``NAME_below`` and ``NAME_above`` for a group of ``n`` values."""
-    below, above = F.col(f"{name}_below").cast("double"), F.col(f"{name}_above").cast("double")
-    return below + ((F.col("n") - 1) * share % 1) * (above - below)
+    return [F.expr(f"max(if(rank <= {rank}, value, NULL)) AS {name}") for name, rank in ranks.items()]
 
 
-def covers(start: str, weight: str, rank: Column) -> Column:
-    """Whether the rank is one of the ``weight`` ranks that begin at ``start``."""
-    return (rank >= F.col(start)) & (rank < F.col(start) + F.col(weight))
+def interpolations(quantiles: Mapping[str, float]) -> dict[str, Column]:
+    """Each quantile of ``n`` values, from the values on either side of it."""
+    return {
+        name: F.expr(f"double({name}_below) + (n - 1) * {share}D % 1 * (double({name}_above) - double({name}_below))")
+        for name, share in quantiles.items()
+    }
 
 
-def _with_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # A struct of keys joins null to null. Neither join key is nullable, so Spark adds no filter that would stop it
-    # from computing the counts once for both sides of the join.
-    value = F.col("value").cast("double")
-    value_range = F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_LOG_UNIT), F.lit(0))
-    return counts.select(F.struct(*keys).alias("group"), value_range.alias("range"), "value", "weight")
+def _with_range(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("range", F.expr(f"floor(signum(value) * log1p(abs(value)) * {RANGES_PER_LOG_UNIT})"))
 
 
-def _rank_ranges(ranged: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("group").orderBy("range")
+def _ranked_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("range")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranges = ranged.groupBy("group", "range").agg(F.sum("weight").alias("range_weight"))
-    return ranges.withColumns(
-        {
-            "range_rank": F.sum("range_weight").over(in_order) - F.col("range_weight"),
-            "n": F.sum("range_weight").over(whole_group),
-        }
+    total = F.sum("range_weight")
+    return (
+        values.groupBy(*keys, "range")
+        .agg(F.sum("weight").alias("range_weight"))
+        .withColumns({"range_rank": total.over(in_order) - F.col("range_weight"), "n": total.over(whole_group)})
     )
 
 
-def _rank_values(ranged: DataFrame, ranges: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("group", "range").orderBy("value")
-    rank = F.col("range_rank") + F.sum("weight").over(in_order) - F.col("weight")
-    return ranged.join(ranges, ["group", "range"]).withColumn("rank", rank)
+def _with_rank(values: DataFrame, sorted_together: Sequence[str]) -> DataFrame:
+    """Rank the values of whole ranges, counting back from the end of each range."""
+    together = Window.partitionBy(*sorted_together)
+    up_to_value = F.sum("weight").over(together.orderBy("range", "value"))
+    up_to_range_end = F.sum("weight").over(together.orderBy("range"))
+    return values.withColumn("rank", up_to_value - up_to_range_end + F.expr("range_rank + range_weight - weight"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingworks.operators.graphs import connected_components
+from listingworks.operators.joins import broadcast_if_small
 from listingworks.sources.scratch import pin
 
 MAX_DAYS_APART = 30
@@ -33,8 +34,8 @@ def repost_pairs(clean: DataFrame) -> DataFrame:
     of the pairs returned. The cells of a large block are salted, so its pairs come from many tasks.
     """
     postings = _postings(clean, _WIDE_BAND).withColumn("period", F.floor(F.col("day") / (MAX_DAYS_APART + 1)))
-    blocks = postings.groupBy("block").count().where(F.col("count") > 1)
-    repeated = pin(postings.join(blocks, "block").withColumn("salts", F.ceil(F.col("count") / LISTINGS_PER_SALT)))
+    blocks = broadcast_if_small(postings.groupBy("block").count().where("count > 1"))
+    repeated = postings.join(blocks, "block").withColumn("salts", F.ceil(F.col("count") / LISTINGS_PER_SALT))
 
     listing = F.struct("id", "day", "price_dh")
     steps = F.array(*(F.array(F.lit(bands), F.lit(periods)) for bands, periods in _NEIGHBOUR_STEPS))
@@ -105,13 +106,14 @@ def _postings(clean: DataFrame, band_width: float) -> DataFrame:
     title = F.trim(F.regexp_replace(F.lower("title"), r"\s+", " ")).alias("title")
     can_match = F.col("city").isNotNull() & F.col("title").rlike(r"\S") & (F.col("price_dh") >= 0)
     identity = F.when(can_match, F.to_json(F.struct("category", "city", "district", "surface_m2", title)))
-    return clean.select(
+    postings = clean.select(
         "id",
         "price_dh",
         F.unhex(F.sha2(identity.otherwise(F.col("id").cast("string")), 256)).alias("block"),
         F.floor(F.log(F.greatest(F.col("price_dh").cast("double"), F.lit(0.5))) / band_width).alias("band"),
         F.unix_date("announcement_date").alias("day"),
     )
+    return pin(postings)
 
 
 def _is_close(lower: Column, higher: Column) -> Column:

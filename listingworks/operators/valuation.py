@@ -16,7 +16,8 @@ from listingworks.sources.scratch import pin
 def underpriced(clean: DataFrame, share: Decimal = Decimal("0.75")) -> DataFrame:
     """The listings whose price per square metre is below ``share`` of their district's and category's exact median."""
     listings = clean.where(is_located()).select("id", *DISTRICT_MARKET, "price_per_m2")
-    middles = quantile_neighbours(value_counts(listings, DISTRICT_MARKET, "price_per_m2"), DISTRICT_MARKET, {"mid": 0.5})
+    counts = value_counts(listings, DISTRICT_MARKET, F.col("price_per_m2"))
+    middles = quantile_neighbours(counts, DISTRICT_MARKET, {"mid": 0.5})
     # Twice the median is an exact decimal, so no rounding decides a listing on the threshold.
     medians = middles.select(
         *DISTRICT_MARKET, F.col("n").alias("peers"), (F.col("mid_below") + F.col("mid_above")).alias("twice_median")

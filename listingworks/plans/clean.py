@@ -18,13 +18,14 @@ SIGHTING_ORDER = ("page_id", "card_pos", "id")
 def clean_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Insert the new listings of one batch. Stored rows never change."""
     order = [column for column in SIGHTING_ORDER if column in staged.columns]
-    clean.append(cleaning.new_listings(cleaning.screen_rows(staged, instant(run_time), rules), clean.read(), order))
+    screened = cleaning.screen_rows(staged, instant(run_time), rules)
+    clean.append(cleaning.new_listings(screened, clean.read(), rules, order))
 
 
 def clean_backlog(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Insert what one nightly run per day of ``scraped_at`` would have, each with its own dates and fences."""
     screened = cleaning.screen_rows(staged, nightly_run_time("scraped_at"), rules)
-    clean.append(cleaning.new_listings_by_day(screened, clean.read()))
+    clean.append(cleaning.new_listings_by_day(screened, clean.read(), rules))
 
 
 def quarantine_batch(
@@ -40,7 +41,7 @@ def merge_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: Clea
     The table keeps its old contents until the merged ones are completely written.
     """
     stored = clean.read()
-    changes = pin(cleaning.listing_changes(cleaning.screen_rows(staged, instant(run_time), rules), stored))
+    changes = pin(cleaning.listing_changes(cleaning.screen_rows(staged, instant(run_time), rules), stored, rules))
     if not changes.isEmpty():
         clean.replace(without_ids_of(stored, changes).unionByName(changes.drop("action")))
     return changes

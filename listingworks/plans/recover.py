@@ -35,4 +35,4 @@ def rebuild_clean(store: Store, files: DataFrame, rules: CleaningRules = DEFAULT
         raise ValueError(f"The clean table at {store.clean.path} is not empty.")
     restore_backups(store, files)
     screened = cleaning.screen_rows(store.restored.read(), nightly_run_time("written_on"), rules)
-    store.clean.append(cleaning.new_listings(screened, stored, BACKUP_ORDER))
+    store.clean.append(cleaning.new_listings(screened, stored, rules, BACKUP_ORDER))

@@ -4,3 +4,17 @@
 needs to write works in a new folder under ``spark.checkpoint.dir``. Each ``*_sql`` module states the results of
 its neighbour in DuckDB SQL, which the tests compare them with.
 """
+
+TOPICS = (
+    "runs",
+    "pages",
+    "cards",
+    "cleaning",
+    "warehouse",
+    "quality",
+    "market",
+    "history",
+    "matching",
+    "models",
+    "streams",
+)

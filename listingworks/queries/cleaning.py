@@ -18,16 +18,14 @@ from listingworks.sources.inputs import Inputs
 def redact_title_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged title as the clean table would hold it, and how many phone numbers it lost."""
     title = F.col("title")
-    staged = Inputs(spark, data_dir).table("staged_listings")
-    return staged.select("id", phones.redact_title(title).alias("title"), phones.count_redactions(title).alias("redactions"))
+    redacted = [phones.redact_title(title).alias("title"), phones.count_redactions(title).alias("redactions")]
+    return Inputs(spark, data_dir).table("staged_listings").select("id", *redacted)
 
 
 def resolve_posted_dates(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The calendar date that each staged date text means, and the rule that read it."""
-    text = F.col("date_posted")
-    posted = dates.posted_date(text, dates.instant(run_time).cast("date"))
-    staged = Inputs(spark, data_dir).table("staged_listings")
-    return staged.select("id", dates.date_rule(text).alias("date_rule"), posted.alias("announcement_date"))
+    typed = cleaning.type_rows(Inputs(spark, data_dir).table("staged_listings"), dates.instant(run_time))
+    return typed.select("id", dates.date_rule(F.col("date_posted")).alias("date_rule"), "announcement_date")
 
 
 def parse_staged_rows(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -91,7 +89,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each day's batch survive each cleaning rule, per category."""
     inputs = Inputs(spark, data_dir)
     screened = cleaning.screen_rows(inputs.table("staged_listings"), dates.nightly_run_time("scraped_at"))
-    return cleaning.cleaning_funnel(screened, cleaning.new_listings_by_day(screened, inputs.table("stored_listings")))
+    return cleaning.cleaning_funnel(screened, inputs.table("stored_listings"))
 
 
 def upsert_latest_listings(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that fit and apply models."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from listingworks.models.price import PriceModel, errors_against_baseline
 from listingworks.models.price_index import price_index
 from listingworks.models.title_category import TitleClassifier, accuracy_by_category
 from listingworks.parallel import run_together
-from listingworks.plans.load import deliver_reports
 from listingworks.queries.cleaning import incoming_listings
-from listingworks.queries.workspace import new_store, new_table
+from listingworks.queries.workspace import new_table
 from listingworks.schemas import DOUBLE, LONG, PRICE, schema_of
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.scratch import new_workspace
+from listingworks.sources.scratch import new_workspace, pin
+from listingworks.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 # Models are tested on the listings cleaned from this time on, and learn from the earlier ones.
 TEST_PERIOD_START = datetime(2026, 1, 1)
@@ -28,15 +31,14 @@ SCORES = schema_of(id=LONG, price_dh=PRICE, predicted_price=DOUBLE, price_ratio=
 
 def train_price_model(spark: SparkSession, data_dir: str, test_from: datetime = TEST_PERIOD_START) -> DataFrame:
     """Fit and save a price model, report its error against a baseline, and return its guesses for later listings."""
-    inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
-    training, later = _split_by_time(inputs, test_from)
+    workspace = new_workspace(spark)
+    training, later = _split_by_time(Inputs(spark, data_dir), test_from)
     model = PriceModel.fit(training)
     predictions = model.predict(later)
     run_together(
         spark,
-        lambda: model.save(spark, f"{store.root}/models/price"),
-        lambda: deliver_reports(store, {"price_model_errors": errors_against_baseline(predictions, training)}),
+        lambda: model.save(spark, f"{workspace}/model"),
+        lambda: _report(errors_against_baseline(predictions, training), f"{workspace}/errors"),
     )
     return predictions.select("id", "price_dh", "predicted_price")
 
@@ -59,10 +61,9 @@ def predict_category_from_title(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_PERIOD_START
 ) -> DataFrame:
     """Learn categories from titles, report the accuracy per category, and return the guesses for later listings."""
-    inputs = Inputs(spark, data_dir)
-    training, later = _split_by_time(inputs, test_from)
-    predictions = TitleClassifier.fit(training).predict(later).select("id", "category", "predicted_category")
-    deliver_reports(new_store(inputs), {"title_accuracy": accuracy_by_category(predictions)})
+    training, later = _split_by_time(Inputs(spark, data_dir), test_from)
+    predictions = pin(TitleClassifier.fit(training).predict(later).select("id", "category", "predicted_category"))
+    _report(accuracy_by_category(predictions), f"{new_workspace(spark)}/accuracy")
     return predictions
 
 
@@ -81,6 +82,14 @@ def segment_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_districts(Inputs(spark, data_dir).table("stored_listings"))
 
 
+def _report(figures: DataFrame, path: str) -> None:
+    """Write an evaluation of at most one row per category to a table, and log it."""
+    table = Table(figures.sparkSession, path, figures.schema)
+    table.replace(figures)
+    for row in table.read().toLocalIterator():
+        log.info("%s: %s", path, row.asDict())
+
+
 def _split_by_time(inputs: Inputs, test_from: datetime) -> tuple[DataFrame, DataFrame]:
     clean = inputs.table("stored_listings")
     is_earlier = F.col("cleaned_at") < instant(test_from)

@@ -1,65 +1,76 @@
 """Queries that read a table's files as a stream, catch up with them, and return the table that the job maintains.
 
-Each starts with a new checkpoint. To carry on from an earlier run, call the job in ``listingworks.streaming`` with
-the same checkpoint and output table again.
+The job's checkpoint and table lie in ``workspace``, by default a new folder. Called again with the same workspace, a
+query carries on where it stopped and reads only the files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingworks.queries.workspace import new_table
 from listingworks.sources.inputs import Inputs
 from listingworks.sources.scratch import new_workspace
+from listingworks.sources.tables import Table
 from listingworks.streaming import ingest, listings, monitors
 from listingworks.streaming.running import catch_up
 
 
-def stream_pages_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pages_to_records(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The staging records of result pages, extracted as the pages arrive."""
-    inputs, staging = Inputs(spark, data_dir), new_table(spark, ingest.PAGE_RECORDS)
-    job = ingest.extract_pages(inputs.stream("result_pages"), inputs.table("category_urls"), staging)
-    catch_up(job, new_workspace(spark))
+    output, checkpoint = _folders(spark, workspace)
+    inputs, staging = Inputs(spark, data_dir), Table(spark, output, ingest.PAGE_RECORDS)
+    catch_up(ingest.extract_pages(inputs.stream("result_pages"), inputs.table("category_urls"), staging), checkpoint)
     return staging.read()
 
 
-def stream_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_links(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Each link that is not a stored listing, as it was first seen."""
-    inputs, announced = Inputs(spark, data_dir), new_table(spark, listings.NEW_LINKS)
+    output, checkpoint = _folders(spark, workspace)
+    inputs, announced = Inputs(spark, data_dir), Table(spark, output, listings.NEW_LINKS)
     job = listings.announce_new_links(inputs.stream("staged_listings"), inputs.table("stored_listings"), announced)
-    catch_up(job, new_workspace(spark))
+    catch_up(job, checkpoint)
     return announced.read()
 
 
-def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_drop_alerts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """One alert for each stored listing and each price at least five percent lower at which it showed up."""
-    inputs, alerts = Inputs(spark, data_dir), new_table(spark, listings.PRICE_DROPS)
+    output, checkpoint = _folders(spark, workspace)
+    inputs, alerts = Inputs(spark, data_dir), Table(spark, output, listings.PRICE_DROPS)
     job = listings.alert_price_drops(inputs.stream("staged_listings"), inputs.table("stored_listings"), alerts)
-    catch_up(job, new_workspace(spark))
+    catch_up(job, checkpoint)
     return alerts.read()
 
 
-def stream_latest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_sightings(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The current state of every link, from sightings that arrive in any order."""
-    states = listings.listing_state_table(spark, new_workspace(spark))
-    catch_up(listings.track_listings(Inputs(spark, data_dir).stream("staged_listings"), states), new_workspace(spark))
+    output, checkpoint = _folders(spark, workspace)
+    states = listings.listing_state_table(spark, output)
+    catch_up(listings.track_listings(Inputs(spark, data_dir).stream("staged_listings"), states), checkpoint)
     return states.read()
 
 
-def stream_intake_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intake_windows(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The records landed per ten minutes and category, and those without a price or a city."""
-    intake = monitors.intake_table(spark, new_workspace(spark))
-    catch_up(monitors.count_intake(Inputs(spark, data_dir).stream("staged_listings"), intake), new_workspace(spark))
+    output, checkpoint = _folders(spark, workspace)
+    intake = monitors.intake_table(spark, output)
+    catch_up(monitors.count_intake(Inputs(spark, data_dir).stream("staged_listings"), intake), checkpoint)
     return intake.read()
 
 
-def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crawl_sessions(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Each category's bursts of activity. The pauses between them are stalls and restarts of the crawler."""
-    inputs, sessions = Inputs(spark, data_dir), new_table(spark, monitors.CRAWL_SESSIONS)
-    catch_up(monitors.track_sessions(inputs.stream("staged_listings"), sessions), new_workspace(spark))
+    output, checkpoint = _folders(spark, workspace)
+    sessions = Table(spark, output, monitors.CRAWL_SESSIONS)
+    catch_up(monitors.track_sessions(Inputs(spark, data_dir).stream("staged_listings"), sessions), checkpoint)
     return sessions.read()
 
 
-def stream_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_market_summary(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The market summary, kept current as clean listings arrive."""
-    inputs, summary = Inputs(spark, data_dir), new_table(spark, monitors.MARKET_SUMMARY)
-    catch_up(monitors.track_market(inputs.stream("stored_listings"), summary), new_workspace(spark))
+    output, checkpoint = _folders(spark, workspace)
+    summary = Table(spark, output, monitors.MARKET_SUMMARY)
+    catch_up(monitors.track_market(Inputs(spark, data_dir).stream("stored_listings"), summary), checkpoint)
     return summary.read()
+
+
+def _folders(spark: SparkSession, workspace: str | None) -> tuple[str, str]:
+    root = workspace or new_workspace(spark)
+    return f"{root}/table", f"{root}/checkpoint"

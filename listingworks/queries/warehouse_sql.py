@@ -32,7 +32,7 @@ UNION ALL
 SELECT *, true FROM (SELECT category FROM {clean} EXCEPT SELECT * FROM stored_categories)"""
 
 
-GROW_LOCATION_DIMENSION = locations_after_load("stored_listings")
+GROW_LOCATION_DIMENSION = f"SELECT DISTINCT * FROM ({locations_after_load('stored_listings')})"
 
 GROW_DATE_DIMENSION = dates_after_load("stored_listings")
 

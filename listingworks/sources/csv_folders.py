@@ -1,11 +1,14 @@
 """CSV folders that other tools can read: RFC 4180 quoting, UTF-8 and a header in every file."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listingworks.functions.text import first_match
+
 # A fixed line separator stops the reader from guessing one and rewriting carriage returns inside values. The escape
 # of the escape is set because its default is the NUL character, which the reader would then swallow.
 _DIALECT = {
@@ -19,7 +22,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # A file whose values span lines is read by a single task, so files are kept to a moderate size.
-ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,22 @@ class CsvFolder:
 
     def read(self) -> DataFrame:
         """All rows of all files."""
-        return self.spark.read.schema(self.schema).options(multiLine=True, **_DIALECT).csv(self.path)
+        reader = self.spark.read.schema(self.schema).options(multiLine=True, recursiveFileLookup=True, **_DIALECT)
+        return reader.csv(self.path)
+
+    def for_day(self, day: date) -> "CsvFolder":
+        """The subfolder for one day's files. Unlike a file's modification time, its name survives copying."""
+        return CsvFolder(self.spark, f"{self.path}/{day.isoformat()}", self.schema)
+
+    def files(self) -> DataFrame:
+        """Each file unparsed, for recovery: ``file_id`` (the hash of its path), ``written_on`` and ``content``."""
+        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        folder_day = first_match(F.col("path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\z").try_cast("date")
+        return files.select(
+            F.xxhash64("path").alias("file_id"),
+            F.coalesce(folder_day, F.col("modificationTime").cast("date")).alias("written_on"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        )
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows in new files, leave earlier files alone, and return the number written."""

@@ -1,10 +1,13 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession) -> str:
     """The path of a folder in the shared space that nothing has used yet."""
-    return f"{shared_folder(spark)}/listingworks_{uuid.uuid4().hex}"
+    workspace = f"{shared_folder(spark)}/listingworks_{uuid.uuid4().hex}"
+    log.info("Working in %s", workspace)
+    return workspace
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,11 +52,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the contents. ``rows`` may derive from them, and they stay readable if the job fails."""
-        written = Observation()
-        counted = rows.to(self.schema).observe(written, F.count("*").alias("rows"))
-        _overwrite_partitions(counted.withColumn("state", F.lit("current")), "state", self.path)
-        if written.get["rows"] == 0:
-            # Without rows Spark has no partition to swap in.
+        old_files = self.read().inputFiles()
+        _overwrite_partitions(rows.to(self.schema).withColumn("state", F.lit("current")), "state", self.path)
+        if old_files and exists(self.spark, unquote(old_files[0])):
+            # There were no rows, so Spark had no partition to swap in.
             self.truncate()
         self._refresh_catalog()
 

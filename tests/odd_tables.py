@@ -60,7 +60,7 @@ def write_odd_tables(folder, seed=7):
         staged_listings=[_staged(pick, id) for id in pick.sample(range(-50, 3000), 1500)],
         backup_files=[_backup(pick, file_id) for file_id in range(60)],
         stored_listings=[_stored(pick, id) for id in pick.sample(range(-50, 3000), 600)],
-        stored_locations=[{"city": "Rabat", "district": "Agdal"}, {"city": "Unused", "district": "Unknown"}],
+        stored_locations=[{"city": city, "district": "Agdal"} for city in ("Rabat", "Rabat", "Unused")],
         stored_dates=[june],
         stored_categories=[{"category_name": "Maison"}, {"category_name": "Unused"}],
     )

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from pytest import approx
 
 from listingworks.operators import fences, quantiles, sketches
@@ -52,7 +53,7 @@ def test_exact_quantiles_match_numpy(spark):
     }
     rows = [{"name": name, "x": x} for name, values in groups.items() for x in [*values, None]]
     shares = {"lowest": 0.0, "tenth": 0.1, "median": 0.5, "highest": 1.0}
-    counts = quantiles.value_counts(frame(spark, rows, schema_of(name=TEXT, x=DOUBLE)), ["name"], "x")
+    counts = quantiles.value_counts(frame(spark, rows, schema_of(name=TEXT, x=DOUBLE)), ["name"], F.col("x"))
     expected = [
         {"name": name, "n": len(values), **{label: float(np.quantile(values, p)) for label, p in shares.items()}}
         for name, values in groups.items()

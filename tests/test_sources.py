@@ -28,7 +28,7 @@ def notes(spark, *pairs):
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_itself_or_by_none(spark, tmp_path):
-    table = Table(spark, str(tmp_path), NOTES)
+    table = Table(spark, str(tmp_path / "été 100%"), NOTES)
     table.append(notes(spark, (1, "a"), (2, "b")))
     table.replace(table.read().where("id = 2"))
     assert values_of(table.read(), "note") == ["b"]

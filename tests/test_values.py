@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from listingworks.functions import dates, numbers, phones
+from listingworks.functions.text import joined_digits
 from listingworks.operators.cleaning import type_rows
 from listingworks.schemas import LONG, RAW_FIELDS, schema_of
 from tests.support import RUN_TIME, assert_maps, frame, rows_of, staged_frame, staged_row
@@ -31,7 +32,7 @@ def test_posted_dates(spark):
         "24302 mois": date(1, 1, 31),
     }
     expected = dated | dict.fromkeys(same_day, TODAY) | dict.fromkeys(impossible + too_early)
-    assert_maps(spark, lambda text: dates.posted_date(text, F.lit(TODAY)), expected)
+    assert_maps(spark, lambda text: dates.posted_date(text, joined_digits(text), F.lit(TODAY)), expected)
 
 
 def test_calendar_parts(spark):
