@@ -110,22 +110,22 @@ def _learn_premiums(training: DataFrame) -> dict[str, DataFrame]:
     for name, keys in PREMIUM_KEYS.items():
         premium = F.sum(listings * excess) / (F.sum(listings) + PRIOR_LISTINGS)
         premiums[name] = broadcast_if_small(markets.groupBy(*keys).agg(premium.alias(name)))
-        markets = markets.join(premiums[name], keys, "left").withColumn("excess", excess - _or_zero(F.col(name)))
+        markets = markets.join(premiums[name], keys, "left").withColumn("excess", excess - _or_zero(name))
     return premiums
 
 
 def _with_features(listings: DataFrame, premiums: dict[str, DataFrame]) -> DataFrame:
     for name, keys in PREMIUM_KEYS.items():
         listings = listings.join(premiums[name], keys, "left")
-    inputs = [F.log("surface_m2"), *map(F.col, PREMIUM_KEYS)]
+    inputs = ["ln(surface_m2)", *PREMIUM_KEYS]
     for name, (lowest, highest) in PLAUSIBLE_COUNTS.items():
-        count = F.when(F.col(name).between(lowest, highest), F.col(name))
-        inputs += [count, count.isNull()]
+        is_known = f"{name} >= {lowest} AND {name} <= {highest}"
+        inputs += [is_known, f"if({is_known}, {name}, 0)"]
     return listings.withColumn("features", array_to_vector(F.array(*map(_or_zero, inputs))))
 
 
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value.cast("double"), F.lit(0.0))
+def _or_zero(expression: str) -> Column:
+    return F.expr(f"coalesce(double({expression}), 0D)")
 
 
 def _premium_table(spark: SparkSession, path: str, name: str) -> Table:

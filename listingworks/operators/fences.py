@@ -9,8 +9,8 @@ from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.functions.dates import calendar_day
 from listingworks.functions.numbers import parse_price
 from listingworks.operators import quantiles
-from listingworks.operators.joins import broadcast_if_small
-from listingworks.sources.scratch import pin
+from listingworks.operators.joins import pin_lookup
+from listingworks.sources.scratch import pin, pin_and_measure
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 APPROXIMATE_RANK_ACCURACY = 2_000
@@ -23,8 +23,8 @@ def with_price(staged: DataFrame) -> DataFrame:
 
 def with_bounds(quartiles: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound`` to rows with ``q1`` and ``q3``."""
-    margin = rules.fence_width * (F.col("q3") - F.col("q1"))
-    return quartiles.withColumns({"lower_bound": F.col("q1") - margin, "upper_bound": F.col("q3") + margin})
+    margin = f"{rules.fence_width}D * (q3 - q1)"
+    return quartiles.selectExpr("*", f"q1 - {margin} AS lower_bound", f"q3 + {margin} AS upper_bound")
 
 
 def price_fences(priced: DataFrame, batch: Sequence[str] = (), rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -79,9 +79,12 @@ def iterated_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULE
     and the loop only moves the two ends of that stretch: ``n`` prices from rank ``start`` on.
     """
     ranked = pin(quantiles.ranked_values(_price_counts(priced, ["category"], rules), ["category"]))
+    whole = ranked.where("rank = 0").selectExpr("category", "n AS prices", "0 AS rounds", "rank AS start", "n")
+    stretches, categories_are_few = pin_lookup(whole)
     prices = ranked.drop("n")
-    progress = ["category", "prices", "rounds", "start", "n"]
-    remaining = ranked.withColumns({"prices": F.col("n"), "rounds": F.lit(0), "start": F.lit(0)})
+
+    def with_prices(per_category: DataFrame) -> DataFrame:
+        return prices.join(F.broadcast(per_category) if categories_are_few else per_category, "category")
 
     neighbours = quantiles.values_at(quantiles.neighbour_ranks(QUARTILES, "start"))
     quartiles = quantiles.interpolations(QUARTILES)
@@ -94,13 +97,13 @@ def iterated_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULE
         (F.max("rounds") + trimmed.cast("int")).alias("rounds"),
     ]
 
-    while True:
-        fences = with_bounds(remaining.groupBy(*progress).agg(*neighbours).withColumns(quartiles), rules)
-        survivors = prices.join(broadcast_if_small(fences), "category").where(survives)
-        state = broadcast_if_small(survivors.groupBy("category", "prices", "lower_bound", "upper_bound").agg(*outcome))
-        if state.where("trimmed").isEmpty():
-            return state.select("category", "prices", F.col("n").alias("kept"), "rounds", "lower_bound", "upper_bound")
-        remaining = prices.join(state.select(*progress), "category")
+    trimming = True
+    while trimming:
+        around_quartiles = with_prices(stretches).groupBy(*whole.columns).agg(*neighbours)
+        survivors = with_prices(with_bounds(around_quartiles.withColumns(quartiles), rules)).where(survives)
+        shorter = survivors.groupBy("category", "prices", "lower_bound", "upper_bound").agg(*outcome)
+        stretches, trimming = pin_and_measure(shorter, F.count_if("trimmed"))
+    return stretches.selectExpr("category", "prices", "n AS kept", "rounds", "lower_bound", "upper_bound")
 
 
 def _sale_price(rules: CleaningRules) -> Column:

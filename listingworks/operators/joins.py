@@ -19,10 +19,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     out, the other side of the join is already being shuffled. A lookup beyond the limit is left to a shuffle join,
     in which adaptive execution splits hot keys.
     """
+    pinned, is_small = pin_lookup(lookup)
+    return F.broadcast(pinned) if is_small else pinned
+
+
+def pin_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a lookup table, and tell whether its bytes are within the broadcast limit."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + 8 * len(lookup.columns)
-    pinned, size = pin_and_measure(lookup, F.sum(row_bytes))
-    return F.broadcast(pinned) if size <= limit else pinned
+    pinned, size = pin_and_measure(lookup, F.expr(f"sum(octet_length(string(struct(*))) + {8 * len(lookup.columns)})"))
+    return pinned, size <= limit
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,8 +1,9 @@
-"""Exact quantiles per group that never bring a group into one task.
+"""Exact quantiles per group that never bring a large group into one task.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are counted, the counts
-are summed into narrow ranges, and running totals over the ranges show which few of them hold the wanted ranks. Only
-the values in those are sorted.
+Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are counted first, which
+leaves few of something as repetitive as a price, and those are simply sorted. If many are left, their counts are
+summed into narrow ranges, and running totals over the ranges show which few of them hold the wanted ranks. Only
+these are sorted, each on its own.
 
 Ranks count from 0 and are passed around as SQL expressions.
 """
@@ -13,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingworks.operators.joins import join_null_safe
+from listingworks.sources.scratch import pin_and_measure
 
+# Up to this many distinct values in all groups together, each group is sorted whole.
+DIRECT_SORT_LIMIT = 500_000
 # Ranges are even on a log scale and 0.2% wide, so a group has at most about 21,000 of them between 0 and 10^18.
 RANGES_PER_LOG_UNIT = 512
 
@@ -32,17 +36,26 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[s
 def quantile_neighbours(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group of ``value_counts``: ``n``, and the values ``NAME_below`` and ``NAME_above`` around each quantile."""
     ranks = neighbour_ranks(quantiles)
-    values = _with_range(counts)
-    holds_a_rank = " OR ".join(f"{rank} - range_rank BETWEEN 0 AND range_weight - 1" for rank in ranks.values())
-    wanted = join_null_safe(values, _ranked_ranges(values, keys).where(holds_a_rank), [*keys, "range"])
-    return _with_rank(wanted, keys).groupBy(*keys, "n").agg(*values_at(ranks))
+    return ranked_values(counts, keys, list(ranks.values())).groupBy(*keys, "n").agg(*values_at(ranks))
 
 
-def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``value_counts`` with each value's ``rank``, the number of its group's rows below it, and the group's ``n``."""
-    values = _with_range(counts)
-    placed = join_null_safe(values, _ranked_ranges(values, keys), [*keys, "range"])
-    return _with_rank(placed, [*keys, "range"]).drop("range", "range_rank", "range_weight")
+def ranked_values(counts: DataFrame, keys: Sequence[str], wanted: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` with each value's ``rank``, the number of its group's rows below it, and the group's ``n``.
+
+    If only some ranks are ``wanted``, values that hold none of them may be left out.
+    """
+    counts, distinct_values = pin_and_measure(counts, F.count("*"))
+    if distinct_values <= DIRECT_SORT_LIMIT:
+        return _rank_within(counts, keys, "value")
+
+    range_keys = [*keys, "range"]
+    values = counts.withColumn("range", F.expr(f"floor(signum(value) * log1p(abs(value)) * {RANGES_PER_LOG_UNIT})"))
+    ranges = _rank_within(values.groupBy(*range_keys).agg(F.sum("weight").alias("weight")), keys, "range")
+    if wanted:
+        ranges = ranges.where(" OR ".join(f"{rank} BETWEEN rank AND rank + weight - 1" for rank in wanted))
+    placed = join_null_safe(values, ranges.select(*range_keys, F.struct("rank", "n").alias("in_group")), range_keys)
+    ranked = _rank_within(placed, range_keys, "value")
+    return ranked.select(*counts.columns, F.expr("in_group.rank + rank AS rank"), "in_group.n")
 
 
 def neighbour_ranks(quantiles: Mapping[str, float], start: str = "0") -> dict[str, str]:
@@ -67,24 +80,9 @@ def interpolations(quantiles: Mapping[str, float]) -> dict[str, Column]:
     }
 
 
-def _with_range(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("range", F.expr(f"floor(signum(value) * log1p(abs(value)) * {RANGES_PER_LOG_UNIT})"))
-
-
-def _ranked_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("range")
+def _rank_within(weighted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``rank``, the weight of the rows before each in its group, and ``n``, the weight of the whole group."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = F.sum("range_weight")
-    return (
-        values.groupBy(*keys, "range")
-        .agg(F.sum("weight").alias("range_weight"))
-        .withColumns({"range_rank": total.over(in_order) - F.col("range_weight"), "n": total.over(whole_group)})
-    )
-
-
-def _with_rank(values: DataFrame, sorted_together: Sequence[str]) -> DataFrame:
-    """Rank the values of whole ranges, counting back from the end of each range."""
-    together = Window.partitionBy(*sorted_together)
-    up_to_value = F.sum("weight").over(together.orderBy("range", "value"))
-    up_to_range_end = F.sum("weight").over(together.orderBy("range"))
-    return values.withColumn("rank", up_to_value - up_to_range_end + F.expr("range_rank + range_weight - weight"))
+    total = F.sum("weight")
+    return weighted.withColumns({"rank": total.over(in_order) - F.col("weight"), "n": total.over(whole_group)})

@@ -17,7 +17,8 @@ def stream_pages_to_records(spark: SparkSession, data_dir: str, workspace: str |
     """The staging records of result pages, extracted as the pages arrive."""
     output, checkpoint = _folders(spark, workspace)
     inputs, staging = Inputs(spark, data_dir), Table(spark, output, ingest.PAGE_RECORDS)
-    catch_up(ingest.extract_pages(inputs.stream("result_pages"), inputs.table("category_urls"), staging), checkpoint)
+    job = ingest.extract_pages(inputs.text_stream("result_pages"), inputs.table("category_urls"), staging)
+    catch_up(job, checkpoint)
     return staging.read()
 
 

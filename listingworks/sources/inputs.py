@@ -22,21 +22,25 @@ class Inputs:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
     def text_table(self, name: str) -> DataFrame:
-        """The whole table, for jobs whose cost lies in parsing its text.
-
-        One task reads a Parquet row group, so a table with fewer of them than there are cores is dealt out over
-        all cores. A larger table already keeps them busy and is not shuffled.
-        """
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores and size_in_bytes(self.spark, self._path(name)) < ROW_GROUP_BYTES:
-            return rows.repartition(cores)
-        return rows
+        """The whole table, for jobs whose cost lies in parsing its text."""
+        return self._spread_if_small(self.table(name), name)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         # A file stream takes a folder or a pattern, and the braces make a pattern that fits a single file as well.
         return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def text_stream(self, name: str) -> DataFrame:
+        """The table as a stream, for jobs whose cost lies in parsing its text."""
+        return self._spread_if_small(self.stream(name), name)
+
+    def _spread_if_small(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out over all cores a table so small that it may be one row group, which a single task would read."""
+        cores = self.spark.sparkContext.defaultParallelism
+        has_few_files = len(self.table(name).inputFiles()) < cores
+        if has_few_files and size_in_bytes(self.spark, self._path(name)) < ROW_GROUP_BYTES:
+            return rows.repartition(cores)
+        return rows
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

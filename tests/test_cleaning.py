@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from listingworks.config import CleaningRules, SurfaceBand
-from listingworks.operators import fences, market, quality
+from listingworks.operators import fences, market, quality, quantiles
 from listingworks.operators.joins import BROADCAST_LIMIT_SETTING
 from listingworks.plans import load
 from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
@@ -135,7 +135,8 @@ def test_merging_takes_the_latest_price_and_keeps_the_rest(spark, store):
     ]
 
 
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dir):
+def test_results_are_the_same_when_nothing_counts_as_small(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(quantiles, "DIRECT_SORT_LIMIT", 0)
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         inserted = rows_of(cleaning.clean_staged_batch(spark, odd_dir))
     assert_same_rows(inserted, run_sql(odd_dir, cleaning_sql.CLEAN_STAGED_BATCH).to_pylist())

@@ -5,8 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
-from pytest import approx
 
 from listingworks.operators import fences, quantiles, sketches
 from listingworks.queries import cleaning, history, market
@@ -14,6 +14,12 @@ from listingworks.schemas import DOUBLE, TEXT, schema_of
 from tests.support import assert_same_rows, frame, read_rows, rows_of, staged_frame, staged_row
 
 
+@pytest.fixture(params=["sorted_whole", "by_ranges"])
+def either_method(request, monkeypatch):
+    if request.param == "by_ranges":
+        monkeypatch.setattr(quantiles, "DIRECT_SORT_LIMIT", 0)
+
+
 def sale_prices(staged):
     prices = defaultdict(list)
     for row in staged:
@@ -41,7 +47,7 @@ def assert_rank_is_close(estimate, values, share, error):
     assert sum(value <= estimate for value in values) >= (share - error) * len(values) - 1
 
 
-def test_exact_quantiles_match_numpy(spark):
+def test_exact_quantiles_match_numpy(spark, either_method):
     pick = random.Random(1)
     groups = {
         "single": [5.0],
@@ -66,7 +72,7 @@ def test_iterated_fences_match_a_plain_loop(spark, data_dir):
     assert_same_rows(cleaning.iterated_price_fences(spark, data_dir), expected)
 
 
-def test_a_removed_price_stays_out_when_the_fences_move_back_over_it(spark):
+def test_a_removed_price_stays_out_when_the_fences_move_back_over_it(spark, either_method):
     pick = random.Random(2)
     heavy_tailed = (10**8 + round(1e4 * pick.gauss() / pick.gauss()) for _ in range(3000))
     staged = [staged_row(id, category=f"kind {id % 300}", price=str(price)) for id, price in enumerate(heavy_tailed)]
@@ -136,4 +142,4 @@ def test_frequent_links_include_all_that_flood_and_none_that_are_rare(spark, dat
 def test_frequent_links_are_found_among_more_links_than_a_sketch_holds(spark):
     link = "CASE WHEN id % 3 = 0 THEN 'sponsored' WHEN id % 1500 IN (1, 2, 4) THEN 'borderline' ELSE string(id) END"
     reported = rows_of(sketches.frequent_links(spark.range(0, 600_000, numPartitions=6).selectExpr(f"{link} AS link")))
-    assert {row["link"]: row["sightings"] for row in reported} == approx({"sponsored": 200_000, "borderline": 1200}, abs=600)
+    assert {row["link"]: row["sightings"] for row in reported} == pytest.approx({"sponsored": 200_000, "borderline": 1200}, abs=600)

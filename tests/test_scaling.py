@@ -10,6 +10,7 @@ from listingworks.operators import cleaning as cleaning_operators
 from listingworks.operators import reposts, valuation
 from listingworks.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from listingworks.queries import cards, cleaning, history, market, pages
+from listingworks.sources import scratch
 from tests.support import clean_frame, clean_row, session_settings, staged_frame, staged_row
 
 # The JVM never compiles a method longer than this, and interprets it for every row.
@@ -61,11 +62,16 @@ def test_core_plans_stay_in_compiled_code_and_use_every_partition(spark, sample_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) < JIT_METHOD_LIMIT
 
 
-def test_fences_scan_two_columns_once(spark, sample_dir, plan_of):
-    fences = cleaning.price_fences(spark, sample_dir)
-    fences.collect()
-    plan = plan_of(fences, "simple").partition("== Initial Plan ==")[0]
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<category:string,price:string>"]
+def test_fences_scan_two_columns_once(spark, sample_dir, plan_of, monkeypatch):
+    plans, pin = [], scratch.pin
+
+    def explain_and_pin(rows):
+        plans.append(plan_of(rows))
+        return pin(rows)
+
+    monkeypatch.setattr(scratch, "pin", explain_and_pin)
+    plans.append(plan_of(cleaning.price_fences(spark, sample_dir)))
+    assert re.findall("ReadSchema: (.*)", "".join(plans)) == ["struct<category:string,price:string>"]
 
 
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, plan_of):
