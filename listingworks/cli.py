@@ -13,10 +13,13 @@ from listingworks import queries, schemas
 from listingworks.config import CATEGORY_PAGE_LIMIT
 from listingworks.operators.quality import verdicts
 from listingworks.plans import load
+from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
 from listingworks.plans.extract import stage_category
 from listingworks.plans.nightly import finish_run, run_nightly
-from listingworks.plans.recover import rebuild_clean
+from listingworks.plans.recover import adopt_clean, rebuild_clean
 from listingworks.session import build_session
+from listingworks.sources.database import DatabaseTable
+from listingworks.sources.html_files import import_saved_pages
 from listingworks.sources.store import Store
 from listingworks.streaming.ingest import load_deliveries
 from listingworks.streaming.running import catch_up
@@ -41,8 +44,11 @@ def build_parser() -> argparse.ArgumentParser:
     saved.add_argument("--categories", required=True, help="Parquet table of category addresses")
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", required=True, help="JDBC address; pass @FILE to read arguments from a file")
+    database.add_argument("--table", required=True, help="name of the database table")
 
-    parser = argparse.ArgumentParser(prog="listingworks", description=__doc__)
+    parser = argparse.ArgumentParser(prog="listingworks", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -54,11 +60,19 @@ def build_parser() -> argparse.ArgumentParser:
     add("resume", _resume, store, timed)
     add("validate", _validate, store)
     add("export", _export, store)
+    add("publish", _publish, store, database)
+    add("adopt", _adopt, store, database)
+    clean = add("clean", _clean, store, timed)
+    clean.add_argument("--mode", choices=["batch", "by-day", "merge"], default="batch")
+    add("quarantine", _quarantine, store, timed)
     stage = add("stage", _stage, store, saved, timed)
     stage.add_argument("category")
     stage.add_argument("--page-limit", type=int, default=CATEGORY_PAGE_LIMIT)
     add("catch-up", _catch_up, store).add_argument("--landing", required=True, help="folder of daily deliveries")
     add("rebuild", _rebuild, store).add_argument("--backups", help="Parquet table of files; default: the store's own")
+    pages = add("import-pages", _import_pages)
+    pages.add_argument("folder", help="tree of CRAWL_ID/PAGE_ID.html files")
+    pages.add_argument("--output", required=True, help="folder of the pages table")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
@@ -93,6 +107,26 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     stage_category(_store(spark, options), *inputs, options.category, options.run_time, options.page_limit).show()
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean staging without emptying it: as one batch, as one batch per day, or merging in the latest prices."""
+    store = _store(spark, options)
+    staged = store.traced_staging.read()
+    match options.mode:
+        case "batch":
+            clean_batch(store.clean, staged, options.run_time)
+        case "by-day":
+            clean_backlog(store.clean, staged)
+        case "merge":
+            merge_batch(store.clean, staged, options.run_time)
+    load.load_warehouse(store, store.clean.read())
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the staged rows that cleaning them as one batch would drop, with the reasons."""
+    store = _store(spark, options)
+    quarantine_batch(store.rejected_rows, store.staging.read(), store.clean.read(), options.run_time)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the warehouse against the clean table, and deliver the four validation reports."""
     store = _store(spark, options)
@@ -106,6 +140,23 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     load.export_clean(store, store.clean.read())
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the contents of a database table with the facts."""
+    DatabaseTable(spark, options.url, options.table, "id").replace(_store(spark, options).facts.read())
+
+
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a store from a clean table in a SQL database."""
+    store = _store(spark, options)
+    adopt_clean(store, DatabaseTable(spark, options.url, options.table, "id").read())
+    load.load_warehouse(store, store.clean.read())
+
+
+def _import_pages(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pack saved HTML files into a Parquet table."""
+    import_saved_pages(spark, options.folder, options.output)
+
+
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean and warehouse the deliveries of staged rows that have landed since the last call."""
     store = _store(spark, options)

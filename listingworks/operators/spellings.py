@@ -26,7 +26,8 @@ def usual_spellings(clean: DataFrame) -> DataFrame:
     favourites = patterns.groupBy("pattern").agg(F.min("node").alias("favourite"))
     pointers = patterns.join(favourites, "pattern").groupBy("node").agg(F.min("favourite").alias("target"))
     usual = spellings.select(F.col("node").alias("target"), F.col("city").alias("usual_city"))
-    return spellings.join(follow_pointers(pointers), "node").join(usual, "target").select("city", "listings", "usual_city")
+    resolved = spellings.join(follow_pointers(pointers), "node")
+    return resolved.join(usual, "target").select("city", "listings", "usual_city")
 
 
 def _gap_patterns(spellings: DataFrame) -> DataFrame:

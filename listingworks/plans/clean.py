@@ -22,10 +22,12 @@ def clean_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: Clea
     clean.append(cleaning.new_listings(screened, clean.read(), rules, order))
 
 
-def clean_backlog(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Insert what one nightly run per day of ``scraped_at`` would have, each with its own dates and fences."""
+def clean_backlog(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Insert and return what one nightly run per day of ``scraped_at`` would have, each with its own fences."""
     screened = cleaning.screen_rows(staged, nightly_run_time("scraped_at"), rules)
-    clean.append(cleaning.new_listings_by_day(screened, clean.read(), rules))
+    added = pin(cleaning.new_listings_by_day(screened, clean.read(), rules))
+    clean.append(added)
+    return added
 
 
 def quarantine_batch(

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from listingworks.operators import quality, warehouse
+from listingworks.operators.joins import union_all
 from listingworks.parallel import run_together
 from listingworks.sources.store import Store
 
@@ -44,8 +46,26 @@ def load_warehouse(store: Store, clean: DataFrame) -> None:
     The dimensions are complete before the facts are touched, so a load that stops halfway leaves no fact without
     its dimension rows, and running it again finishes the work.
     """
-    for steps in ((grow_locations, grow_dates, grow_categories), (refresh_facts, refresh_features)):
-        run_together(store.spark, *(partial(step, store, clean) for step in steps))
+    _grow_dimensions(store, clean)
+    run_together(store.spark, lambda: refresh_facts(store, clean), lambda: refresh_features(store, clean))
+
+
+def extend_warehouse(store: Store, earlier: DataFrame, added: DataFrame) -> None:
+    """Bring the warehouse up to date with a clean table that held ``earlier`` and has gained ``added``.
+
+    If the warehouse matches the earlier rows, only the added ones are written. Otherwise, as after a crash between
+    two writes, it is loaded afresh.
+    """
+    tables = (earlier, store.facts.read(), store.features.read())
+    if len(set(union_all(map(_fingerprint, tables)).collect())) > 1:
+        load_warehouse(store, earlier.unionByName(added))
+        return
+    _grow_dimensions(store, added)
+    run_together(
+        store.spark,
+        lambda: store.facts.append(warehouse.fact_rows(added)),
+        lambda: store.features.append(warehouse.feature_rows(added)),
+    )
 
 
 def export_clean(store: Store, clean: DataFrame) -> int:
@@ -71,3 +91,12 @@ def deliver_reports(store: Store, reports: Mapping[str, DataFrame]) -> dict[str,
     tables = {name: store.report(name, report.schema) for name, report in reports.items()}
     run_together(store.spark, *(partial(tables[name].replace, report) for name, report in reports.items()))
     return {name: table.read() for name, table in tables.items()}
+
+
+def _grow_dimensions(store: Store, clean: DataFrame) -> None:
+    run_together(store.spark, *(partial(grow, store, clean) for grow in (grow_locations, grow_dates, grow_categories)))
+
+
+def _fingerprint(listings: DataFrame) -> DataFrame:
+    """One row that changes when a listing is added or takes another price or surface."""
+    return listings.agg(F.count("*").alias("listings"), F.sum(F.hash("price_dh", "surface_m2")).alias("checksum"))

@@ -1,4 +1,4 @@
-"""Recovery from the raw CSV backups."""
+"""Ways to fill an empty clean table: from the raw CSV backups, or from listings kept elsewhere."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +25,19 @@ def restore_backups(store: Store, files: DataFrame) -> None:
 
 
 def rebuild_clean(store: Store, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Fill an empty clean table from backup files, with one batch per day on which they were written.
-
-    Raises:
-        ValueError: If the clean table has rows, since their ids could collide with the new ones.
-    """
-    stored = store.clean.read()
-    if not stored.isEmpty():
-        raise ValueError(f"The clean table at {store.clean.path} is not empty.")
+    """Fill an empty clean table from backup files, with one batch per day on which they were written."""
+    _require_empty_clean_table(store)
     restore_backups(store, files)
     screened = cleaning.screen_rows(store.restored.read(), nightly_run_time("written_on"), rules)
-    store.clean.append(cleaning.new_listings(screened, stored, rules, BACKUP_ORDER))
+    store.clean.append(cleaning.new_listings(screened, store.clean.read(), rules, BACKUP_ORDER))
+
+
+def adopt_clean(store: Store, listings: DataFrame) -> None:
+    """Fill an empty clean table with listings that are already clean, such as a database's. They keep their ids."""
+    _require_empty_clean_table(store)
+    store.clean.append(listings)
+
+
+def _require_empty_clean_table(store: Store) -> None:
+    if not store.clean.read().isEmpty():
+        raise ValueError(f"The clean table at {store.clean.path} is not empty, so ids and links could collide.")

@@ -13,9 +13,12 @@ sizes (table_name, changes_in_attempt, earlier, later) AS (
     UNION ALL SELECT 'annonces', 1, 0, count(*) FROM clean
     UNION ALL SELECT 'fact_annonces', 2, 0, count(*) FROM clean
     UNION ALL SELECT 'obt_annonces', 2, 0, count(*) FROM clean
-    UNION ALL SELECT 'dim_localisation', 2, count(*) FILTER (NOT is_new), count(*) FROM ({locations_after_load("clean")})
-    UNION ALL SELECT 'dim_temps', 2, count(*) FILTER (NOT is_new), count(*) FROM ({dates_after_load("clean")})
-    UNION ALL SELECT 'dim_categories', 2, count(*) FILTER (NOT is_new), count(*) FROM ({categories_after_load("clean")})
+    UNION ALL SELECT 'dim_localisation', 2, count(*) FILTER (NOT is_new), count(*)
+        FROM ({locations_after_load("clean")})
+    UNION ALL SELECT 'dim_temps', 2, count(*) FILTER (NOT is_new), count(*)
+        FROM ({dates_after_load("clean")})
+    UNION ALL SELECT 'dim_categories', 2, count(*) FILTER (NOT is_new), count(*)
+        FROM ({categories_after_load("clean")})
 )
 SELECT attempt, table_name, if(attempt < changes_in_attempt, earlier, later) AS row_count
 FROM (SELECT unnest([1, 2, 3]) AS attempt, * FROM sizes)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from listingworks.sources.scratch import new_workspace
 
@@ -66,7 +66,7 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The whole table, scanned in parallel by ranges of its key."""
         lowest, highest = self._select_one(f'MIN("{self.key}") AS lowest, MAX("{self.key}") AS highest')
-        reader = self._reader().options(dbtable=self.name, fetchsize=ROWS_PER_BATCH)
+        reader = self._reader().options(dbtable=self.name, fetchsize=ROWS_PER_BATCH, preferTimestampNTZ=True)
         if lowest is not None:
             reader = reader.options(
                 partitionColumn=self.key, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
@@ -80,5 +80,5 @@ class DatabaseTable:
     def _select_one(self, aggregates: str) -> tuple:
         return tuple(self._reader().load(query=f"SELECT {aggregates} FROM {self.name}").first())
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties)

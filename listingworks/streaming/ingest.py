@@ -7,7 +7,7 @@ from listingworks.config import DEFAULT_RULES, NIGHTLY_PAGE_LIMIT, CleaningRules
 from listingworks.operators.extraction import extract_records
 from listingworks.operators.pages import explode_cards, read_cards, tag_pages
 from listingworks.plans.clean import clean_backlog
-from listingworks.plans.load import load_warehouse
+from listingworks.plans.load import extend_warehouse
 from listingworks.schemas import TRACED_STAGING, schema_of
 from listingworks.sources.store import Store
 from listingworks.sources.tables import Table
@@ -24,7 +24,8 @@ def extract_pages(
     files each batch wrote, so a restart neither loses nor repeats a card.
     """
     cards = read_cards(explode_cards(tag_pages(pages, categories.where("enabled"), page_limit)))
-    records = extract_records(cards.withColumnRenamed("fetched_at", "scraped_at"), ["page_id", "card_pos", "scraped_at"])
+    stamped = cards.withColumnRenamed("fetched_at", "scraped_at")
+    records = extract_records(stamped, keep=["page_id", "card_pos", "scraped_at"])
     return records.select(*PAGE_RECORDS.names).writeStream.format("parquet").option("path", staging.location)
 
 
@@ -38,8 +39,8 @@ def load_deliveries(staged: DataFrame, store: Store, rules: CleaningRules = DEFA
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        clean_backlog(store.clean, batch, rules)
-        load_warehouse(store, store.clean.read())
+        earlier = store.clean.read()
+        extend_warehouse(store, earlier, clean_backlog(store.clean, batch, rules))
 
     # Spark cannot prune columns across foreachBatch, and the card text is by far the widest.
     return staged.drop("details").writeStream.foreachBatch(load)

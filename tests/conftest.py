@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Generated code that does not compile must fail a test, and not silently run interpreted.
         "spark.sql.codegen.fallback": "false",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

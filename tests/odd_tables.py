@@ -24,22 +24,22 @@ CITIES = ["Rabat"] * 14 + ["Fès", "Fès", "Fes", "FÈS ", "rabat", "Rabbat", "S
 DISTRICTS = ["Agdal"] * 9 + ["Centre", "Centre", "Océan", "Océan", "Zaer", "Unknown", "Autre secteur", "N/A", "", None]
 TITLES = ["Maison calme"] * 8 + [" MAISON\t calme ", "Été", "été", " ", "", None, 'a,"b"\\\r\nc\r', "Tél 0600000000"]
 PRICES = ["1 000 000 DH", "950\u202f000", "100000", "100001", "-99,5", "9" * 18, "1" + "0" * 18, "0" * 30 + "900000"]
-COUNTS = ["90", "20", "19", "1000", "1001", "80", "81", "50", "10", "11", " +85\t", "-3", "0", "85.5", "٦٦", "2147483648"]
-DATE_TEXTS = ["il y a 3 JOURS", "il y a 1 mois", "Aujourd'hui", "Aujourd'hui 08:15", "5 AOÛT", "31 février", "6777 mois"]
-CARD_WORDS = [
-    *("Villa", "dans", "dedans", "Dans", ",", "Rabat", "Agdal", "il y a 2 jours", "😀", "0600000000", "06.00-00 00 00"),
-    *("85", "1", "200", "٦٦", "m²", "M²", "m2", "DH", "dh", "Dhar", "ch", "CHAMBRES", "sdb", "salles de\nbain"),
-    *("Étage", "etage", " ", " ", " ", "\n", "\n", "\r\n", "\t", "\u00a0", "\u202f", "\u2028"),
-]
-HTML_PIECES = [
-    *('<a href="/vi/1.htm">', "<A class=x HREF='../a/./2.htm?x=1&amp;y=2'>", "<a href=3.html>", "</a>", "</A >"),
-    *('<a title="a > b"\n href = "//other.example/4.htm#top">', '<a data-href="5.htm" href="/account">'),
-    *('<a href="/PLAN.HTM">', '<a href="?next=6&#46;htm">', '<a name="top">', "<abbr href='7.htm'>"),
-    *('<!-- <a href="8.htm"> -->', "<script>x = '<a href=\"9.htm\">' < 1</script>", "<STYLE>a > p {}</STYLE>"),
-    *("<img alt=\"<a href='10.htm'>\">", '<b title="<!--">', "<div>", "</div>", "<P>", "<br/>", "<li>", "<h3>", "<pre>"),
-    *("<span>", "</span>", "Villa", "il y a", " 3 jours", "il\n y&nbsp;a 2 mois", "Il y a", "85 m&#178;", "1 < 2", "R&D "),
-    *("&lt;div&gt;", "&amp;lt;", "&#x1F600;", "&#10;", "&#146;", "&eacute;", "&nosuch;", " ", "\r\n", "\u00a0", "\u202f"),
-]
+COUNTS = [*"20 19 1000 1001 80 81 50 51 10 11 -3 0 85.5 ٦٦ 2147483648".split(), " +85\t"]
+DATE_TEXTS = "il y a 3 JOURS|il y a 1 mois|Aujourd'hui|Aujourd'hui 08:15|5 AOÛT|31 février|6777 mois".split("|")
+CARD_WORDS = (
+    "Villa|dans|dedans|Dans|,|Rabat|Agdal|il y a 2 jours|😀|0600000000|06.00-00 00 00|"
+    "85|1|200|٦٦|m²|M²|m2|DH|dh|Dhar|ch|CHAMBRES|sdb|salles de\nbain|Étage|etage|"
+    " | | |\n|\n|\r\n|\t|\u00a0|\u202f|\u2028"
+).split("|")
+HTML_PIECES = (
+    """<a href="/vi/1.htm">|<A class=x HREF='../a/./2.htm?x=1&amp;y=2'>|<a href=3.html>|</a>|</A >|"""
+    """<a title="a > b"\n href = "//other.example/4.htm#top">|<a data-href="5.htm" href="/account">|"""
+    """<a href="/PLAN.HTM">|<a href="?next=6&#46;htm">|<a name="top">|<abbr href='7.htm'>|"""
+    """<!-- <a href="8.htm"> -->|<script>x = '<a href="9.htm">' < 1</script>|<STYLE>a > p {}</STYLE>|"""
+    """<img alt="<a href='10.htm'>">|<b title="<!--">|<div>|</div>|<P>|<br/>|<li>|<h3>|<pre>|<span>|</span>|"""
+    "Villa|il y a| 3 jours|il\n y&nbsp;a 2 mois|Il y a|85 m&#178;|1 < 2|R&D |"
+    "&lt;div&gt;|&amp;lt;|&#x1F600;|&#10;|&#146;|&eacute;|&nosuch;| |\r\n|\u00a0|\u202f"
+).split("|")
 
 
 def write_tables(folder, **tables):
@@ -153,8 +153,9 @@ def _backup(pick, file_id):
         writer.writerow(pick.choice([record] * 12 + [RAW_FIELDS, [], [""], record[:-1], [*record, "extra"]]))
         file.write(pick.choice([""] * 20 + ['5" tall,"a"b"', "a\rb"]))
     content = file.getvalue()
+    cut_off = content[: pick.randrange(len(content) + 1)]
     return {
         "file_id": file_id,
         "written_on": date(2024, 12, pick.choice([29, 30, 31])),
-        "content": pick.choice([content] * 4 + [content[: pick.randrange(len(content) + 1)]] * 3 + [content[:-1], None]),
+        "content": pick.choice([content] * 4 + [cut_off] * 3 + [content[:-1], None]),
     }

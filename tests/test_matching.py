@@ -99,8 +99,9 @@ def test_components_of_shuffled_chains_and_cycles(spark):
 def test_price_history_does_not_depend_on_where_slices_are_cut(spark, tmp_path, slices):
     pick = random.Random(6)
     runs = [[str(pick.choice([1, 2, "N/A"]))] * pick.choice([1, 1, 1, 2, 40]) for _ in range(80)]
+    links = ["hot"] * 60 + list("abcdefg")
     sightings = [
-        staged_row(id, price=price, link=pick.choice(["hot"] * 9 + [str(id % 7)]), scraped_at=RUN_TIME - timedelta(id // 200))
+        staged_row(id, price=price, link=pick.choice(links), scraped_at=RUN_TIME - timedelta(id // 200))
         for id, price in enumerate(price for run in runs for price in run)
     ]
     data_dir = write_tables(tmp_path, staged_listings=sightings)

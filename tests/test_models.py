@@ -92,8 +92,8 @@ def test_predictions_are_finite_survive_saving_and_depend_on_features_alone(spar
     assert prices[1] == prices[2] == pytest.approx(860_000 if training_size > 1 else 500_000, rel=0.02)
     assert 0 < prices[3] < math.inf
     assert_same_rows(predictions, model.predict(clean_frame(spark, *later)))
-    errors = errors_against_baseline(predictions, clean_frame(spark, *training)).first()
-    assert errors == pytest.approx((3, mean(model_errors(rows_of(predictions))), mean(baseline_errors(training, later))))
+    expected = (len(later), mean(model_errors(rows_of(predictions))), mean(baseline_errors(training, later)))
+    assert errors_against_baseline(predictions, clean_frame(spark, *training)).first() == pytest.approx(expected)
 
 
 def test_models_without_training_rows_predict_null(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listingworks.operators import fences, quantiles, sketches
 from listingworks.queries import cleaning, history, market
 from listingworks.schemas import DOUBLE, TEXT, schema_of
-from tests.support import assert_same_rows, frame, read_rows, rows_of, staged_frame, staged_row
+from tests.support import assert_same_rows, frame, read_rows, rows_of, staged_frame, staged_row, values_of
 
 
 @pytest.fixture(params=["sorted_whole", "by_ranges"])
@@ -120,7 +120,8 @@ def test_distinct_link_estimates_are_within_five_percent(spark, data_dir):
     assert len(estimates) == len(links)
     for row in estimates:
         today = links[row["category"], row["run_date"]]
-        so_far = [link for (c, day), seen in links.items() if c == row["category"] and day <= row["run_date"] for link in seen]
+        days = [day for category, day in links if category == row["category"] and day <= row["run_date"]]
+        so_far = [link for day in days for link in links[row["category"], day]]
         assert row["records"] == len(today)
         for estimate, seen in ((row["day_links"], today), (row["links_so_far"], so_far)):
             exact = len(set(seen) - {None})
@@ -142,4 +143,5 @@ def test_frequent_links_include_all_that_flood_and_none_that_are_rare(spark, dat
 def test_frequent_links_are_found_among_more_links_than_a_sketch_holds(spark):
     link = "CASE WHEN id % 3 = 0 THEN 'sponsored' WHEN id % 1500 IN (1, 2, 4) THEN 'borderline' ELSE string(id) END"
     reported = rows_of(sketches.frequent_links(spark.range(0, 600_000, numPartitions=6).selectExpr(f"{link} AS link")))
-    assert {row["link"]: row["sightings"] for row in reported} == pytest.approx({"sponsored": 200_000, "borderline": 1200}, abs=600)
+    expected = {"sponsored": 200_000, "borderline": 1200}
+    assert dict(values_of(reported, "link", "sightings")) == pytest.approx(expected, abs=600)

@@ -3,8 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from listingworks.plans import load
+from listingworks.plans.extract import stage_pages
 from listingworks.plans.nightly import RunFailed, finish_run, run_nightly
 from listingworks.plans.recover import rebuild_clean, restore_backups
 from listingworks.queries import runs
@@ -67,6 +69,39 @@ def test_a_failed_load_keeps_staging_and_publishes_no_facts(spark, store, monkey
     assert [table.read().count() for table in (store.staging, store.clean, store.facts)] == [0, 2, 2]
 
 
+def test_tasks_that_die_halfway_stage_every_card_once(spark, store, odd_dir):
+    def die_in_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    inputs = Inputs(spark, odd_dir)
+    pages = inputs.table("result_pages").repartition(2)
+    unreliable = pages.mapInArrow(die_in_first_attempt, pages.schema)
+
+    staged = stage_pages(store, unreliable, inputs.table("category_urls"), RUN_TIME)
+
+    records = brute_force.records_of(odd_dir, brute_force.kept_pages(brute_force.tagged_pages(odd_dir)))
+    assert_same_rows(staged.drop("id", "scraped_at"), records)
+    assert len(set(values_of(staged, "id"))) == store.raw_backup.read().count() == len(records)
+
+
+def test_a_current_warehouse_is_extended_and_a_stale_one_is_loaded_afresh(spark, store):
+    first, second, third = (clean_frame(spark, clean_row(id, district=f"Sector {id}")) for id in (1, 2, 3))
+    load.load_warehouse(store, first)
+    earlier_files = set(store.facts.read().inputFiles())
+
+    load.extend_warehouse(store, first, second)
+
+    assert earlier_files < set(store.facts.read().inputFiles())
+    assert [table.read().count() for table in (store.locations, store.facts, store.features)] == [2, 2, 2]
+
+    load.extend_warehouse(store, clean_frame(spark, clean_row(1, 700_000)).union(second), third)
+
+    for table in (store.facts, store.features):
+        assert values_of(table.read(), "price_dh") == [700_000, 900_000, 900_000]
+
+
 def test_restored_records_match_a_character_by_character_reader(spark, data_dir):
     good, _ = brute_force.backup_records(data_dir)
     assert_same_rows(runs.restore_raw_backup(spark, data_dir), good)

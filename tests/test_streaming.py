@@ -1,7 +1,6 @@
 """Streaming jobs that are fed in several deliveries, restarted after each, and made to replay a batch."""
 
 import random
-from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,7 +72,8 @@ def output(tmp_path):
 def streamed_records(data_dir):
     pages = brute_force.tagged_pages(data_dir)
     fetched_at = {page["page_id"]: page["fetched_at"] for page in pages}
-    return [{**record, "scraped_at": fetched_at[record["page_id"]]} for record in brute_force.records_of(data_dir, pages)]
+    records = brute_force.records_of(data_dir, pages)
+    return [{**record, "scraped_at": fetched_at[record["page_id"]]} for record in records]
 
 
 def test_streamed_pages_give_the_records_of_every_tagged_page(spark, data_dir):
@@ -89,7 +89,8 @@ def test_each_card_is_staged_once_across_restarts(spark, tmp_path, output, odd_d
 
 def test_a_delivery_that_is_loaded_twice_adds_nothing(spark, store, sightings, odd_dir):
     staged, stored = read_rows(odd_dir, "staged_listings"), read_rows(odd_dir, "stored_listings")
-    waves = [[row for row in staged if (row["scraped_at"].date() > date(2026, 3, 24)) == late] for late in (False, True)]
+    all_days = sorted({row["scraped_at"].date() for row in staged})
+    waves = [[row for row in staged if row["scraped_at"].date() in days] for days in thirds(all_days)]
     store.clean.append(clean_frame(spark, *stored))
 
     sightings.run(ingest.load_deliveries(sightings.stream, store), waves, crash_after=(Table, "append"))

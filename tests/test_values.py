@@ -37,7 +37,8 @@ def test_posted_dates(spark):
 
 def test_calendar_parts(spark):
     assert_maps(spark, lambda day: dates.date_key(day.cast("date")), {"2026-05-01": 20260501, "0001-12-31": 11231})
-    assert_maps(spark, lambda day: dates.month_name(day.cast("date")), {"2026-05-01": "May      ", "1461-09-30": "September"})
+    names = {"2026-05-01": "May      ", "1461-09-30": "September"}
+    assert_maps(spark, lambda day: dates.month_name(day.cast("date")), names)
 
 
 def test_prices_are_their_digits(spark):
