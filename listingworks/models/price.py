@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingworks.functions.places import district_or_unknown
-from listingworks.operators.joins import broadcast_if_small
+from listingworks.operators.joins import Lookup, pin_lookup
 from listingworks.operators.market import DISTRICT_MARKET
 from listingworks.operators.quantiles import exact_quantiles, value_counts
 from listingworks.parallel import run_together
 from listingworks.schemas import DOUBLE, TEXT, schema_of
+from listingworks.scratch import pin
 from listingworks.sources.folders import exists
-from listingworks.sources.scratch import pin
 from listingworks.sources.tables import Table
 
 # Each premium explains what the ones before it left over.
@@ -37,7 +37,7 @@ MAX_LOG_PRICE = 42.0
 class PriceModel:
     """A fitted model. ``regression`` is None if there was nothing to learn from."""
 
-    premiums: dict[str, DataFrame]
+    premiums: dict[str, Lookup]
     regression: LinearRegressionModel | None
 
     @classmethod
@@ -46,7 +46,7 @@ class PriceModel:
         usable = listings.where((F.col("price_dh") > 0) & (F.col("surface_m2") > 0))
         training = usable.withColumns({"district": district_or_unknown(), "label": F.log("price_dh")})
         premiums = _learn_premiums(training)
-        if premiums["category_premium"].isEmpty():
+        if premiums["category_premium"].rows.isEmpty():
             return cls(premiums, None)
         regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
         return cls(premiums, regression.fit(_with_features(training, premiums).select("features", "label")))
@@ -56,15 +56,17 @@ class PriceModel:
         """Read a model that ``save`` wrote."""
         if not exists(spark, path):
             raise FileNotFoundError(f"There is no price model at {path}.")
-        premiums = {name: _premium_table(spark, path, name).read() for name in PREMIUM_KEYS}
-        is_fitted = not premiums["category_premium"].isEmpty()
+        premiums = {name: Lookup(_premium_table(spark, path, name).read()) for name in PREMIUM_KEYS}
+        is_fitted = not premiums["category_premium"].rows.isEmpty()
         return cls(premiums, LinearRegressionModel.load(f"{path}/regression") if is_fitted else None)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a folder, in place of any saved there before."""
-        writes = [partial(_premium_table(spark, path, name).replace, rows) for name, rows in self.premiums.items()]
+        """Write the model to a new folder. A saved model is never overwritten, since a job may be using it."""
+        if exists(spark, path):
+            raise FileExistsError(f"There is already something at {path}.")
+        writes = [partial(_premium_table(spark, path, name).append, self.premiums[name].rows) for name in PREMIUM_KEYS]
         if self.regression:
-            writes.append(partial(self.regression.write().overwrite().save, f"{path}/regression"))
+            writes.append(partial(self.regression.save, f"{path}/regression"))
         run_together(spark, *writes)
 
     def predict(self, listings: DataFrame) -> DataFrame:
@@ -83,20 +85,20 @@ def errors_against_baseline(predictions: DataFrame, training: DataFrame) -> Data
     # A null category stands for all categories together, which is the guess for one that training lacks.
     pooled = counts.withColumn("category", F.explode(F.array("category", F.lit(None))))
     merged = pooled.groupBy("category", "value").agg(F.sum("weight").alias("weight"))
-    medians = broadcast_if_small(exact_quantiles(merged, ["category"], {"median": 0.5}).drop("n"))
-    overall = medians.where(F.col("category").isNull()).first()
+    medians = pin_lookup(exact_quantiles(merged, ["category"], {"median": 0.5}).drop("n"))
+    overall = medians.rows.where(F.col("category").isNull()).first()
 
     def error(guess: Column) -> Column:
         return F.avg(F.abs(F.log(guess) - F.log("price_dh")))
 
-    return predictions.join(medians, "category", "left").agg(
+    return predictions.join(medians.for_join(), "category", "left").agg(
         F.count("*").alias("listings"),
         error(F.col("predicted_price")).alias("model_error"),
         error(F.coalesce("median", F.lit(overall.median if overall else None))).alias("baseline_error"),
     )
 
 
-def _learn_premiums(training: DataFrame) -> dict[str, DataFrame]:
+def _learn_premiums(training: DataFrame) -> dict[str, Lookup]:
     """The premium tables, all derived from one aggregation of the listings by market."""
     listings, excess = F.col("listings"), F.col("excess")
     markets = pin(
@@ -109,14 +111,14 @@ def _learn_premiums(training: DataFrame) -> dict[str, DataFrame]:
     premiums = {}
     for name, keys in PREMIUM_KEYS.items():
         premium = F.sum(listings * excess) / (F.sum(listings) + PRIOR_LISTINGS)
-        premiums[name] = broadcast_if_small(markets.groupBy(*keys).agg(premium.alias(name)))
-        markets = markets.join(premiums[name], keys, "left").withColumn("excess", excess - _or_zero(name))
+        premiums[name] = pin_lookup(markets.groupBy(*keys).agg(premium.alias(name)))
+        markets = markets.join(premiums[name].for_join(), keys, "left").withColumn("excess", excess - _or_zero(name))
     return premiums
 
 
-def _with_features(listings: DataFrame, premiums: dict[str, DataFrame]) -> DataFrame:
+def _with_features(listings: DataFrame, premiums: dict[str, Lookup]) -> DataFrame:
     for name, keys in PREMIUM_KEYS.items():
-        listings = listings.join(premiums[name], keys, "left")
+        listings = listings.join(premiums[name].for_join(), keys, "left")
     inputs = ["ln(surface_m2)", *PREMIUM_KEYS]
     for name, (lowest, highest) in PLAUSIBLE_COUNTS.items():
         is_known = f"{name} >= {lowest} AND {name} <= {highest}"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from listingworks.operators.market import DISTRICT_MARKET
 from listingworks.schemas import DATE, DOUBLE, LONG, schema_of
-from listingworks.sources.scratch import pin
+from listingworks.scratch import pin
 
 PRICE_INDEX = schema_of(month_start=DATE, listings=LONG, price_index=DOUBLE)
 MATRIX_MONTH_LIMIT = 600

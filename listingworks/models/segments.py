@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from listingworks.functions.places import is_located
-from listingworks.sources.scratch import pin_and_measure
+from listingworks.scratch import pin_and_measure
 
 TRAITS = ("log_price", "log_surface")
 # K-means can settle badly. It starts again from the next seed while more than this share of the spread is left.

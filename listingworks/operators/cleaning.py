@@ -26,7 +26,7 @@ FUNNEL_STAGES = {
     "within_fences": ("no_category", "below_fence", "above_fence"),
     "in_band": ("surface_band",),
 }
-PRICE_COLUMNS = ("price_dh", "surface_m2", "price_per_m2", "cleaned_at")
+UPDATED_COLUMNS = ("price_dh", "surface_m2", "price_per_m2", "cleaned_at")
 
 
 def type_rows(staged: DataFrame, run_time: Column, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -78,18 +78,13 @@ def rejected_rows(
     staged: DataFrame, stored: DataFrame, run_time: Column, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The staged rows of one batch that ``new_listings`` leaves out, unchanged, each with a ``reason``."""
-    screened = screen_rows(staged.withColumn("raw", F.struct(*staged.columns)), run_time, rules)
+    screened = screen_rows(staged, run_time, rules)
     # Verdicts return to the rows by id, which is unique, and not by link, which can be very frequent.
-    firsts = links.first_per_link(screened.where(F.col("flaw").isNull()).select("id", "link"))
-    stored_links = links.with_link_key(stored).select(*links.LINK_KEYS, F.lit(True).alias("link_is_stored")).distinct()
-    verdicts = (
-        firsts.join(stored_links, links.LINK_KEYS, "left")
-        .join(stored.select("id", F.lit(True).alias("id_is_stored")), "id", "left")
-        .select("id", F.coalesce("link_is_stored", "id_is_stored", F.lit(False)).alias("is_stored"))
-    )
+    firsts = _with_stored_matches(links.first_per_link(_passing(screened).select("id", "link")), stored)
+    verdicts = firsts.selectExpr("id", "same_link IS NOT NULL OR id_is_taken AS is_stored").distinct()
     conflict = F.when(F.col("is_stored").isNull(), "repeated_link").when(F.col("is_stored"), "already_stored")
-    judged = screened.join(verdicts, "id", "left").select("raw.*", F.coalesce("flaw", conflict).alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = screened.join(broadcast_if_small(verdicts), "id", "left")
+    return judged.select(*staged.columns, F.coalesce("flaw", conflict).alias("reason")).where("reason IS NOT NULL")
 
 
 def cleaning_funnel(screened: DataFrame, stored: DataFrame) -> DataFrame:
@@ -109,30 +104,30 @@ def cleaning_funnel(screened: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def listing_changes(screened: DataFrame, stored: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The clean rows that each link's latest passing sighting calls for, with an ``action``.
+    """Each link's latest passing sighting as a clean row with an ``action``, where it calls for one.
 
-    A stored listing whose price or surface differs is ``updated`` in those columns alone. An unseen link is
+    A stored listing whose price or surface differs is ``updated``, and the row has its id. An unseen link is
     ``inserted``, unless its id is taken. Sightings without a link are ignored.
     """
-    has_link = F.col("link").isNotNull()
-    latest = _type_the_rest(links.latest_per_link(_passing(screened, ["scraped_at"]).where(has_link)), rules)
-    known = links.with_link_key(stored.where(has_link)).select(*links.LINK_KEYS, F.struct(*CLEAN.names).alias("old"))
-    taken_ids = stored.select("id", F.lit(True).alias("id_is_taken"))
-
-    is_known = F.col("old").isNotNull()
-    differs = (F.col("price_dh") != F.col("old.price_dh")) | (F.col("surface_m2") != F.col("old.surface_m2"))
-    kept = {
-        name: F.when(is_known, F.col(f"old.{name}")).otherwise(F.col(name))
-        for name in CLEAN.names
-        if name not in PRICE_COLUMNS
-    }
-    return (
-        latest.join(known, links.LINK_KEYS, "left")
-        .join(taken_ids, "id", "left")
-        .where(F.when(is_known, differs).otherwise(F.col("id_is_taken").isNull()))
-        .withColumns(kept)
-        .select(*CLEAN.names, F.when(is_known, "updated").otherwise("inserted").alias("action"))
+    latest = links.latest_per_link(_passing(screened, ["scraped_at"]).where("link IS NOT NULL"))
+    is_known = F.expr("same_link IS NOT NULL")
+    differs = F.expr("price_dh <> same_link.price_dh OR surface_m2 <> same_link.surface_m2")
+    changes = (
+        _with_stored_matches(latest, stored)
+        .where(F.when(is_known, differs).otherwise(~F.col("id_is_taken")))
+        .withColumn("id", F.coalesce("same_link.id", "id"))
+    )
+    action = F.when(is_known, "updated").otherwise("inserted")
+    return _type_the_rest(changes, rules).select(*CLEAN.names, action.alias("action"))
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The clean table after ``listing_changes``. An updated listing keeps all but its price, surface and run time."""
+    updates = changes.where("action = 'updated'").select("id", F.struct(*UPDATED_COLUMNS).alias("latest"))
+    revised = stored.join(broadcast_if_small(updates), "id", "left").withColumns(
+        {name: F.coalesce(f"latest.{name}", name) for name in UPDATED_COLUMNS}
     )
+    return revised.drop("latest").unionByName(changes.where("action = 'inserted'").drop("action"))
 
 
 def _type_essentials(staged: DataFrame, run_time: Column) -> DataFrame:
@@ -171,6 +166,13 @@ def _accepted_by_day(passing: DataFrame, stored: DataFrame) -> DataFrame:
     return links.without_links_of(links.first_per_link(offers, ["cleaned_at"]), stored)
 
 
+def _with_stored_matches(picked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to rows picked per link the stored listing with the ``same_link``, if any, and ``id_is_taken``."""
+    by_link = links.with_link_key(stored).select(*links.LINK_KEYS, F.expr("(id, price_dh, surface_m2) AS same_link"))
+    matched = picked.join(by_link, links.LINK_KEYS, "left").join(stored.selectExpr("id", "id AS same_id"), "id", "left")
+    return matched.withColumn("id_is_taken", F.expr("same_id IS NOT NULL"))
+
+
 def _is_outside(band: SurfaceBand) -> Column:
     too_large = "false" if band.largest is None else f"surface_m2 > {band.largest}"
     return (F.col("category") == band.category) & F.expr(f"surface_m2 < {band.smallest} OR {too_large}")

@@ -9,8 +9,8 @@ from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.functions.dates import calendar_day
 from listingworks.functions.numbers import parse_price
 from listingworks.operators import quantiles
-from listingworks.operators.joins import pin_lookup
-from listingworks.sources.scratch import pin, pin_and_measure
+from listingworks.operators.joins import Lookup, pin_lookup
+from listingworks.scratch import pin, pin_and_measure
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 APPROXIMATE_RANK_ACCURACY = 2_000
@@ -84,7 +84,7 @@ def iterated_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULE
     prices = ranked.drop("n")
 
     def with_prices(per_category: DataFrame) -> DataFrame:
-        return prices.join(F.broadcast(per_category) if categories_are_few else per_category, "category")
+        return prices.join(Lookup(per_category, categories_are_few).for_join(), "category")
 
     neighbours = quantiles.values_at(quantiles.neighbour_ranks(QUARTILES, "start"))
     quartiles = quantiles.interpolations(QUARTILES)

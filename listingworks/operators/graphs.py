@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingworks.sources.scratch import pin_and_measure
+from listingworks.scratch import pin_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

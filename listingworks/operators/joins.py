@@ -2,16 +2,28 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingworks.sources.scratch import pin_and_measure
+from listingworks.scratch import pin_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.listingworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 
+class Lookup(NamedTuple):
+    """The rows of a lookup table, and whether they were measured to be small enough for a broadcast."""
+
+    rows: DataFrame
+    is_small: bool = False
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table now, and mark it for broadcast if its measured size allows.
 
@@ -19,15 +31,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     out, the other side of the join is already being shuffled. A lookup beyond the limit is left to a shuffle join,
     in which adaptive execution splits hot keys.
     """
-    pinned, is_small = pin_lookup(lookup)
-    return F.broadcast(pinned) if is_small else pinned
+    return pin_lookup(lookup).for_join()
 
 
-def pin_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
+def pin_lookup(lookup: DataFrame) -> Lookup:
     """Checkpoint a lookup table, and tell whether its bytes are within the broadcast limit."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     pinned, size = pin_and_measure(lookup, F.expr(f"sum(octet_length(string(struct(*))) + {8 * len(lookup.columns)})"))
-    return pinned, size <= limit
+    return Lookup(pinned, size <= limit)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listingworks.operators.fences import with_price
 from listingworks.operators.links import LINK_KEYS, with_link_key
-from listingworks.sources.scratch import pin
+from listingworks.scratch import pin
 
 VERSION_COLUMNS = ["link", "version", "price_dh", "valid_from", "valid_to", "sightings"]
 _LINK_IN_SLICE = [*LINK_KEYS, "slice"]
@@ -23,8 +23,8 @@ def price_history(staged: DataFrame, slices: int | None = None) -> DataFrame:
     """
     slices = slices or int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [*LINK_KEYS, "scraped_at", "id"]
-    priced = with_link_key(with_price(staged)).where(F.col("link").isNotNull()).select(*order, "price_dh")
-    sliced = priced.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    sightings = with_link_key(staged).where("link IS NOT NULL").select(*order, "price")
+    sliced = with_price(sightings.repartitionByRange(slices, *order)).withColumn("slice", F.spark_partition_id())
     pieces = pin(_pieces(sliced.where("price_dh IS NOT NULL").repartitionById(slices, "slice")))
 
     cut_links = pieces.groupBy("slice").agg(F.min("link_key").alias("link_key"))

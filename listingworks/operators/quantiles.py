@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingworks.operators.joins import join_null_safe
-from listingworks.sources.scratch import pin_and_measure
+from listingworks.scratch import pin_and_measure
 
 # Up to this many distinct values in all groups together, each group is sorted whole.
 DIRECT_SORT_LIMIT = 500_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listingworks.operators.graphs import connected_components
 from listingworks.operators.joins import broadcast_if_small
-from listingworks.sources.scratch import pin
+from listingworks.scratch import pin
 
 MAX_DAYS_APART = 30
 MIN_PRICE_PERCENT = 95

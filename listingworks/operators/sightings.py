@@ -82,9 +82,9 @@ def daily_churn(staged: DataFrame) -> DataFrame:
         "seen_before", F.lag(run_no).over(Window.partitionBy("link", "category").orderBy(run_no))
     )
     # One row without a link for every run of every category, so that a run in which it shows nothing is reported.
-    last_run_no = calendar.agg(F.max("last_run_no")).first()[0] or 0
-    every_run = F.explode(F.sequence(F.lit(0), F.lit(last_run_no))).alias("run_no")
-    blanks = staged.select("category").distinct().select("category", every_run)
+    categories = staged.groupBy("category").agg(F.min(calendar_day("scraped_at")).alias("run_date"))
+    every_run = F.explode(F.sequence(F.lit(0), "last_run_no")).alias("run_no")
+    blanks = categories.join(calendar, "run_date").select("category", every_run)
     runs = (
         sightings.unionByName(blanks, allowMissingColumns=True)
         .groupBy("category", "run_no")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listingworks.config import NOT_FOUND
 from listingworks.functions.places import plain_spelling
 from listingworks.operators.graphs import follow_pointers
-from listingworks.sources.scratch import pin
+from listingworks.scratch import pin
 
 
 def usual_spellings(clean: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from listingworks.functions.places import is_located
 from listingworks.operators.joins import broadcast_if_small
 from listingworks.operators.market import CITY_MARKET, DISTRICT_MARKET, daily_totals, with_period_totals
 from listingworks.operators.quantiles import quantile_neighbours, value_counts
-from listingworks.sources.scratch import pin
+from listingworks.scratch import pin
 
 
 def underpriced(clean: DataFrame, share: Decimal = Decimal("0.75")) -> DataFrame:

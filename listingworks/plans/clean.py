@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.functions.dates import instant, nightly_run_time
 from listingworks.operators import cleaning
-from listingworks.operators.links import without_ids_of
-from listingworks.sources.scratch import pin
+from listingworks.scratch import pin
 from listingworks.sources.tables import Table
 
 # Of several passing rows with one link, the first by these columns wins, as far as the rows have them.
@@ -38,12 +37,12 @@ def quarantine_batch(
 
 
 def merge_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Give known listings their latest price, insert new ones, and return the changed rows with their ``action``.
+    """Give known listings their latest price, insert new ones, and return each changed ``id`` with its ``action``.
 
     The table keeps its old contents until the merged ones are completely written.
     """
     stored = clean.read()
     changes = pin(cleaning.listing_changes(cleaning.screen_rows(staged, instant(run_time), rules), stored, rules))
     if not changes.isEmpty():
-        clean.replace(without_ids_of(stored, changes).unionByName(changes.drop("action")))
-    return changes
+        clean.replace(cleaning.apply_changes(stored, changes))
+    return changes.select("id", "action")

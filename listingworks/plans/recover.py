@@ -7,7 +7,7 @@ from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.functions.dates import nightly_run_time
 from listingworks.operators import backups, cleaning
 from listingworks.parallel import run_together
-from listingworks.sources.scratch import pin
+from listingworks.scratch import pin
 from listingworks.sources.store import Store
 
 BACKUP_ORDER = ("written_on", "file_id", "record_pos")

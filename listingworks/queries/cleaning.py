@@ -97,7 +97,7 @@ def upsert_latest_listings(spark: SparkSession, data_dir: str, run_time: datetim
     inputs = Inputs(spark, data_dir)
     clean = new_store(inputs, "stored_listings").clean
     changes = merge_batch(clean, inputs.table("staged_listings"), run_time)
-    return clean.read().join(changes.select("id", "action"), "id", "left").fillna({"action": "unchanged"})
+    return clean.read().join(changes, "id", "left").fillna({"action": "unchanged"})
 
 
 def incoming_listings(inputs: Inputs, run_time: datetime) -> DataFrame:

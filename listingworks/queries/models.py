@@ -18,8 +18,8 @@ from listingworks.parallel import run_together
 from listingworks.queries.cleaning import incoming_listings
 from listingworks.queries.workspace import new_table
 from listingworks.schemas import DOUBLE, LONG, PRICE, schema_of
+from listingworks.scratch import new_workspace, pin
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.scratch import new_workspace, pin
 from listingworks.sources.tables import Table
 
 log = logging.getLogger(__name__)

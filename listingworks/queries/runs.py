@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from listingworks.config import DEFAULT_RUN_TIME
 from listingworks.functions.dates import instant
+from listingworks.operators import backups
 from listingworks.operators.joins import union_all
 from listingworks.operators.links import without_ids_of
 from listingworks.operators.quality import row_counts
 from listingworks.plans.nightly import RunFailed, StepHook, finish_run, run_nightly
 from listingworks.plans.recover import rebuild_clean, restore_backups
 from listingworks.queries.workspace import DIMENSIONS, STORE_TABLE_OF, new_store
+from listingworks.scratch import pin
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.scratch import pin
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,11 @@ def restore_raw_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.restored.read().drop("id", "record_pos")
 
 
+def find_broken_backup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the CSV backups before they are needed: the records that a restore would lose, and why."""
+    return backups.broken_records(backups.split_records(Inputs(spark, data_dir).text_table("backup_files")))
+
+
 def rebuild_clean_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a lost clean table from the CSV backups, one batch per day, and return it."""
     inputs = Inputs(spark, data_dir)

@@ -6,8 +6,8 @@ query carries on where it stopped and reads only the files that have arrived sin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingworks.scratch import new_workspace
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.scratch import new_workspace
 from listingworks.sources.tables import Table
 from listingworks.streaming import ingest, listings, monitors
 from listingworks.streaming.running import catch_up

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from listingworks.parallel import run_together
+from listingworks.scratch import new_workspace
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.scratch import new_workspace
 from listingworks.sources.store import Store
 from listingworks.sources.tables import Table
 

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from listingworks.sources.scratch import new_workspace
+from listingworks.scratch import new_workspace
 
 log = logging.getLogger(__name__)
 

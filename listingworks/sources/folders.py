@@ -9,6 +9,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path, resolved against the working directory if it is relative."""
+    file_system, location = _open(spark, path)
+    return path if location.isAbsolute() else file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _open(spark, path)

@@ -13,19 +13,20 @@ _PAGE_PATH = r"/(-?[0-9]+)/(-?[0-9]+)\.html\z"
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty UTF-8 file under the folder, with its ids taken from its path.
 
-    Files are read as bytes, so line breaks and a byte order mark survive. A file named otherwise has null ids.
+    Files are read as bytes, so line breaks and a byte order mark survive. Files named otherwise are no pages.
     """
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.html")
-    return files.where(F.col("length") > 0).select(
+    pages = files.where(F.col("length") > 0).select(
         first_match(F.col("path"), _PAGE_PATH, 2).try_cast("bigint").alias("page_id"),
         first_match(F.col("path"), _PAGE_PATH, 1).try_cast("bigint").alias("crawl_id"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
         F.col("length").alias("size_bytes"),
     )
+    return pages.dropna(subset=["page_id", "crawl_id"])
 
 
 def import_saved_pages(spark: SparkSession, folder: str, table_path: str) -> Table:
-    """Pack a tree of saved pages into a Parquet table, which later jobs scan far faster than many small files."""
+    """Add the saved pages that it lacks to a Parquet table, which is far faster to scan than many small files."""
     pages = Table(spark, table_path, SAVED_PAGES)
-    pages.replace(read_saved_pages(spark, folder).hint("rebalance"))
+    pages.insert_missing(read_saved_pages(spark, folder).hint("rebalance"), ["page_id"])
     return pages

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from listingworks import schemas
 from listingworks.sources.csv_folders import CsvFolder
+from listingworks.sources.folders import absolute
 from listingworks.sources.tables import Table
 
 # The layers and their tables, under the names that BI tools query.
@@ -29,7 +30,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The catalog would resolve a relative path against its own folder.
+        self.root = absolute(spark, root).rstrip("/")
         self.prefix = prefix
         self.tables = {
             name: Table(spark, f"{self.root}/{layer}/{name}", schema, f"{prefix}{layer}.{name}")

@@ -119,7 +119,7 @@ def _stored(pick, id):
         bathrooms=pick.choice([None, 1]),
         property_age_years=pick.choice([None] * 30 + [-2, 26]),
         announcement_date=date(2026, 3, 31) - timedelta(pick.choice([0, 30, 31, 90, 91, 303, pick.randrange(400)])),
-        link=pick.choice([f"{SITE}/old/{id}.htm", f"{SITE}/old/{id}.htm", None]),
+        link=pick.choice([f"{SITE}/old/{id}.htm", f"{SITE}/old/{id // 10}.htm", None]),
         cleaned_at=pick.choice([datetime(2025, 3, 30, 2, 30, 0, 999_999), datetime(2026, 3, 31, 2, 12)]),
     )
 

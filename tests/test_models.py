@@ -84,9 +84,9 @@ def test_predictions_are_finite_survive_saving_and_depend_on_features_alone(spar
     odd = {"surface_m2": 2**31 - 1, "category": "Parking", "city": None, "district": None, "rooms": -(2**31)}
     later = [clean_row(1, 200_000), clean_row(2, 9_000_000), clean_row(3, **odd)]
     model = PriceModel.fit(clean_frame(spark, *training))
-    model.save(spark, str(tmp_path))
+    model.save(spark, f"{tmp_path}/model")
 
-    predictions = PriceModel.load(spark, str(tmp_path)).predict(clean_frame(spark, *later))
+    predictions = PriceModel.load(spark, f"{tmp_path}/model").predict(clean_frame(spark, *later))
 
     prices = dict(values_of(predictions, "id", "predicted_price"))
     assert prices[1] == prices[2] == pytest.approx(860_000 if training_size > 1 else 500_000, rel=0.02)
@@ -98,8 +98,8 @@ def test_predictions_are_finite_survive_saving_and_depend_on_features_alone(spar
 
 def test_models_without_training_rows_predict_null(spark, tmp_path):
     nothing, later = clean_frame(spark), clean_frame(spark, clean_row(1))
-    PriceModel.fit(nothing).save(spark, str(tmp_path))
-    assert values_of(PriceModel.load(spark, str(tmp_path)).predict(later), "predicted_price") == [None]
+    PriceModel.fit(nothing).save(spark, f"{tmp_path}/model")
+    assert values_of(PriceModel.load(spark, f"{tmp_path}/model").predict(later), "predicted_price") == [None]
     assert values_of(TitleClassifier.fit(nothing).predict(later), "predicted_category") == [None]
 
 

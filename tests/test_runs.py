@@ -115,6 +115,7 @@ def test_broken_records_are_quarantined_with_their_file(spark, store, odd_dir):
     assert values_of(quarantined, "file_id") == sorted(brute_force.backup_records(odd_dir)[1])
     assert set(values_of(quarantined, "reason")) == {"cut_off", "too_few_fields", "too_many_fields"}
     assert all(row["record"] in contents[row["file_id"]] for row in quarantined)
+    assert_same_rows(runs.find_broken_backup_records(spark, odd_dir), quarantined)
 
 
 def test_the_clean_table_is_rebuilt_day_by_day(spark, data_dir):

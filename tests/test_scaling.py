@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from listingworks import scratch
 from listingworks.functions.dates import nightly_run_time
 from listingworks.operators import cleaning as cleaning_operators
 from listingworks.operators import reposts, valuation
 from listingworks.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from listingworks.queries import cards, cleaning, history, market, pages
-from listingworks.sources import scratch
 from tests.support import clean_frame, clean_row, session_settings, staged_frame, staged_row
 
 # The JVM never compiles a method longer than this, and interprets it for every row.

@@ -1,6 +1,7 @@
 """Tables, CSV folders, saved pages, the database and the shared folder."""
 
 import csv
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from listingworks.operators.warehouse import fact_rows
 from listingworks.plans.load import export_clean
 from listingworks.schemas import CLEAN, LONG, TEXT, schema_of
+from listingworks.scratch import new_workspace, shared_folder
 from listingworks.sources.csv_folders import CsvFolder
 from listingworks.sources.database import DatabaseTable, configured_url
 from listingworks.sources.html_files import import_saved_pages
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.scratch import new_workspace, shared_folder
+from listingworks.sources.store import Store
 from listingworks.sources.tables import KeyedTable, Table
 from tests.support import assert_same_rows, clean_frame, clean_row, frame, read_rows, values_of
 
@@ -45,6 +47,13 @@ def test_a_failed_replace_leaves_the_old_rows_readable(spark, tmp_path):
     assert values_of(table.read(), "note") == ["old"]
 
 
+def test_the_catalog_finds_a_store_given_by_a_relative_path(spark, tmp_path):
+    store = Store(spark, os.path.relpath(tmp_path), prefix="relative_")
+    store.create_layers()
+    store.clean.append(clean_frame(spark, clean_row(1)))
+    assert values_of(spark.sql("SELECT id FROM relative_clean.annonces"), "id") == [1]
+
+
 def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), NOTES, ["id"], F.coalesce(F.col("id") % 2, F.lit(0)).cast("int"))
     table.upsert(notes(spark, (1, "a"), (2, "b"), (4, "c"), (None, "d")))
@@ -86,14 +95,16 @@ def test_the_export_replaces_the_earlier_one_and_keeps_every_value(spark, store,
     assert headers == {",".join(CLEAN.names)}
 
 
-def test_saved_pages_are_imported_byte_for_byte(spark, tmp_path):
+def test_saved_pages_are_imported_once_and_byte_for_byte(spark, tmp_path):
     page = "\ufeff<p>Été 😀\r\n\n</p>\r"
-    for name, content in {"7/1.html": page, "deep/-8/2.html": page, "7/3.html": "", "7/4.txt": "note"}.items():
+    files = {"7/1.html": page, "deep/-8/2.html": page, "7/3.html": "", "7/4.txt": "note", "7/index.html": page}
+    for name, content in files.items():
         path = tmp_path / "saved" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content.encode())
 
-    pages = import_saved_pages(spark, str(tmp_path / "saved"), str(tmp_path / "table")).read()
+    for _ in range(2):
+        pages = import_saved_pages(spark, str(tmp_path / "saved"), str(tmp_path / "table")).read()
 
     size = len(page.encode())
     assert values_of(pages, *pages.columns) == [(1, 7, page, size), (2, -8, page, size)]
