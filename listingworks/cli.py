@@ -20,6 +20,7 @@ from listingworks.plans.recover import adopt_clean, rebuild_clean
 from listingworks.session import build_session
 from listingworks.sources.database import DatabaseTable
 from listingworks.sources.html_files import import_saved_pages
+from listingworks.sources.inputs import arriving_files
 from listingworks.sources.store import Store
 from listingworks.streaming.ingest import load_deliveries
 from listingworks.streaming.running import catch_up
@@ -160,7 +161,7 @@ def _import_pages(spark: SparkSession, options: argparse.Namespace) -> None:
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean and warehouse the deliveries of staged rows that have landed since the last call."""
     store = _store(spark, options)
-    deliveries = spark.readStream.schema(schemas.STAGING).parquet(options.landing, recursiveFileLookup=True)
+    deliveries = arriving_files(spark, options.landing, schemas.STAGING)
     catch_up(load_deliveries(deliveries, store), f"{store.root}/checkpoints/deliveries")
 
 

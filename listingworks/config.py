@@ -21,11 +21,12 @@ DEFAULT_RUN_TIME = datetime(2026, 3, 31, 2, 12)
 
 @dataclass(frozen=True)
 class SurfaceBand:
-    """The plausible surfaces of a category in whole square metres, both ends included."""
+    """The plausible surfaces of a category in square metres. A limit that is not given does not apply."""
 
     category: str
-    smallest: int
-    largest: int | None = None
+    above: int | None = None
+    at_least: int | None = None
+    at_most: int | None = None
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,11 @@ class CleaningRules:
     fence_width: float = 1.5
     age_year: int = 2026
     surface_bands: tuple[SurfaceBand, ...] = (
-        SurfaceBand("Appartement", 20, 1000),
-        SurfaceBand("Villa_Riad", 81),
-        SurfaceBand("Terrain_Ferme", 51),
-        SurfaceBand("Bureau_Plateau", 11),
-        SurfaceBand("Commerce", 11),
+        SurfaceBand("Appartement", at_least=20, at_most=1000),
+        SurfaceBand("Villa_Riad", above=80),
+        SurfaceBand("Terrain_Ferme", above=50),
+        SurfaceBand("Bureau_Plateau", above=10),
+        SurfaceBand("Commerce", above=10),
     )
 
 

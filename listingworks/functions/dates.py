@@ -49,6 +49,7 @@ def day_and_month(text: Column, year: Column) -> Column:
     """The date in a four-digit ``year`` that a text such as ``5 mars`` or ``25 December`` starts with, else null."""
     name = F.translate(F.regexp_extract(text, _DAY_MONTH, 1), _MONTH_LETTERS.upper(), _MONTH_LETTERS)
     month = F.try_element_at(F.str_to_map(F.lit(_MONTH_NUMBERS)), name)
+    # An unknown month prints as "null", which fails the cast just as 31 February does.
     return F.format_string("%s-%s-%s", year, month, F.substring_index(text, " ", 1)).try_cast("date")
 
 

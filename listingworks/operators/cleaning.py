@@ -174,5 +174,6 @@ def _with_stored_matches(picked: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _is_outside(band: SurfaceBand) -> Column:
-    too_large = "false" if band.largest is None else f"surface_m2 > {band.largest}"
-    return (F.col("category") == band.category) & F.expr(f"surface_m2 < {band.smallest} OR {too_large}")
+    limits = {"<=": band.above, "<": band.at_least, ">": band.at_most}
+    breaches = [f"surface_m2 {comparison} {limit}" for comparison, limit in limits.items() if limit is not None]
+    return (F.col("category") == band.category) & F.expr(" OR ".join(breaches) or "false")

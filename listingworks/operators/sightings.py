@@ -58,19 +58,19 @@ def run_calendar(staged: DataFrame) -> DataFrame:
 
 def presence_spells(staged: DataFrame) -> DataFrame:
     """Each link's unbroken stretches of runs. A calendar day without a run breaks nothing."""
-    seen = _days_seen(staged, ["link"], run_calendar(staged))
+    seen = _days_seen(staged, LINK_KEYS, run_calendar(staged))
     # Within a stretch the run number and the row number rise together, so their difference names the stretch.
-    spell = F.col("run_no") - F.row_number().over(Window.partitionBy("link").orderBy("run_no"))
+    spell = F.col("run_no") - F.row_number().over(Window.partitionBy(*LINK_KEYS).orderBy("run_no"))
     return (
         seen.withColumn("spell", spell)
-        .groupBy("link", "spell")
+        .groupBy(*LINK_KEYS, "spell")
         .agg(
             F.min("run_date").alias("first_day"),
             F.max("run_date").alias("last_day"),
             F.count("*").cast("int").alias("run_days"),
             F.bool_or(F.col("run_no") == F.col("last_run_no")).alias("still_listed"),
         )
-        .drop("spell")
+        .drop("link_key", "spell")
     )
 
 
@@ -78,8 +78,8 @@ def daily_churn(staged: DataFrame) -> DataFrame:
     """For every run and category: the links seen, and those that are new, back or gone since the run before."""
     calendar = run_calendar(staged)
     run_no, seen_before = F.col("run_no"), F.col("seen_before")
-    sightings = _days_seen(staged, ["category", "link"], calendar).withColumn(
-        "seen_before", F.lag(run_no).over(Window.partitionBy("link", "category").orderBy(run_no))
+    sightings = _days_seen(staged, [*LINK_KEYS, "category"], calendar).withColumn(
+        "seen_before", F.lag(run_no).over(Window.partitionBy(*LINK_KEYS, "category").orderBy(run_no))
     )
     # One row without a link for every run of every category, so that a run in which it shows nothing is reported.
     categories = staged.groupBy("category").agg(F.min(calendar_day("scraped_at")).alias("run_date"))
@@ -106,5 +106,5 @@ def daily_churn(staged: DataFrame) -> DataFrame:
 
 
 def _days_seen(staged: DataFrame, keys: list[str], calendar: DataFrame) -> DataFrame:
-    days = staged.where(F.col("link").isNotNull()).select(*keys, calendar_day("scraped_at").alias("run_date"))
-    return days.distinct().join(calendar, "run_date")
+    linked = with_link_key(staged.where("link IS NOT NULL"))
+    return linked.select(*keys, calendar_day("scraped_at").alias("run_date")).distinct().join(calendar, "run_date")

@@ -28,9 +28,15 @@ def daily_link_summaries(staged: DataFrame) -> DataFrame:
 
 
 def distinct_link_estimates(summaries: DataFrame) -> DataFrame:
-    """From ``daily_link_summaries`` alone: the distinct links of each day, and of all days up to it."""
+    """From ``daily_link_summaries`` alone: the distinct links of each day, and of all days up to it.
+
+    A day may have several summaries, one for each time that staging was filled.
+    """
+    days = summaries.groupBy("run_date", "category").agg(
+        F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch")
+    )
     so_far = Window.partitionBy("category").orderBy("run_date")
-    return summaries.select(
+    return days.select(
         "run_date",
         "category",
         "records",

@@ -50,7 +50,8 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that a stored dimension has no row for. The number without a location is logged."""
-    log.info("orphaned_records: %d", check_orphans(spark, data_dir).first().orphaned_records)
+    orphaned_records = check_orphans(spark, data_dir).first().orphaned_records
+    log.log(logging.WARNING if orphaned_records else logging.INFO, "orphaned_records: %d", orphaned_records)
     inputs = Inputs(spark, data_dir)
     return quality.orphan_facts(fact_rows(inputs.table("stored_listings")), *map(inputs.table, DIMENSIONS))
 

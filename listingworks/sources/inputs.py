@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from listingworks.schemas import INPUT_TABLES
 from listingworks.sources.folders import size_in_bytes
@@ -10,6 +11,11 @@ from listingworks.sources.folders import size_in_bytes
 ROW_GROUP_BYTES = 128 * 2**20
 
 
+def arriving_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files under a folder as a stream. None is too late, where Spark would skip those a week behind."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with one ``NAME.parquet`` file or folder per input table."""
@@ -28,7 +34,7 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         # A file stream takes a folder or a pattern, and the braces make a pattern that fits a single file as well.
-        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return arriving_files(self.spark, f"{self.folder}/{{{name}.parquet}}", INPUT_TABLES[name])
 
     def text_stream(self, name: str) -> DataFrame:
         """The table as a stream, for jobs whose cost lies in parsing its text."""

@@ -100,7 +100,7 @@ def test_quarantine_keeps_each_dropped_row_whole_and_once(spark, store, batch):
 
 
 def test_rules_can_be_changed(store, batch):
-    rules = CleaningRules(price_floor=50_000, fence_width=100, surface_bands=(SurfaceBand("Maison", 10),))
+    rules = CleaningRules(price_floor=50_000, fence_width=100, surface_bands=(SurfaceBand("Maison", above=10),))
     clean_batch(store.clean, batch, RUN_TIME, rules)
     assert values_of(store.clean.read(), "id") == [1, 2, 3, 4, 6, 7, 10]
 

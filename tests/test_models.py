@@ -130,6 +130,11 @@ def test_title_predictions_ignore_case_and_fall_back_to_the_most_frequent_catego
     assert dict(values_of(TitleClassifier.fit(training).predict(later), "title", "predicted_category")) == expected
 
 
+def test_a_single_category_without_any_title_is_still_learnt(spark):
+    listings = clean_frame(spark, clean_row(1, title=None))
+    assert values_of(TitleClassifier.fit(listings).predict(listings), "predicted_category") == ["Maison"]
+
+
 def test_the_price_index_matches_dense_least_squares(spark, data_dir):
     expected = index_by_least_squares(read_rows(data_dir, "stored_listings"))
     assert_same_rows(models.mix_adjusted_price_index(spark, data_dir), expected)

@@ -128,6 +128,14 @@ def test_distinct_link_estimates_are_within_five_percent(spark, data_dir):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
+def test_summaries_of_two_batches_on_one_day_combine(spark):
+    def summary(*links):
+        return sketches.daily_link_summaries(staged_frame(spark, *(staged_row(0, link=link) for link in links)))
+
+    estimates = sketches.distinct_link_estimates(summary("a", "", None).union(summary("a", "b")))
+    assert values_of(estimates, "records", "day_links", "links_so_far") == [(5, 3, 3)]
+
+
 def test_frequent_links_include_all_that_flood_and_none_that_are_rare(spark, data_dir):
     counts = Counter(row["link"] for row in read_rows(data_dir, "staged_listings") if row["link"] is not None)
     total = counts.total()

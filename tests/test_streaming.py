@@ -1,6 +1,8 @@
 """Streaming jobs that are fed in several deliveries, restarted after each, and made to replay a batch."""
 
+import os
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,16 @@ from listingworks.sources.tables import KeyedTable, Table
 from listingworks.streaming import ingest, listings, monitors
 from listingworks.streaming.running import catch_up, keep_running
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, clean_frame, read_rows, run_sql
+from tests.support import (
+    RUN_TIME,
+    arrow_table,
+    assert_same_rows,
+    clean_frame,
+    read_rows,
+    run_sql,
+    staged_row,
+    values_of,
+)
 
 
 class Feed:
@@ -26,8 +37,11 @@ class Feed:
         self.schema, self.stream, self.files = INPUT_TABLES[name], Inputs(spark, str(folder)).stream(name), 0
 
     def land(self, rows):
+        """Add a file that looks a month older than the one before, like a delivery that was held up."""
         self.files += 1
-        pq.write_table(arrow_table(rows, self.schema), self.landing / f"{self.files}.parquet")
+        path, written = self.landing / f"{self.files}.parquet", RUN_TIME - timedelta(30 * self.files)
+        pq.write_table(arrow_table(rows, self.schema), path)
+        os.utime(path, (written.timestamp(), written.timestamp()))
 
     def run(self, job, deliveries, crash_after=None):
         """Run the job once per delivery. The second run first crashes right after the given write has succeeded."""
@@ -148,3 +162,15 @@ def test_the_market_summary_carries_on_in_the_background_after_restarts(spark, t
     running.stop()
 
     assert_same_rows(summary.read(), run_sql(odd_dir, streams_sql.STREAM_MARKET_SUMMARY).to_pylist())
+
+
+def test_a_query_given_the_same_workspace_reads_only_new_files(spark, tmp_path, sightings, output):
+    sightings.land([staged_row(1, link="a")])
+    streams.stream_latest_sightings(spark, str(tmp_path), output)
+    # Reading the first file again would now fail.
+    (sightings.landing / "1.parquet").write_text("made-up damage")
+    sightings.land([staged_row(2, link="a")])
+
+    states = streams.stream_latest_sightings(spark, str(tmp_path), output)
+
+    assert values_of(states, "latest_id", "sightings") == [(2, 2)]
