@@ -1,7 +1,6 @@
 """The command line. Each command does one job and exits, so any scheduler can run it."""
 
 import argparse
-import importlib
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -9,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingworks import queries, schemas
+from listingworks import schemas
 from listingworks.config import CATEGORY_PAGE_LIMIT
 from listingworks.operators.quality import verdicts
 from listingworks.plans import load
@@ -17,6 +16,7 @@ from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, qu
 from listingworks.plans.extract import stage_category
 from listingworks.plans.nightly import finish_run, run_nightly
 from listingworks.plans.recover import adopt_clean, rebuild_clean
+from listingworks.queries import ready_made_queries
 from listingworks.session import build_session
 from listingworks.sources.database import DatabaseTable
 from listingworks.sources.html_files import import_saved_pages
@@ -74,24 +74,14 @@ def build_parser() -> argparse.ArgumentParser:
     pages = add("import-pages", _import_pages)
     pages.add_argument("folder", help="tree of CRAWL_ID/PAGE_ID.html files")
     pages.add_argument("--output", required=True, help="folder of the pages table")
+    add("queries", _queries)
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="see the queries command")
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
     return parser
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of ``listingworks.queries`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(f"{queries.__name__}.{topic}") for topic in queries.TOPICS)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
-    }
-
-
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take saved result pages through staging, cleaning, the warehouse, the export and the reports."""
     _show(run_nightly(_store(spark, options), *_pages_and_categories(spark, options), options.run_time))
@@ -176,6 +166,12 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     load.load_warehouse(store, store.clean.read())
 
 
+def _queries(_spark: SparkSession, _options: argparse.Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = ready_made_queries()[options.name](spark, options.data)

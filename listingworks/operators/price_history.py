@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from listingworks.operators.fences import with_price
 from listingworks.operators.links import LINK_KEYS, with_link_key
+from listingworks.parallel import shuffle_partitions
 from listingworks.scratch import pin
 
 VERSION_COLUMNS = ["link", "version", "price_dh", "valid_from", "valid_to", "sightings"]
@@ -21,7 +22,7 @@ def price_history(staged: DataFrame, slices: int | None = None) -> DataFrame:
 
     ``slices`` defaults to the number of shuffle partitions and never changes the result.
     """
-    slices = slices or int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or shuffle_partitions(staged.sparkSession)
     order = [*LINK_KEYS, "scraped_at", "id"]
     sightings = with_link_key(staged).where("link IS NOT NULL").select(*order, "price")
     sliced = with_price(sightings.repartitionByRange(slices, *order)).withColumn("slice", F.spark_partition_id())

@@ -7,16 +7,18 @@ agree in the first five form a block, and a grid over date and log price divides
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingworks.operators.graphs import connected_components
 from listingworks.operators.joins import broadcast_if_small
+from listingworks.parallel import shuffle_partitions
+from listingworks.schemas import PRICE_CHANGE
 from listingworks.scratch import pin
 
 MAX_DAYS_APART = 30
 MIN_PRICE_PERCENT = 95
-LISTINGS_PER_SALT = 2_000
+LISTINGS_PER_SALT = 500
 
 # Price bands are a hair wider or narrower than the tolerance, so rounding in the logarithm never decides a pair.
 # A pair spans at most two adjacent wide bands. Any two prices in one narrow band are close enough to pair.
@@ -31,13 +33,12 @@ def repost_pairs(clean: DataFrame) -> DataFrame:
     """Every repost pair, the lower id first, with the gaps in date and price.
 
     Only listings in the same or adjacent cells are compared, which keeps the comparisons within a constant factor
-    of the pairs returned. The cells of a large block are salted, so its pairs come from many tasks.
+    of the pairs returned. A block with a crowded cell is salted, so its pairs come from many tasks.
     """
     postings = _postings(clean, _WIDE_BAND).withColumn("period", F.floor(F.col("day") / (MAX_DAYS_APART + 1)))
-    blocks = broadcast_if_small(postings.groupBy("block").count().where("count > 1"))
-    repeated = postings.join(blocks, "block").withColumn("salts", F.ceil(F.col("count") / LISTINGS_PER_SALT))
+    repeated = postings.join(broadcast_if_small(_salts_per_block(postings)), "block")
 
-    listing = F.struct("id", "day", "price_dh")
+    listing = F.struct("id", "day", "price", "lowest_match")
     steps = F.array(*(F.array(F.lit(bands), F.lit(periods)) for bands, periods in _NEIGHBOUR_STEPS))
     step = F.col("step")
     residents = repeated.select(
@@ -54,15 +55,18 @@ def repost_pairs(clean: DataFrame) -> DataFrame:
 
     one, other = F.col("visitor"), F.col("resident")
     days_apart = F.abs(one.day - other.day)
-    prices_match = _is_close(F.least(one.price_dh, other.price_dh), F.greatest(one.price_dh, other.price_dh))
+    prices_match = (one.price >= other.lowest_match) & (other.price >= one.lowest_match)
+    # Left to itself Spark sizes the tasks by their input, but the work of this join lies in its output.
+    salted_cell = ["block", "band", "period", "salt"]
     return (
-        visitors.join(residents, ["block", "band", "period", "salt"])
+        visitors.repartition(shuffle_partitions(clean.sparkSession), *salted_cell)
+        .join(residents, salted_cell)
         .where((~F.col("same_cell") | (one.id < other.id)) & (days_apart <= MAX_DAYS_APART) & prices_match)
         .select(
             F.least(one.id, other.id).alias("id_a"),
             F.greatest(one.id, other.id).alias("id_b"),
             days_apart.alias("days_apart"),
-            F.abs(one.price_dh - other.price_dh).alias("price_gap"),
+            F.abs(one.price - other.price).cast(PRICE_CHANGE).alias("price_gap"),
         )
     )
 
@@ -81,8 +85,8 @@ def repost_clusters(clean: DataFrame) -> DataFrame:
             postings.groupBy(*spot).agg(
                 F.min("id").alias("lowest_id"),
                 F.count("*").alias("listings"),
-                F.min("price_dh").alias("lowest_price"),
-                F.max("price_dh").alias("highest_price"),
+                F.min("lowest_match").alias("lowest_match"),
+                F.max("price").alias("highest_price"),
             )
         )
     )
@@ -102,13 +106,17 @@ def repost_clusters(clean: DataFrame) -> DataFrame:
 
 
 def _postings(clean: DataFrame, band_width: float) -> DataFrame:
-    """Each listing with its ``block``, ``band`` and ``day``. One that can match nothing has a block of its own."""
+    """Each listing with its ``block``, ``band`` and ``day``, and the lowest whole price that matches its own.
+
+    A listing that can match nothing has a block to itself.
+    """
     title = F.trim(F.regexp_replace(F.lower("title"), r"\s+", " ")).alias("title")
     can_match = F.col("city").isNotNull() & F.col("title").rlike(r"\S") & (F.col("price_dh") >= 0)
     identity = F.when(can_match, F.to_json(F.struct("category", "city", "district", "surface_m2", title)))
     postings = clean.select(
         "id",
-        "price_dh",
+        F.expr("bigint(price_dh) AS price"),
+        F.expr(f"(price_dh * {MIN_PRICE_PERCENT} + 99) div 100 AS lowest_match"),
         F.unhex(F.sha2(identity.otherwise(F.col("id").cast("string")), 256)).alias("block"),
         F.floor(F.log(F.greatest(F.col("price_dh").cast("double"), F.lit(0.5))) / band_width).alias("band"),
         F.unix_date("announcement_date").alias("day"),
@@ -116,8 +124,11 @@ def _postings(clean: DataFrame, band_width: float) -> DataFrame:
     return pin(postings)
 
 
-def _is_close(lower: Column, higher: Column) -> Column:
-    return lower * 100 >= higher * MIN_PRICE_PERCENT
+def _salts_per_block(postings: DataFrame) -> DataFrame:
+    """The blocks with more than one listing, each with as many ``salts`` as its fullest cell needs."""
+    cells = postings.groupBy("block", "band", "period").count()
+    salts = F.ceil(F.max("count") / LISTINGS_PER_SALT).alias("salts")
+    return cells.groupBy("block").agg(salts, F.sum("count").alias("listings")).where("listings > 1").drop("listings")
 
 
 def _with_stretches(spots: DataFrame) -> DataFrame:
@@ -149,6 +160,6 @@ def _edges_between_bands(spots: DataFrame) -> DataFrame:
         looks.withColumn("sides", F.array(*sides))
         .where(depth > 0)
         .withColumn("below", F.explode("sides"))
-        .where(_is_close(F.col("below.highest_price"), F.col("lowest_price")))
+        .where("below.highest_price >= lowest_match")
         .select(F.col("stretch").alias("node"), F.col("below.stretch").alias("other"))
     )

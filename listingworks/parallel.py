@@ -1,4 +1,4 @@
-"""Independent Spark actions run side by side, so that small or tailing jobs do not leave the cluster idle."""
+"""Keeping the whole cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions at once and return their results in order. A failure is raised after all have ended."""
+    """Run independent Spark actions at once and return their results. A failure is raised after all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. A repartition that names it is not coalesced afterwards."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,12 @@ needs to write works in a new folder under ``spark.checkpoint.dir``. Each ``*_sq
 its neighbour in DuckDB SQL, which the tests compare them with.
 """
 
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
 TOPICS = (
     "runs",
     "pages",
@@ -18,3 +24,14 @@ TOPICS = (
     "models",
     "streams",
 )
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name, topic after topic."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(importlib.import_module(f"{__name__}.{topic}")).items()
+        if inspect.isfunction(member) and not name.startswith("_")
+        if "data_dir" in inspect.signature(member).parameters
+    }
