@@ -9,8 +9,7 @@ from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.functions.dates import calendar_day
 from listingworks.functions.numbers import parse_price
 from listingworks.operators import quantiles
-from listingworks.operators.joins import Lookup, pin_lookup
-from listingworks.scratch import pin, pin_and_measure
+from listingworks.scratch import pin
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 APPROXIMATE_RANK_ACCURACY = 2_000
@@ -21,6 +20,12 @@ def with_price(staged: DataFrame) -> DataFrame:
     return staged.withColumn("price_dh", parse_price(F.col("price")))
 
 
+def price_counts(priced: DataFrame, keys: Sequence[str], rules: CleaningRules) -> DataFrame:
+    """The ``value_counts`` of the prices that fences are drawn from: those above the floor that have a category."""
+    groups = priced.where("category IS NOT NULL").groupBy(*keys, F.expr("bigint(price_dh) AS value"))
+    return groups.agg(F.count(_sale_price(rules)).alias("weight")).where("weight > 0")
+
+
 def with_bounds(quartiles: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound`` to rows with ``q1`` and ``q3``."""
     margin = f"{rules.fence_width}D * (q3 - q1)"
@@ -33,7 +38,7 @@ def price_fences(priced: DataFrame, batch: Sequence[str] = (), rules: CleaningRu
     Every price above the floor counts, also those of repeated rows and of rows that fail other rules.
     """
     keys = [*batch, "category"]
-    return _fences_of(_price_counts(priced, keys, rules), keys, rules)
+    return _fences_of(price_counts(priced, keys, rules), keys, rules)
 
 
 def approximate_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -51,7 +56,7 @@ def daily_fence_drift(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     The rows are read once; everything after that works on counts of distinct prices.
     """
     day = ["run_date", "category"]
-    counts = pin(_price_counts(priced.withColumn("run_date", calendar_day("scraped_at")), day, rules))
+    counts = pin(price_counts(priced.withColumn("run_date", calendar_day("scraped_at")), day, rules))
     # A null date stands for all days together.
     all_days = counts.groupBy("category", "value").agg(F.sum("weight").alias("weight"))
     fences = pin(_fences_of(counts.unionByName(all_days, allowMissingColumns=True), day, rules))
@@ -72,50 +77,11 @@ def daily_fence_drift(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     )
 
 
-def iterated_price_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Remove outliers and recompute the fences until nothing more falls outside them.
-
-    What is left of a category is always one stretch of its sorted prices. So the distinct prices are ranked once,
-    and the loop only moves the two ends of that stretch: ``n`` prices from rank ``start`` on.
-    """
-    ranked = pin(quantiles.ranked_values(_price_counts(priced, ["category"], rules), ["category"]))
-    whole = ranked.where("rank = 0").selectExpr("category", "n AS prices", "0 AS rounds", "rank AS start", "n")
-    stretches, categories_are_few = pin_lookup(whole)
-    prices = ranked.drop("n")
-
-    def with_prices(per_category: DataFrame) -> DataFrame:
-        return prices.join(Lookup(per_category, categories_are_few).for_join(), "category")
-
-    neighbours = quantiles.values_at(quantiles.neighbour_ranks(QUARTILES, "start"))
-    quartiles = quantiles.interpolations(QUARTILES)
-    survives = F.expr("rank >= start AND rank < start + n") & _is_inside("lower_bound", "upper_bound")
-    trimmed = F.sum("weight") < F.max("n")
-    outcome = [
-        F.min("rank").alias("start"),
-        F.sum("weight").alias("n"),
-        trimmed.alias("trimmed"),
-        (F.max("rounds") + trimmed.cast("int")).alias("rounds"),
-    ]
-
-    trimming = True
-    while trimming:
-        around_quartiles = with_prices(stretches).groupBy(*whole.columns).agg(*neighbours)
-        survivors = with_prices(with_bounds(around_quartiles.withColumns(quartiles), rules)).where(survives)
-        shorter = survivors.groupBy("category", "prices", "lower_bound", "upper_bound").agg(*outcome)
-        stretches, trimming = pin_and_measure(shorter, F.count_if("trimmed"))
-    return stretches.selectExpr("category", "prices", "n AS kept", "rounds", "lower_bound", "upper_bound")
-
-
 def _sale_price(rules: CleaningRules) -> Column:
     """The price if it is above the floor. Aggregating this parses each price once, and a filter would do so twice."""
     return F.expr(f"if(price_dh > {rules.price_floor}, price_dh, NULL)")
 
 
-def _price_counts(priced: DataFrame, keys: Sequence[str], rules: CleaningRules) -> DataFrame:
-    groups = priced.where("category IS NOT NULL").groupBy(*keys, F.expr("bigint(price_dh) AS value"))
-    return groups.agg(F.count(_sale_price(rules)).alias("weight")).where("weight > 0")
-
-
 def _fences_of(counts: DataFrame, keys: Sequence[str], rules: CleaningRules) -> DataFrame:
     return with_bounds(quantiles.exact_quantiles(counts, keys, QUARTILES).withColumnRenamed("n", "prices"), rules)
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingworks.scratch import pin_and_measure
@@ -36,9 +36,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def pin_lookup(lookup: DataFrame) -> Lookup:
     """Checkpoint a lookup table, and tell whether its bytes are within the broadcast limit."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     pinned, size = pin_and_measure(lookup, F.expr(f"sum(octet_length(string(struct(*))) + {8 * len(lookup.columns)})"))
-    return Lookup(pinned, size <= limit)
+    return Lookup(pinned, size <= broadcast_limit(lookup.sparkSession))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a computed table may have and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

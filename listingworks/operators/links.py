@@ -9,7 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingworks.operators.joins import broadcast_limit
+
 LINK_KEYS = ["link_key", "link"]
+# A row's id and link key, as two entries of a broadcast table.
+KEY_BYTES_PER_ROW = 32
 
 
 def with_link_key(rows: DataFrame) -> DataFrame:
@@ -42,6 +46,21 @@ def without_ids_of(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.join(known.select("id"), "id", "left_anti")
 
 
+def history_touched_by(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The ids and links of a long history, cut down to the rows that may share either with a small batch.
+
+    An anti join cannot broadcast the batch, so it would shuffle the whole history each time. Filtering the history
+    by the batch's keys first only scans it. For a batch too large to broadcast, the history stays whole.
+    A row may come twice, which makes no difference to an anti join.
+    """
+    known = history.select("id", "link")
+    if batch.count() * KEY_BYTES_PER_ROW > broadcast_limit(batch.sparkSession):
+        return known
+    either_key = F.explode(F.array("id", "link_key")).alias("key")
+    batch_keys = F.broadcast(with_link_key(batch).select(either_key))
+    return with_link_key(known).select("id", "link", either_key).join(batch_keys, "key", "left_semi").drop("key")
+
+
 def _pick_per_link(
     rows: DataFrame, pick: Callable[[Column, Column], Column], order: Sequence[str], within: Sequence[str]
 ) -> DataFrame:

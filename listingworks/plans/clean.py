@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.functions.dates import instant, nightly_run_time
 from listingworks.operators import cleaning
+from listingworks.operators.links import history_touched_by
 from listingworks.scratch import pin
 from listingworks.sources.tables import Table
 
@@ -21,10 +22,14 @@ def clean_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: Clea
     clean.append(cleaning.new_listings(screened, clean.read(), rules, order))
 
 
-def clean_backlog(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Insert and return what one nightly run per day of ``scraped_at`` would have, each with its own fences."""
-    screened = cleaning.screen_rows(staged, nightly_run_time("scraped_at"), rules)
-    added = pin(cleaning.new_listings_by_day(screened, clean.read(), rules))
+def clean_backlog(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+    """Insert what one nightly run per day of ``scraped_at`` would have, each with its own dates and fences."""
+    clean.append(_new_by_day(staged, clean.read(), rules))
+
+
+def clean_deliveries(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """``clean_backlog`` for rows that are few beside the clean table. Returns the listings that were added."""
+    added = pin(_new_by_day(staged, history_touched_by(staged, clean.read()), rules))
     clean.append(added)
     return added
 
@@ -46,3 +51,8 @@ def merge_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: Clea
     if not changes.isEmpty():
         clean.replace(cleaning.apply_changes(stored, changes))
     return changes.select("id", "action")
+
+
+def _new_by_day(staged: DataFrame, stored: DataFrame, rules: CleaningRules) -> DataFrame:
+    screened = cleaning.screen_rows(staged, nightly_run_time("scraped_at"), rules)
+    return cleaning.new_listings_by_day(screened, stored, rules)

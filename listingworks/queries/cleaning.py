@@ -9,6 +9,7 @@ from listingworks.config import DEFAULT_RUN_TIME
 from listingworks.functions import dates, phones
 from listingworks.operators import cleaning, fences, market
 from listingworks.operators.links import without_ids_of
+from listingworks.operators.stable_fences import stable_fences
 from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
 from listingworks.queries.workspace import new_store
 from listingworks.schemas import CLEAN
@@ -46,7 +47,7 @@ def approx_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterated_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences that remain when outliers are removed again and again until there are none."""
-    return fences.iterated_price_fences(_priced_rows(spark, data_dir))
+    return stable_fences(_priced_rows(spark, data_dir))
 
 
 def daily_fence_drift(spark: SparkSession, data_dir: str) -> DataFrame:

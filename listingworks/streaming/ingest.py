@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from listingworks.config import DEFAULT_RULES, NIGHTLY_PAGE_LIMIT, CleaningRules
 from listingworks.operators.extraction import extract_records
 from listingworks.operators.pages import explode_cards, read_cards, tag_pages
-from listingworks.plans.clean import clean_backlog
+from listingworks.plans.clean import clean_deliveries
 from listingworks.plans.load import extend_warehouse
 from listingworks.schemas import TRACED_STAGING, schema_of
 from listingworks.sources.store import Store
@@ -40,7 +40,7 @@ def load_deliveries(staged: DataFrame, store: Store, rules: CleaningRules = DEFA
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         earlier = store.clean.read()
-        extend_warehouse(store, earlier, clean_backlog(store.clean, batch, rules))
+        extend_warehouse(store, earlier, clean_deliveries(store.clean, batch, rules))
 
     # Spark cannot prune columns across foreachBatch, and the card text is by far the widest.
     return staged.drop("details").writeStream.foreachBatch(load)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.operators.fences import with_price
-from listingworks.operators.links import LINK_KEYS, first_per_link, with_link_key, without_links_of
+from listingworks.operators.joins import union_all
+from listingworks.operators.links import LINK_KEYS, first_per_link, history_touched_by, with_link_key, without_links_of
 from listingworks.schemas import LONG, PRICE, PRICE_CHANGE, TEXT, TIMESTAMP, schema_of
 from listingworks.sources.tables import KeyedTable, Table
 
@@ -33,7 +34,8 @@ def announce_new_links(sightings: DataFrame, stored: DataFrame, announced: Table
     """
 
     def announce(batch: DataFrame, _batch_id: int) -> None:
-        announced.append(without_links_of(without_links_of(first_per_link(batch), stored), announced.read()))
+        seen = union_all(rows.select("id", "link") for rows in (stored, announced.read()))
+        announced.append(without_links_of(first_per_link(batch), history_touched_by(batch, seen)))
 
     return sightings.where(F.col("link").isNotNull()).select(*NEW_LINKS.names).writeStream.foreachBatch(announce)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listingworks.operators import fences, quantiles, sketches
+from listingworks.operators.stable_fences import stable_fences
 from listingworks.queries import cleaning, history, market
 from listingworks.schemas import DOUBLE, TEXT, schema_of
 from tests.support import assert_same_rows, frame, read_rows, rows_of, staged_frame, staged_row, values_of
@@ -67,7 +68,7 @@ def test_exact_quantiles_match_numpy(spark, either_method):
     assert_same_rows(quantiles.exact_quantiles(counts, ["name"], shares), expected)
 
 
-def test_iterated_fences_match_a_plain_loop(spark, data_dir):
+def test_iterated_fences_match_a_plain_loop(spark, data_dir, either_method):
     expected = [trimmed_until_stable(*item) for item in sale_prices(read_rows(data_dir, "staged_listings")).items()]
     assert_same_rows(cleaning.iterated_price_fences(spark, data_dir), expected)
 
@@ -83,7 +84,7 @@ def test_a_removed_price_stays_out_when_the_fences_move_back_over_it(spark, eith
         return sum(row["lower_bound"] <= price <= row["upper_bound"] for price in prices[row["category"]])
 
     assert any(inside_final_fences(row) > row["kept"] for row in expected)
-    assert_same_rows(fences.iterated_price_fences(fences.with_price(staged_frame(spark, *staged))), expected)
+    assert_same_rows(stable_fences(fences.with_price(staged_frame(spark, *staged))), expected)
 
 
 def test_approximate_fences_stay_within_their_rank_error(spark, data_dir):

@@ -10,8 +10,9 @@ from listingworks.functions.dates import nightly_run_time
 from listingworks.operators import cleaning as cleaning_operators
 from listingworks.operators import reposts, valuation
 from listingworks.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from listingworks.operators.links import history_touched_by
 from listingworks.queries import cards, cleaning, history, market, pages
-from tests.support import clean_frame, clean_row, session_settings, staged_frame, staged_row
+from tests.support import clean_frame, clean_row, session_settings, staged_frame, staged_row, values_of
 
 # The JVM never compiles a method longer than this, and interprets it for every row.
 JIT_METHOD_LIMIT = 8000
@@ -105,3 +106,15 @@ def test_a_hot_category_is_split_over_tasks_when_the_fences_are_too_many_to_broa
         screened = cleaning_operators.screen_rows(staged, nightly_run_time("scraped_at"))
         screened.toArrow()
     assert "skew=true" in plan_of(screened)
+
+
+def test_a_small_batch_filters_history_without_shuffling_it(spark, plan_of):
+    stored = many(clean_frame(spark, clean_row(0)), 100, link="if(id % 2 = 0, string(id), NULL)")
+    batch = staged_frame(spark, staged_row(7, link="new"), staged_row(500, link="42"), staged_row(501, link=None))
+
+    touched = history_touched_by(batch, stored)
+
+    assert set(values_of(touched, "id")) == {7, 42}
+    assert "hashpartitioning" not in plan_of(touched)
+    with session_settings(spark, NO_BROADCASTS):
+        assert history_touched_by(batch, stored).count() == 100
