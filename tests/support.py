@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -75,6 +76,17 @@ def clean_frame(spark, *rows):
     return frame(spark, rows, CLEAN)
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after it has produced them."""
+
+    def die_in_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(die_in_first_attempt, rows.schema)
+
+
 def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark import TaskContext
 
 from listingworks.plans import load
 from listingworks.plans.extract import stage_pages
@@ -18,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     clean_frame,
     clean_row,
+    failing_once,
     read_rows,
     rows_of,
     staged_frame,
@@ -70,14 +70,8 @@ def test_a_failed_load_keeps_staging_and_publishes_no_facts(spark, store, monkey
 
 
 def test_tasks_that_die_halfway_stage_every_card_once(spark, store, odd_dir):
-    def die_in_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
     inputs = Inputs(spark, odd_dir)
-    pages = inputs.table("result_pages").repartition(2)
-    unreliable = pages.mapInArrow(die_in_first_attempt, pages.schema)
+    unreliable = failing_once(inputs.table("result_pages").repartition(2))
 
     staged = stage_pages(store, unreliable, inputs.table("category_urls"), RUN_TIME)
 

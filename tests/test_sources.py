@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from listingworks.operators.warehouse import fact_rows
 from listingworks.plans.load import export_clean
 from listingworks.schemas import CLEAN, LONG, TEXT, schema_of
-from listingworks.scratch import new_workspace, shared_folder
+from listingworks.scratch import new_workspace, pin_and_measure, shared_folder
 from listingworks.sources.csv_folders import CsvFolder
 from listingworks.sources.database import DatabaseTable, configured_url
 from listingworks.sources.html_files import import_saved_pages
 from listingworks.sources.inputs import Inputs
 from listingworks.sources.store import Store
 from listingworks.sources.tables import KeyedTable, Table
-from tests.support import assert_same_rows, clean_frame, clean_row, frame, read_rows, values_of
+from tests.support import assert_same_rows, clean_frame, clean_row, failing_once, frame, read_rows, values_of
 
 NOTES = schema_of(id=LONG, note=TEXT)
 
@@ -47,6 +47,17 @@ def test_a_failed_replace_leaves_the_old_rows_readable(spark, tmp_path):
     assert values_of(table.read(), "note") == ["old"]
 
 
+def test_retried_tasks_neither_write_nor_count_a_row_twice(spark, tmp_path):
+    rows = failing_once(spark.range(0, 50_000, numPartitions=2).withColumn("note", F.lit("a")))
+    table, folder = Table(spark, str(tmp_path / "table"), NOTES), CsvFolder(spark, str(tmp_path / "csv"), NOTES)
+
+    table.replace(rows)
+    table.append(rows)
+
+    assert table.read().count() == 100_000
+    assert folder.append(rows) == folder.read().count() == pin_and_measure(rows, F.count("*"))[1] == 50_000
+
+
 def test_the_catalog_finds_a_store_given_by_a_relative_path(spark, tmp_path):
     store = Store(spark, os.path.relpath(tmp_path), prefix="relative_")
     store.create_layers()
