@@ -14,11 +14,12 @@ from listingworks.operators.quality import verdicts
 from listingworks.plans import load
 from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
 from listingworks.plans.extract import stage_category
-from listingworks.plans.nightly import finish_run, run_nightly
+from listingworks.plans.nightly import finish_run, last_staged_at, run_nightly
 from listingworks.plans.recover import adopt_clean, rebuild_clean
 from listingworks.queries import ready_made_queries
 from listingworks.session import build_session
 from listingworks.sources.database import DatabaseTable
+from listingworks.sources.folders import exists
 from listingworks.sources.html_files import import_saved_pages
 from listingworks.sources.inputs import arriving_files
 from listingworks.sources.store import Store
@@ -45,6 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     saved.add_argument("--categories", required=True, help="Parquet table of category addresses")
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    staged = argparse.ArgumentParser(add_help=False)
+    staged.add_argument("--run-time", type=datetime.fromisoformat, help="default: when the last row was staged")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--url", required=True, help="JDBC address; pass @FILE to read arguments from a file")
     database.add_argument("--table", required=True, help="name of the database table")
@@ -58,14 +61,14 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add("nightly", _nightly, store, saved, timed)
-    add("resume", _resume, store, timed)
+    add("resume", _resume, store, staged)
     add("validate", _validate, store)
     add("export", _export, store)
     add("publish", _publish, store, database)
     add("adopt", _adopt, store, database)
-    clean = add("clean", _clean, store, timed)
+    clean = add("clean", _clean, store, staged)
     clean.add_argument("--mode", choices=["batch", "by-day", "merge"], default="batch")
-    add("quarantine", _quarantine, store, timed)
+    add("quarantine", _quarantine, store, staged)
     stage = add("stage", _stage, store, saved, timed)
     stage.add_argument("category")
     stage.add_argument("--page-limit", type=int, default=CATEGORY_PAGE_LIMIT)
@@ -89,7 +92,8 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Work off whatever staging holds, after a failed run or after staging single categories."""
-    _show(finish_run(_store(spark, options), options.run_time))
+    store = _existing_store(spark, options)
+    _show(finish_run(store, options.run_time or last_staged_at(store)))
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,40 +104,41 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean staging without emptying it: as one batch, as one batch per day, or merging in the latest prices."""
-    store = _store(spark, options)
-    staged = store.traced_staging.read()
+    store = _existing_store(spark, options)
+    staged, run_time = store.traced_staging.read(), options.run_time or last_staged_at(store)
     match options.mode:
         case "batch":
-            clean_batch(store.clean, staged, options.run_time)
+            clean_batch(store.clean, staged, run_time)
         case "by-day":
             clean_backlog(store.clean, staged)
         case "merge":
-            merge_batch(store.clean, staged, options.run_time)
+            merge_batch(store.clean, staged, run_time)
     load.load_warehouse(store, store.clean.read())
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the staged rows that cleaning them as one batch would drop, with the reasons."""
-    store = _store(spark, options)
-    quarantine_batch(store.rejected_rows, store.staging.read(), store.clean.read(), options.run_time)
+    store = _existing_store(spark, options)
+    run_time = options.run_time or last_staged_at(store)
+    quarantine_batch(store.rejected_rows, store.staging.read(), store.clean.read(), run_time)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the warehouse against the clean table, and deliver the four validation reports."""
-    store = _store(spark, options)
+    store = _existing_store(spark, options)
     reports = load.deliver_reports(store, load.validation_reports(store, store.clean.read()))
     _show({**reports, "verdicts": verdicts(reports)})
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Overwrite the CSV copy of the clean table."""
-    store = _store(spark, options)
+    store = _existing_store(spark, options)
     load.export_clean(store, store.clean.read())
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the contents of a database table with the facts."""
-    DatabaseTable(spark, options.url, options.table, "id").replace(_store(spark, options).facts.read())
+    DatabaseTable(spark, options.url, options.table, "id").replace(_existing_store(spark, options).facts.read())
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -187,6 +192,13 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return store
 
 
+def _existing_store(spark: SparkSession, options: argparse.Namespace) -> Store:
+    # A mistyped path must not pass for an empty store, whose facts would then replace the published ones.
+    if not exists(spark, Store(spark, options.store).clean.location):
+        raise FileNotFoundError(f"There is no store at {options.store}.")
+    return _store(spark, options)
+
+
 def _pages_and_categories(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     pages = spark.read.schema(schemas.RESULT_PAGES).parquet(options.pages)
     return pages, spark.read.schema(schemas.CATEGORY_URLS).parquet(options.categories)

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.operators.market import market_summary
@@ -70,6 +71,11 @@ def finish_run(
     return reports
 
 
+def last_staged_at(store: Store) -> datetime:
+    """The run time to resume with, so that ``il y a 3 jours`` still counts from the day of the crawl."""
+    return store.staging.read().agg(F.max("scraped_at")).first()[0] or datetime.now()
+
+
 @contextmanager
 def _step(name: str, before_step: StepHook | None) -> Iterator[None]:
     log.info("Starting the %s step", name)

@@ -35,7 +35,7 @@ def load_deliveries(staged: DataFrame, store: Store, rules: CleaningRules = DEFA
     A delivery is one day's crawl. Its fences come from all of its rows, so its files must appear together, for
     instance by renaming a finished folder, and the source must not limit the files per batch. Deliveries that wait
     together are still cleaned day by day. The clean table itself remembers links and ids, so a replayed batch adds
-    nothing and no link ever expires.
+    nothing and no link ever expires; the sender must never use an id twice.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
