@@ -17,7 +17,7 @@ from listingworks.operators.joins import join_null_safe
 from listingworks.scratch import pin_and_measure
 
 # Up to this many distinct values in all groups together, each group is sorted whole.
-DIRECT_SORT_LIMIT = 500_000
+DIRECT_SORT_LIMIT = 100_000
 # Ranges are even on a log scale and 0.2% wide, so a group has at most about 21,000 of them between 0 and 10^18.
 RANGES_PER_LOG_UNIT = 512
 

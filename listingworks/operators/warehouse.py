@@ -51,12 +51,17 @@ def category_rows(clean: DataFrame) -> DataFrame:
 
 def with_presence(rows: DataFrame, known: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add a boolean ``flag`` that tells whether ``known`` holds each row's key. A repeated key repeats no row."""
-    marked = known.select(*keys).distinct().withColumn(flag, F.lit(True))
+    marked = _distinct_for_join(known.select(*keys)).withColumn(flag, F.lit(True))
     return rows.join(marked, keys, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def join_dimensions(facts: DataFrame, locations: DataFrame, dates: DataFrame, categories: DataFrame) -> DataFrame:
     """Every fact with its ``full_date`` and ``month_name``, and with ``location_found`` and ``category_found``."""
-    dated = facts.join(dates.distinct(), DATE_KEY, "left").select(*facts.columns, "full_date", "month_name")
+    dated = facts.join(_distinct_for_join(dates), DATE_KEY, "left").select(*facts.columns, "full_date", "month_name")
     located = with_presence(dated, locations, LOCATION_KEY, "location_found")
     return with_presence(located, categories.toDF("category"), ["category"], "category_found")
+
+
+def _distinct_for_join(rows: DataFrame) -> DataFrame:
+    """``distinct`` on a struct, since Spark cannot split a hot key in a join that reuses an aggregate's shuffle."""
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listingworks import scratch
 from listingworks.functions.dates import nightly_run_time
 from listingworks.operators import cleaning as cleaning_operators
-from listingworks.operators import reposts, valuation
+from listingworks.operators import reposts, valuation, warehouse
 from listingworks.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from listingworks.operators.links import history_touched_by
 from listingworks.queries import cards, cleaning, history, market, pages
@@ -88,6 +88,7 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, plan_of):
         valuation.comparables,
         valuation.underpriced,
         pytest.param(lambda clean: valuation.against_recent_market(clean, clean), id="against_recent_market"),
+        pytest.param(lambda clean: warehouse.with_presence(clean, clean, ["city"], "found"), id="with_presence"),
         reposts.repost_clusters,
         reposts.repost_pairs,
     ],
