@@ -40,6 +40,12 @@ HTML_PIECES = (
     "Villa|il y a| 3 jours|il\n y&nbsp;a 2 mois|Il y a|85 m&#178;|1 < 2|R&D |"
     "&lt;div&gt;|&amp;lt;|&#x1F600;|&#10;|&#146;|&eacute;|&nosuch;| |\r\n|\u00a0|\u202f"
 ).split("|")
+EXTREME_LISTINGS = [
+    clean_row(-(2**63), 10**18 - 1, 1, announcement_date=date.min),
+    clean_row(2**62, 10**18 - 2, 1, announcement_date=date.min),
+    clean_row(4000, 100_001, 2**31 - 1, announcement_date=date.max),
+    clean_row(4001, announcement_date=date(1582, 10, 10)),
+]
 
 
 def write_tables(folder, **tables):
@@ -59,7 +65,7 @@ def write_odd_tables(folder, seed=7):
         listing_cards=[_card(pick, card_id) for card_id in range(1500)],
         staged_listings=[_staged(pick, id) for id in pick.sample(range(-50, 3000), 1500)],
         backup_files=[_backup(pick, file_id) for file_id in range(60)],
-        stored_listings=[_stored(pick, id) for id in pick.sample(range(-50, 3000), 600)],
+        stored_listings=[_stored(pick, id) for id in pick.sample(range(-50, 3000), 600)] + EXTREME_LISTINGS,
         stored_locations=[{"city": city, "district": "Agdal"} for city in ("Rabat", "Rabat", "Unused")],
         stored_dates=[june],
         stored_categories=[{"category_name": "Maison"}, {"category_name": "Unused"}],
