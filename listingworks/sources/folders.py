@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -11,23 +11,33 @@ def _open(spark: SparkSession, path: str):
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path, resolved against the working directory if it is relative."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return path if location.isAbsolute() else file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents where they are missing."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -16,6 +16,14 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out over all cores the rows of a table so small that it may be one row group, which one task would read."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    has_few_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles()) < cores
+    return rows.repartition(cores) if has_few_files and size_in_bytes(spark, path) < ROW_GROUP_BYTES else rows
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with one ``NAME.parquet`` file or folder per input table."""
@@ -29,7 +37,7 @@ class Inputs:
 
     def text_table(self, name: str) -> DataFrame:
         """The whole table, for jobs whose cost lies in parsing its text."""
-        return self._spread_if_small(self.table(name), name)
+        return spread_if_small(self.table(name), self._path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
@@ -38,15 +46,7 @@ class Inputs:
 
     def text_stream(self, name: str) -> DataFrame:
         """The table as a stream, for jobs whose cost lies in parsing its text."""
-        return self._spread_if_small(self.stream(name), name)
-
-    def _spread_if_small(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out over all cores a table so small that it may be one row group, which a single task would read."""
-        cores = self.spark.sparkContext.defaultParallelism
-        has_few_files = len(self.table(name).inputFiles()) < cores
-        if has_few_files and size_in_bytes(self.spark, self._path(name)) < ROW_GROUP_BYTES:
-            return rows.repartition(cores)
-        return rows
+        return spread_if_small(self.stream(name), self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
