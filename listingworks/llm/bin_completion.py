@@ -168,6 +168,6 @@ def _is_dominated(chosen: Filling, waste: int, sizes: list[int], counts: list[in
     for size in chosen:
         several |= one_or_more << size
         one_or_more |= (one_or_more | 1) << size
-    replaceable = (1 | one_or_more << 1 | several) << waste
-    within_waste = (2 << waste) - 1
-    return any(replaceable >> size & within_waste for size, count in zip(sizes, counts) if count > taken.get(size, 0))
+    smaller, within_waste = (1 | one_or_more) << waste, (1 << waste) - 1
+    outside = (size for size, count in zip(sizes, counts) if count > taken.get(size, 0))
+    return any(smaller >> size & within_waste or several >> size & 1 for size in outside)
