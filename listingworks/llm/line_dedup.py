@@ -6,10 +6,13 @@ a segment of a line no longer than itself (Li et al., "PASS-JOIN: A Partition-ba
 Only lines that meet in a bucket are fetched and verified.
 
 A crowded bucket, such as that of a common opening phrase, is not compared pair by pair. Its lines all hold the
-segment, so it is cut out and their remainders are partitioned again, until the buckets are small.
+segment, so it is cut out and their remainders are partitioned again. That would multiply lines which have most of
+their segments in common, so their buckets are verified in tiles of bounded size instead.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +28,8 @@ from listingworks.operators.joins import union_all
 
 MAX_EDITS = 8
 WIDTH_STEP = 4
-HISTOGRAM_BINS = 32
+SIGNATURE_WORDS = 4
+PAIRS_PER_PASS = 2**17
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 MATCHES = "doc_id long, line_no int, source_doc_id long, source_line_no int, edits int"
 
@@ -78,22 +82,38 @@ def _near_matches(lines: DataFrame, index: DataFrame, max_edits: int, bucket_lim
         entries = index.select("doc_id", "line_no", "scope", F.posexplode("keys").alias("slot", "key"))
         sizes = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("slot").alias("first_slot"))
         shared = sizes.where((F.col("size") > 1) & (F.col("first_slot") <= max_edits))
-        buckets = save(shared.select("key", (F.col("size") > bucket_limit).alias("crowded")))
+        buckets = save(shared.select("key", F.ceil(F.col("size") / bucket_limit).alias("blocks")))
         wanted = entries.join(buckets, "key").groupBy("doc_id", "line_no", "scope")
-        wanted = save(wanted.agg(F.collect_set(F.struct("key", "slot", "crowded")).alias("buckets")))
+        wanted = save(wanted.agg(F.collect_set(F.struct("key", "slot", "blocks")).alias("buckets")))
         members = save(lines.join(wanted, ["doc_id", "line_no", "scope"]).distinct())
-        members = _with_cut(_with_widths(members, max_edits).select("*", F.inline("buckets")), max_edits)
-
-        # Lines whose remainders are too short to be cut again can differ in only a few characters.
-        splits = F.col("crowded") & (F.col("cut.width") > 0)
-        small = members.where(~splits).select("key", "doc_id", "line_no", "line", "slot")
-        found.append(map_groups(small, "key", partial(_verify, max_edits), MATCHES, ["doc_id", "line_no"]))
-        if not buckets.where("crowded").count():
-            return union_all(found)
+        separable = save(_separable_buckets(wanted))
+        members = _with_widths(members, max_edits).select("*", F.inline("buckets")).drop("buckets")
+        if separable.isEmpty():
+            return union_all([*found, _verify_in_tiles(members, max_edits)])
+
+        members = _with_cut(members, max_edits).join(separable.withColumn("separable", F.lit(True)), "key", "left")
+        splits = F.col("separable").isNotNull() & (F.col("cut.width") > 0)
+        found.append(_verify_in_tiles(members.where(~splits), max_edits))
         lines = save(_without_cut(members.where(splits)))
         index = save(_index(lines, max_edits, min_length=0))
 
 
+def _separable_buckets(lines: DataFrame) -> DataFrame:
+    """The keys of the crowded buckets whose lines are, on average, in at most one other crowded bucket."""
+    crowded = lines.select(F.filter("buckets", lambda bucket: bucket.blocks > 1).alias("crowded"))
+    entries = crowded.select(F.size("crowded").alias("copies"), F.explode("crowded.key").alias("key"))
+    return entries.groupBy("key").agg(F.avg("copies").alias("copies")).where(F.col("copies") <= 2).select("key")
+
+
+def _verify_in_tiles(members: DataFrame, max_edits: int) -> DataFrame:
+    """Deal each bucket into its ``blocks``, nearly always one, and verify every two blocks together."""
+    own, other = F.pmod(F.xxhash64("doc_id", "line_no"), F.col("blocks")), F.col("other")
+    tile = F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("tile")
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = met.select(tile, "doc_id", "line_no", "line", "slot")
+    return map_groups(tiles, "tile", partial(_verify, max_edits), MATCHES, ["doc_id", "line_no"])
+
+
 def _content() -> Column:
     return F.coalesce("rest", "line")
 
@@ -156,43 +176,57 @@ def _without_cut(members: DataFrame) -> DataFrame:
     return members.select("doc_id", "line_no", "line", F.col("key").alias("scope"), rest.alias("rest"))
 
 
-def _verify(max_edits: int, members: pa.RecordBatch) -> pa.Table:
-    """Each line tries the earlier lines of its bucket in order, and stops at the first that is close.
+def _signatures(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per line, a column of bits: whether an odd number of its character pairs hashes there. An edit flips up to four."""
+    rows, bits = ragged.owners(lengths), 64 * SIGNATURE_WORDS
+    pairs = (points[:-1].astype(np.int64) << 32) | points[1:]
+    cells = rows[1:] * bits + (ragged.mix(pairs) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(cells[rows[1:] == rows[:-1]], minlength=len(lengths) * bits) % 2 == 1
+    return np.packbits(odd).view(np.uint64).reshape(-1, SIGNATURE_WORDS).T.copy()
 
-    An edit moves the length by at most one and a histogram of characters by at most two, which rules out most
-    candidates before the distance is computed.
-    """
+
+def _candidates(
+    tiles: np.ndarray, lengths: np.ndarray, signatures: np.ndarray, max_edits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lines and earlier lines of the same tile whose lengths and signatures allow a match, in order and in portions."""
+    firsts = np.repeat(tiles[:-1], np.diff(tiles))
+    counts = np.arange(len(firsts)) - firsts
+    for start, end in pairwise(ragged.run_bounds(np.cumsum(counts) // PAIRS_PER_PASS)):
+        rows, others = start + ragged.owners(counts[start:end]), ragged.ranges(firsts[start:end], counts[start:end])
+        close = np.flatnonzero(np.abs(lengths[rows] - lengths[others]) <= max_edits)
+        rows, others = rows[close], others[close]
+        flips = sum(np.bitwise_count(word[rows] ^ word[others]).astype(np.int16) for word in signatures)
+        yield rows[flips <= 4 * max_edits], others[flips <= 4 * max_edits]
+
+
+def _verify(max_edits: int, members: pa.RecordBatch) -> pa.Table:
+    """Each line tries the earlier lines of its tile in order, and stops at the first that is close."""
     doc_ids, line_nos = members["doc_id"].to_numpy(), members["line_no"].to_numpy()
     is_segment = members["slot"].to_numpy() <= max_edits
     lengths = pc.utf8_length(members["line"]).to_numpy()
     points = np.frombuffer(str(ragged.from_binary(members["line"])[0].data, "utf-8").encode("utf-32-le"), np.int32)
     bounds = ragged.bounds_of(lengths).tolist()
-    cells = ragged.owners(lengths) * HISTOGRAM_BINS + points % HISTOGRAM_BINS
-    histograms = np.bincount(cells, minlength=len(lengths) * HISTOGRAM_BINS).reshape(-1, HISTOGRAM_BINS)
-
-    buckets = ragged.run_bounds(members["key"])
-    candidates = np.repeat(buckets[:-1], np.diff(buckets))
-    edits, rows = np.full(len(lengths), -1), np.arange(len(lengths))
-    while len(rows):
-        others = candidates[rows]
-        earlier = (doc_ids[others] != doc_ids[rows]) | (line_nos[others] != line_nos[rows])
-        rows, others = rows[earlier], others[earlier]
-        near = rows[(np.abs(lengths[rows] - lengths[others]) <= max_edits) & (is_segment[rows] | is_segment[others])]
-        near = near[np.abs(histograms[near] - histograms[candidates[near]]).sum(axis=1) <= 2 * max_edits]
-        for pair in zip(near.tolist(), candidates[near].tolist()):
-            distance = bounded_distance(*(points[bounds[row] : bounds[row + 1]] for row in pair), max_edits)
-            edits[pair[0]] = -1 if distance is None else distance
-        rows = rows[edits[rows] < 0]
-        candidates[rows] += 1
-
-    rows, sources = edits >= 0, candidates[edits >= 0]
+
+    tiles, matches = ragged.run_bounds(members["tile"]), []
+    for rows, others in _candidates(tiles, lengths, _signatures(points, lengths), max_edits):
+        apart = (doc_ids[others] != doc_ids[rows]) | (line_nos[others] != line_nos[rows])
+        probed = apart & (is_segment[rows] | is_segment[others])
+        rows, others = rows[probed], others[probed]
+        for start, end in pairwise(ragged.run_bounds(rows)):
+            for pair in zip(rows[start:end], others[start:end]):
+                distance = bounded_distance(*(points[bounds[row] : bounds[row + 1]] for row in pair), max_edits)
+                if distance is not None:
+                    matches.append((*pair, distance))
+                    break
+
+    rows, sources, edits = np.array(matches, np.int64).reshape(-1, 3).T
     return pa.table(
         {
             "doc_id": doc_ids[rows],
             "line_no": line_nos[rows],
             "source_doc_id": doc_ids[sources],
             "source_line_no": line_nos[sources],
-            "edits": edits[rows],
+            "edits": edits,
         }
     )
 
@@ -208,20 +242,19 @@ def _verdicts(first_copies: DataFrame) -> DataFrame:
 
 def _apply(docs: DataFrame) -> DataFrame:
     """Rebuild the texts. Intermediate values borrow the result columns, so that no other name can clash."""
-    lines, blank, verdict = F.col("n_lines"), F.col("n_removed"), F.col("near_matches")
+    docs = docs.withColumn("n_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
+    lines, verdict = docs["n_lines"], docs["near_matches"]
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    docs = docs.withColumn("n_removed", F.filter(numbers, lambda number: ~lines[number].rlike(NOT_BLANK)))
+    blank = docs["n_removed"]
     stay = F.array_sort(F.array_union(blank, F.coalesce(verdict.kept, F.array())))
     stay = F.when(F.col("doc_id").isNull(), numbers).otherwise(F.filter(stay, lambda number: number < F.size(lines)))
     text = F.array_join(F.transform(stay, lambda number: lines[number]), "\n")
-    return (
-        docs.withColumn("n_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-        .withColumn("n_removed", F.filter(numbers, lambda number: ~lines[number].rlike(NOT_BLANK)))
-        .withColumns(
-            {
-                "text": F.when(F.col("text").isNotNull(), text),
-                "n_lines": (F.size(lines) - F.size(blank)).cast("long"),
-                "n_removed": (F.size(lines) - F.size(stay)).cast("long"),
-                "near_matches": F.coalesce(verdict.near, F.array()),
-            }
-        )
+    return docs.withColumns(
+        {
+            "text": F.when(F.col("text").isNotNull(), text),
+            "n_lines": (F.size(lines) - F.size(blank)).cast("long"),
+            "n_removed": (F.size(lines) - F.size(stay)).cast("long"),
+            "near_matches": F.coalesce(verdict.near, F.array()),
+        }
     )
