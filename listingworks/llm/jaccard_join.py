@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from listingworks.llm import ragged
 from listingworks.llm.components import components
 from listingworks.llm.overlap_tiles import overlap_counts, spanning_roots
-from listingworks.llm.runtime import Save, map_batches, map_groups, save_table, temporary_tables, whole_text
+from listingworks.llm.runtime import Save, growing, map_batches, map_groups, save_table, temporary_tables, whole_text
 from listingworks.llm.words import SAMPLE_SHARE, Words, bucket_count, frequent_grams
 
 TEXT_BYTES_PER_COLUMN_BLOCK = 8 * 2**20
@@ -87,7 +87,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their group in ``near_duplicate_groups``."""
     groups = near_duplicate_groups(docs, shingle_words, threshold)
-    return docs.join(groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id"), "doc_id", "left_anti")
+    dropped = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    return docs.join(growing(dropped), "doc_id", "left_anti")
 
 
 def _matrix_rows(texts: DataFrame, similarity: _Similarity, sample_share: float, save: Save) -> DataFrame:
@@ -105,7 +106,7 @@ def _matrix_rows(texts: DataFrame, similarity: _Similarity, sample_share: float,
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "family", "count"))).alias("shared"))
     )
-    joined = texts.join(save(shared), "doc_id", "left")
+    joined = texts.join(growing(save(shared)), "doc_id", "left")
     return map_batches(joined, partial(_choose_families, similarity, frequent), ROWS)
 
 

@@ -87,9 +87,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: struct[name] for name in names})
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is never broadcast.
+
+    Spark would judge a saved table by its compressed size, which can be a hundredth of what it takes in memory.
+    """
+    return rows.hint("merge")
+
+
 def join_results(docs: DataFrame, results: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add the columns of ``results``, which has at most one row per key, in place of any with the same names."""
-    return docs.drop(*(name for name in results.columns if name != key)).join(results, key, "left")
+    return docs.drop(*(name for name in results.columns if name != key)).join(growing(results), key, "left")
 
 
 def share_file(spark: SparkSession, content: bytes, suffix: str) -> str:

@@ -66,12 +66,12 @@ def test_redaction_covers_all_formats_and_overlaps(spark, tmp_path):
     assert tuples_of(redact(scanned, "#"), "doc_id", "text") == list(enumerate(expected.values()))
 
 
-def test_query(spark, small_dir, sample_rows):
+def test_query(spark, sample_dir):
     expected = []
-    for doc_id, text in sample_rows:
-        spans = base_spans(text)
+    for row in read_rows(sample_dir, "documents"):
+        spans = base_spans(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
-        expected.append((doc_id, *counts, sha256(listed), listed))
+        expected.append((row["doc_id"], *counts, sha256(listed), listed))
     assert any(row[-1] for row in expected)
-    assert tuples_of(queries.secret_findings(spark, small_dir), "*") == in_order(expected)
+    assert tuples_of(queries.secret_findings(spark, sample_dir), "*") == in_order(expected)
