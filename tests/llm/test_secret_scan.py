@@ -6,7 +6,7 @@ from listingworks.llm import queries
 from listingworks.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, SecretLedger, redact
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import documents, in_order, tuples_of
-from tests.support import failing_once
+from tests.support import failing_once, read_rows
 
 ACCESS_KEY = "AKIA" + "X" * 16
 HEX = "0123456789abcdef" * 2
