@@ -55,7 +55,7 @@ class ImpactIndex:
         """Index every vector, and save the index under ``path`` or in the shared space."""
         count = vectors.count() // shard_rows + 1
         dealt = _usable(vectors).withColumn("shard", _dealt_among(count))
-        return cls(save_table(map_groups(dealt, "shard", _index_shards, SHARDS, ["vec_id"]), path), count)
+        return cls(save_table(map_groups(dealt, "shard", _index_shards, SHARDS, ["vec_id"], count), path), count)
 
     def search(self, queries: DataFrame, k: int, skip_own: bool = True, block_rows: int = 4096) -> DataFrame:
         """Each query's ``k`` highest scores, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -73,7 +73,7 @@ class ImpactIndex:
         shard_side = self.shards.withColumn("block", _each_of(count))
         query_side = blocks.withColumn("shard", _each_of(self.shard_count))
         tiles = shard_side.unionByName(query_side, allowMissingColumns=True).select(tile, "*")
-        hits = map_groups(tiles, "tile", partial(_search_tiles, k, skip_own), HITS, ["step"])
+        hits = map_groups(tiles, "tile", partial(_search_tiles, k, skip_own), HITS, ["step"], self.shard_count * count)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -82,10 +82,11 @@ class QualityModel:
         chosen, count = pin_and_measure(chosen, F.count("*"))
         if not count:
             return cls._from_weights(training, _initial_weights(training))
-        shard = F.pmod(F.xxhash64("doc_id"), F.lit(-(-count // training.shard_examples)))
+        shards = -(-count // training.shard_examples)
         examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-        examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).withColumn("shard", shard)
-        fitted = map_groups(examples, "shard", partial(_fit_shards, training), "weights array<float>", ["doc_id"])
+        examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        dealt = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+        fitted = map_groups(dealt, "shard", partial(_fit_shards, training), "weights array<float>", ["doc_id"], shards)
         weights = [row.values.to_numpy() for row in fitted.toArrow()["weights"]]
         return cls._from_weights(training, np.mean(weights, axis=0, dtype=np.float64).astype(np.float32))
 

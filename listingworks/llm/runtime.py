@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from listingworks.parallel import shuffle_partitions
 from listingworks.scratch import new_workspace
 from listingworks.sources.folders import hadoop_path, write_file
 
@@ -43,14 +44,26 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Table],
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.Table], schema: str, order: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], pa.Table],
+    schema: str,
+    order: Sequence[str] = (),
+    groups: int | None = None,
 ) -> DataFrame:
     """The tables that ``function`` makes of batches of whole groups, sorted by the integer ``key`` and by ``order``.
 
-    Unlike ``applyInArrow``, one call takes many small groups. The caller must bound the size of a group.
+    Unlike ``applyInArrow``, one call takes many small groups. The caller must bound the size of a group. Give the
+    number of ``groups`` if keys count from 0 and cost far more than their bytes suggest, or Spark would put them all
+    into a few tasks.
     """
-    grouped = rows.repartition(key).sortWithinPartitions(key, *order)
-    return map_partitions(grouped, lambda batches: map(function, _whole_groups(batches, key)), schema)
+    if groups is None:
+        grouped = rows.repartition(key)
+    else:
+        tasks = min(groups, shuffle_partitions(rows.sparkSession))
+        grouped = rows.repartitionById(tasks, (F.col(key) % tasks).cast("int"))
+    ordered = grouped.sortWithinPartitions(key, *order)
+    return map_partitions(ordered, lambda batches: map(function, _whole_groups(batches, key)), schema)
 
 
 def map_partitions(
