@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from listingworks.llm import ragged
 from listingworks.llm.edit_distance import bounded_distance
-from listingworks.llm.runtime import Save, join_results, map_groups, save_table, temporary_tables, whole_text
+from listingworks.llm.runtime import Save, growing, join_results, map_groups, save_table, temporary_tables, whole_text
 from listingworks.operators.joins import union_all
 
 MAX_EDITS = 8
@@ -83,9 +83,9 @@ def _near_matches(lines: DataFrame, index: DataFrame, max_edits: int, bucket_lim
         sizes = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("slot").alias("first_slot"))
         shared = sizes.where((F.col("size") > 1) & (F.col("first_slot") <= max_edits))
         buckets = save(shared.select("key", F.ceil(F.col("size") / bucket_limit).alias("blocks")))
-        wanted = entries.join(buckets, "key").groupBy("doc_id", "line_no", "scope")
+        wanted = entries.join(growing(buckets), "key").groupBy("doc_id", "line_no", "scope")
         wanted = save(wanted.agg(F.collect_set(F.struct("key", "slot", "blocks")).alias("buckets")))
-        members = save(lines.join(wanted, ["doc_id", "line_no", "scope"]).distinct())
+        members = save(lines.join(growing(wanted), ["doc_id", "line_no", "scope"]).distinct())
         separable = save(_separable_buckets(wanted))
         members = _with_widths(members, max_edits).select("*", F.inline("buckets")).drop("buckets")
         if separable.isEmpty():
