@@ -6,10 +6,12 @@ bounds::
 
     listings[m] * effect[m] - overlap(effect)[m] = deviation[m]
 
-``overlap`` sums, over a month's listings, the mean month effect of each listing's segment.
+``overlap`` sums, over a month's listings, the mean month effect of each listing's segment. One scan of the segments
+applies it to a whole block of trial effects, so the solver needs only a few scans.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +23,17 @@ from listingworks.schemas import DATE, DOUBLE, LONG, schema_of
 from listingworks.scratch import pin
 
 PRICE_INDEX = schema_of(month_start=DATE, listings=LONG, price_index=DOUBLE)
-MATRIX_MONTH_LIMIT = 600
+DIRECTIONS_PER_SCAN = 64
 RELATIVE_RESIDUAL = 1e-13
+MIN_NOVELTY = 1e-7
 
 Overlap = Callable[[np.ndarray], np.ndarray]
 
 
-def price_index(clean: DataFrame, matrix_month_limit: int = MATRIX_MONTH_LIMIT) -> DataFrame:
+def price_index(clean: DataFrame) -> DataFrame:
     """The index of each month, where the month with the most listings is 100.
 
-    A month that no chain of shared segments connects with that base has a null index. Up to ``matrix_month_limit``
-    months the overlaps are tabulated in one job; beyond it each step of the solver is a job of its own.
+    A month that no chain of shared segments connects with that base has a null index.
     """
     segments = pin(_segments(clean))
     deviation = F.sum(F.col("log_sum") - F.col("listings") * F.col("segment_mean"))
@@ -43,7 +45,7 @@ def price_index(clean: DataFrame, matrix_month_limit: int = MATRIX_MONTH_LIMIT)
         .sort_by("month")
     )
     days, listings, deviations = (column.to_numpy() for column in months.columns)
-    overlap = (_tabulated_overlap if len(days) <= matrix_month_limit else _distributed_overlap)(segments, days)
+    overlap = partial(_overlap, segments, days)
     index = 100 * np.exp(_month_effects(listings, deviations, overlap)) if len(days) else np.empty(0)
     columns = [months["month"].cast(pa.date32()), months["listings"], pa.array(index, from_pandas=True)]
     return clean.sparkSession.createDataFrame(pa.table(columns, names=PRICE_INDEX.names), PRICE_INDEX)
@@ -59,59 +61,60 @@ def _segments(clean: DataFrame) -> DataFrame:
         .groupBy(*DISTRICT_MARKET)
         .agg(
             F.collect_list(F.struct("month", "listings", "log_sum")).alias("months"),
-            F.sum("listings").alias("segment_listings"),
             (F.sum("log_sum") / F.sum("listings")).alias("segment_mean"),
         )
         .drop(*DISTRICT_MARKET)
     )
 
 
-def _tabulated_overlap(segments: DataFrame, days: np.ndarray) -> Overlap:
-    one, other = F.col("one"), F.col("other")
-    entries = (
-        segments.withColumn("one", F.explode("months"))
-        .withColumn("other", F.explode("months"))
-        .groupBy(one.month.alias("row"), other.month.alias("column"))
-        .agg(F.sum(one.listings * (other.listings / F.col("segment_listings"))))
-        .toArrow()
-    )
-    rows, columns, weights = (column.to_numpy() for column in entries.columns)
-    matrix = np.zeros((len(days), len(days)))
-    matrix[days.searchsorted(rows), days.searchsorted(columns)] = weights
-    return matrix.dot
-
+def _overlap(segments: DataFrame, days: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """The overlap of each row of ``trials``. Every task sums up its own segments, and Spark adds the sums."""
 
-def _distributed_overlap(segments: DataFrame, days: np.ndarray) -> Overlap:
-    cells = pin(segments.withColumn("segment", F.monotonically_increasing_id()).select("segment", F.inline("months")))
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(trials.shape)
+        for batch in batches:
+            cells, segment = batch["months"].flatten(), batch["months"].value_parent_indices().to_numpy()
+            month, listings = days.searchsorted(cells.field("month")), cells.field("listings").to_numpy()
+            shares = listings / np.bincount(segment, listings)[segment]
+            for total, effects in zip(totals, trials):
+                total += np.bincount(month, listings * np.bincount(segment, shares * effects[month])[segment], len(days))
+        yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
 
-    def overlap(effects: np.ndarray) -> np.ndarray:
-        by_month = F.broadcast(cells.sparkSession.createDataFrame(pa.table({"month": days, "effect": effects})))
-        mean_effect = F.sum(F.col("listings") * F.col("effect")) / F.sum("listings")
-        by_segment = cells.join(by_month, "month").groupBy("segment").agg(mean_effect.alias("effect"))
-        totals = cells.join(by_segment, "segment").groupBy("month").agg(F.sum(F.col("listings") * F.col("effect")))
-        return totals.toArrow().sort_by("month").column(1).to_numpy()
-
-    return overlap
+    sums = segments.select("months").mapInArrow(sum_up, "entry long, total double").groupBy("entry").sum("total")
+    return sums.toArrow().sort_by("entry").column(1).to_numpy().reshape(trials.shape)
 
 
 def _month_effects(listings: np.ndarray, deviations: np.ndarray, overlap: Overlap) -> np.ndarray:
-    """Solve for the effects by preconditioned conjugate gradients. The base has 0 and unconnected months have NaN."""
+    """Solve for the effects. The base has 0 and unconnected months have NaN.
+
+    Each step cuts the residual into a block of new directions and takes the best solution among all directions so
+    far (Grigori et al., "Enlarged Krylov Subspace Conjugate Gradient Methods for Reducing Communication", 2016).
+    """
     is_base = np.arange(len(listings)) == listings.argmax()
     connected = is_base
-    while (reached := overlap(connected.astype(float)) > 0).sum() > connected.sum():
+    while not connected.all() and (reached := overlap(connected[None] * 1.0)[0] > 0).sum() > connected.sum():
         connected = reached
-    free = connected & ~is_base
-
-    effects = np.zeros(len(listings))
-    residual = free * deviations
-    direction = residual / listings
-    error = residual @ direction
-    target = error * RELATIVE_RESIDUAL**2
-    while error > target:
-        response = free * (listings * direction - overlap(direction))
-        step = error / (direction @ response)
-        effects += step * direction
-        residual -= step * response
-        previous_error, error = error, residual @ (residual / listings)
-        direction = residual / listings + error / previous_error * direction
-    return np.where(connected, effects, np.nan)
+    scale = (connected & ~is_base) / np.sqrt(listings)
+    parts = np.arange(len(listings)) % DIRECTIONS_PER_SCAN == np.arange(DIRECTIONS_PER_SCAN)[:, None]
+
+    residual = target = scale * deviations
+    directions = responses = np.zeros((0, len(listings)))
+    weights = np.zeros(0)
+    while np.linalg.norm(residual) > RELATIVE_RESIDUAL * np.linalg.norm(target):
+        if not len(block := _new_directions(parts * residual, directions)):
+            break
+        directions, responses = np.vstack([directions, block]), np.vstack([responses, scale * overlap(scale * block)])
+        images = directions - responses
+        weights = np.linalg.solve(directions @ images.T, directions @ target)
+        residual = (scale > 0) * (target - weights @ images)
+    return np.where(connected, scale * (weights @ directions), np.nan)
+
+
+def _new_directions(trials: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Orthonormal rows for what ``trials`` add to the orthonormal rows that are ``known``."""
+    norms = np.linalg.norm(trials, axis=1)
+    trials = trials[norms > 0] / norms[norms > 0, None]
+    for _ in range(2):
+        _, sizes, rows = np.linalg.svd(trials - trials @ known.T @ known, full_matrices=False)
+        trials = rows[sizes > MIN_NOVELTY]
+    return trials

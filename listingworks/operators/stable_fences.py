@@ -1,76 +1,77 @@
-"""The outlier rule, repeated until it removes nothing more, so that extreme prices no longer hide milder outliers."""
+"""The outlier rule, repeated until it removes nothing more, so that extreme prices no longer hide milder outliers.
+
+Spark sums each category's prices into a histogram, and a task plays all repetitions through on that. Only the cells
+that hold a quartile or a fence decide the outcome. Where such a cell holds different prices, it is split and the
+category is played again, so the result is exact although no task sees more than a few cells' prices.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import MapType
 
 from listingworks.config import DEFAULT_RULES, CleaningRules
-from listingworks.operators import quantiles
-from listingworks.operators.fences import QUARTILES, price_counts, with_bounds
-from listingworks.operators.joins import Lookup, pin_lookup
+from listingworks.operators.fences import QUARTILES, price_counts
+from listingworks.operators.joins import broadcast_if_small, union_all
 from listingworks.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from listingworks.scratch import pin, pin_and_measure
 
 STABLE_FENCES = schema_of(category=TEXT, prices=LONG, kept=LONG, rounds=INT, lower_bound=DOUBLE, upper_bound=DOUBLE)
+# Prices that agree in this many leading bits start in one cell. A split uses as many bits of a cell's spread.
+CELL_BITS = 12
 
 
 def stable_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Per category: the prices at the start and at the end, how often some were removed, and the final fences.
-
-    The rows are read once, to count their distinct prices. If those are few, each category is finished within one
-    task; otherwise each repetition is a job.
-    """
-    counts, distinct_prices = pin_and_measure(price_counts(priced, ["category"], rules), F.count("*"))
-    trim = _trim_within_tasks if distinct_prices <= quantiles.DIRECT_SORT_LIMIT else _trim_across_tasks
-    return trim(counts, rules)
+    """Per category: the prices at the start and at the end, how often some were removed, and the final fences."""
+    counts = price_counts(priced, ["category"], rules)
+    counts = counts.withColumn("shift", F.expr(f"greatest(length(bin(value)) - {CELL_BITS}, 0)"))
+    is_exact, finished = F.size("coarse_cells") == 0, []
+    while True:
+        counts = pin(counts.withColumn("cell", F.expr("shiftleft(shiftright(value, shift), shift)")))
+        outcomes, unfinished = pin_and_measure(_trim_histograms(counts, rules), F.count_if(~is_exact))
+        finished.append(outcomes.where(is_exact))
+        if not unfinished:
+            return union_all(finished).select(*STABLE_FENCES.names)
+        wanted = broadcast_if_small(outcomes.where(~is_exact).select("category", "coarse_cells"))
+        finer = F.coalesce(F.try_element_at("coarse_cells", "cell"), "shift")
+        counts = counts.join(wanted, "category").withColumn("shift", finer).drop("coarse_cells")
 
 
-def _trim_within_tasks(counts: DataFrame, rules: CleaningRules) -> DataFrame:
+def _trim_histograms(counts: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Each category's outcome, which is only an estimate if it maps any ``coarse_cells`` to a smaller shift."""
     shares, width = np.array(list(QUARTILES.values())), rules.fence_width
+    schema = schema_of(*STABLE_FENCES, coarse_cells=MapType(LONG, INT))
+    arrow_schema = to_arrow_schema(schema)
 
     def trim(histogram: pa.Table) -> pa.Table:
-        ordered = histogram.sort_by("value")
-        prices, weights = ordered["value"].to_numpy().astype(float), ordered["weight"].to_numpy()
-        sizes = []
-        while not sizes or weights.sum() < sizes[-1]:
-            sizes.append(weights.sum())
-            positions = (sizes[-1] - 1) * shares
-            below, above = prices[weights.cumsum().searchsorted([np.floor(positions), np.ceil(positions)], "right")]
+        cells = histogram.sort_by("cell")
+        lows, highs, weights = (cells[name].to_numpy().astype(float) for name in ("low", "high", "weight"))
+        ranks = np.append(0, weights.cumsum())
+        first, end, rounds, decisive = 0, len(cells), 0, np.zeros(len(cells), bool)
+        while True:
+            positions = (ranks[end] - ranks[first] - 1) * shares
+            neighbours = ranks[first] + np.array([np.floor(positions), np.ceil(positions)])
+            at = ranks.searchsorted(neighbours, "right") - 1
+            below, above = lows[at] + (highs[at] - lows[at]) * (neighbours - ranks[at]) / weights[at]
             q1, q3 = below + positions % 1 * (above - below)
             lower, upper = q1 - width * (q3 - q1), q3 + width * (q3 - q1)
-            inside = (lower <= prices) & (prices <= upper)
-            prices, weights = prices[inside], weights[inside]
-        row = histogram["category"][0], sizes[0], sizes[-1], np.int32(len(sizes) - 1), lower, upper
-        return pa.table([[value] for value in row], names=STABLE_FENCES.names)
-
-    return counts.groupBy("category").applyInArrow(trim, STABLE_FENCES)
-
-
-def _trim_across_tasks(counts: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Rank the prices once and move the ends of what is left, which is always the ``n`` ranks from ``start`` on."""
-    ranked = pin(quantiles.ranked_values(counts, ["category"]))
-    whole = ranked.where("rank = 0").selectExpr("category", "n AS prices", "0 AS rounds", "rank AS start", "n")
-    stretches, categories_are_few = pin_lookup(whole)
-
-    def with_prices(per_category: DataFrame) -> DataFrame:
-        return ranked.drop("n").join(Lookup(per_category, categories_are_few).for_join(), "category")
-
-    neighbours = quantiles.values_at(quantiles.neighbour_ranks(QUARTILES, "start"))
-    quartiles = quantiles.interpolations(QUARTILES)
-    survives = "rank BETWEEN start AND start + n - 1 AND value BETWEEN lower_bound AND upper_bound"
-    trimmed = F.sum("weight") < F.max("n")
-    outcome = [
-        F.min("rank").alias("start"),
-        F.sum("weight").alias("n"),
-        trimmed.alias("trimmed"),
-        (F.max("rounds") + trimmed.cast("int")).alias("rounds"),
-    ]
+            left = max(first, highs.searchsorted(lower)), min(end, lows.searchsorted(upper, "right"))
+            decisive[at] = True
+            decisive[left[0]] |= lows[left[0]] < lower
+            decisive[left[1] - 1] |= highs[left[1] - 1] > upper
+            if left == (first, end):
+                break
+            (first, end), rounds = left, rounds + 1
+        coarse = [
+            (cell["cell"], max((cell["high"] - cell["low"]).bit_length() - CELL_BITS, 0))
+            for cell in cells.filter(decisive & (lows < highs)).to_pylist()
+        ]
+        row = cells["category"][0].as_py(), int(ranks[-1]), int(ranks[end] - ranks[first]), rounds, lower, upper, coarse
+        return pa.table([[value] for value in row], schema=arrow_schema)
 
-    trimming = True
-    while trimming:
-        around_quartiles = with_prices(stretches).groupBy(*whole.columns).agg(*neighbours)
-        survivors = with_prices(with_bounds(around_quartiles.withColumns(quartiles), rules)).where(survives)
-        shorter = survivors.groupBy("category", "prices", "lower_bound", "upper_bound").agg(*outcome)
-        stretches, trimming = pin_and_measure(shorter, F.count_if("trimmed"))
-    return stretches.withColumnRenamed("n", "kept").select(*STABLE_FENCES.names)
+    histograms = counts.groupBy("category", "cell").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("weight")
+    )
+    return histograms.groupBy("category").applyInArrow(trim, schema)

@@ -1,6 +1,7 @@
 """Row builders and comparisons shared by the tests."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
@@ -8,6 +9,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +89,22 @@ def failing_once(rows):
     return rows.mapInArrow(die_in_first_attempt, rows.schema)
 
 
+@contextmanager
+def crashing_after(table_class, method, path_part=""):
+    """For the length of a block, fail right after the method has written to a path that holds ``path_part``."""
+    write = getattr(table_class, method)
+
+    def write_then_crash(table, *arguments):
+        result = write(table, *arguments)
+        if path_part in table.path:
+            raise OSError("lost before the work was committed")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table_class, method, write_then_crash)
+        yield
+
+
 def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -114,6 +132,18 @@ def session_settings(spark, settings):
             spark.conf.unset(name)
 
 
+@contextmanager
+def counting_jobs(spark):
+    """A list that holds, after the block, the ids of the jobs that it ran."""
+    jobs, group = [], uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def apply_to_texts(spark, function, texts):
     """The result of a column function for each text, in order."""
     source = frame(spark, ({"text": text} for text in texts), schema_of(text=TEXT))
@@ -127,9 +157,9 @@ def assert_maps(spark, function, expected):
 
 
 def run_sql(data_dir, sql, **replaced_tables):
-    """The result of DuckDB SQL over the input tables, some of which may be replaced by Arrow tables."""
+    """The result of DuckDB SQL over the input tables, which Arrow tables may replace or add to."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in INPUT_TABLES | replaced_tables:
             table = replaced_tables[name] if name in replaced_tables else pq.read_table(f"{data_dir}/{name}.parquet")
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

@@ -16,7 +16,16 @@ from listingworks.models.price_index import price_index
 from listingworks.models.segments import segment_districts
 from listingworks.models.title_category import TitleClassifier
 from listingworks.queries import cleaning_sql, models, models_sql
-from tests.support import assert_same_rows, clean_frame, clean_row, read_rows, rows_of, run_sql, values_of
+from tests.support import (
+    assert_same_rows,
+    clean_frame,
+    clean_row,
+    counting_jobs,
+    read_rows,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 
 def split_by_time(data_dir):
@@ -113,7 +122,8 @@ def test_model_queries_run_on_odd_and_empty_tables(spark, odd_dir, empty_dir, qu
     assert query(spark, empty_dir).isEmpty()
 
 
-def test_titles_halve_the_mistakes_of_guessing_the_most_frequent_category(spark, sample_dir):
+def test_titles_halve_the_mistakes_of_guessing_the_most_frequent_category(spark, sample_dir, caplog):
+    caplog.set_level("INFO", models.__name__)
     predictions = rows_of(models.predict_category_from_title(spark, sample_dir))
     training, later = split_by_time(sample_dir)
     ((most_frequent, _),) = Counter(row["category"] for row in training).most_common(1)
@@ -121,6 +131,13 @@ def test_titles_halve_the_mistakes_of_guessing_the_most_frequent_category(spark,
     mistakes = sum(row["predicted_category"] != row["category"] for row in predictions)
     assert mistakes <= sum(row["category"] != most_frequent for row in later) / 2
 
+    def accuracy_of(category):
+        hits = [row["predicted_category"] == category for row in predictions if row["category"] == category]
+        return {"category": category, "listings": len(hits), "accuracy": sum(hits) / len(hits)}
+
+    reported = [record.args[1] for record in caplog.records if record.name == models.__name__]
+    assert_same_rows(reported, map(accuracy_of, set(values_of(later, "category"))))
+
 
 def test_title_predictions_ignore_case_and_fall_back_to_the_most_frequent_category(spark):
     known = [("Studio", "Appartement"), ("Duplex", "Appartement"), ("Propriété", "Villa_Riad")]
@@ -140,8 +157,7 @@ def test_the_price_index_matches_dense_least_squares(spark, data_dir):
     assert_same_rows(models.mix_adjusted_price_index(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("matrix_month_limit", [0, 600])
-def test_the_price_index_follows_chains_of_segments_and_leaves_islands_null(spark, matrix_month_limit):
+def test_the_price_index_follows_chains_of_segments_and_leaves_islands_null(spark):
     pick = random.Random(8)
     months_of_city = {"A": [1, 2], "B": [2, 3, 3, 3], None: [3, 4], "D": [4, 5], "Island": [8, 9], "Alone": [12]}
     listings = [
@@ -149,7 +165,20 @@ def test_the_price_index_follows_chains_of_segments_and_leaves_islands_null(spar
         for city, months in months_of_city.items()
         for month in months
     ]
-    assert_same_rows(price_index(clean_frame(spark, *listings), matrix_month_limit), index_by_least_squares(listings))
+    assert_same_rows(price_index(clean_frame(spark, *listings)), index_by_least_squares(listings))
+
+
+def test_the_price_index_over_many_months_takes_few_jobs(spark):
+    pick = random.Random(9)
+    days = [date(pick.randrange(1960, 2026), pick.randrange(1, 13), 1) for _ in range(3000)]
+    listings = [
+        clean_row(id, pick.randrange(10**6, 10**7), city=str(id % 150), announcement_date=day)
+        for id, day in enumerate(days)
+    ]
+    with counting_jobs(spark) as jobs:
+        index = price_index(clean_frame(spark, *listings))
+    assert_same_rows(index, index_by_least_squares(listings))
+    assert len(jobs) < 40
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

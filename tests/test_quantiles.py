@@ -12,7 +12,16 @@ from listingworks.operators import fences, quantiles, sketches
 from listingworks.operators.stable_fences import stable_fences
 from listingworks.queries import cleaning, history, market
 from listingworks.schemas import DOUBLE, TEXT, schema_of
-from tests.support import assert_same_rows, frame, read_rows, rows_of, staged_frame, staged_row, values_of
+from tests.support import (
+    assert_same_rows,
+    counting_jobs,
+    frame,
+    read_rows,
+    rows_of,
+    staged_frame,
+    staged_row,
+    values_of,
+)
 
 
 @pytest.fixture(params=["sorted_whole", "by_ranges"])
@@ -68,12 +77,12 @@ def test_exact_quantiles_match_numpy(spark, either_method):
     assert_same_rows(quantiles.exact_quantiles(counts, ["name"], shares), expected)
 
 
-def test_iterated_fences_match_a_plain_loop(spark, data_dir, either_method):
+def test_iterated_fences_match_a_plain_loop(spark, data_dir):
     expected = [trimmed_until_stable(*item) for item in sale_prices(read_rows(data_dir, "staged_listings")).items()]
     assert_same_rows(cleaning.iterated_price_fences(spark, data_dir), expected)
 
 
-def test_a_removed_price_stays_out_when_the_fences_move_back_over_it(spark, either_method):
+def test_a_removed_price_stays_out_when_the_fences_move_back_over_it(spark):
     pick = random.Random(2)
     heavy_tailed = (10**8 + round(1e4 * pick.gauss() / pick.gauss()) for _ in range(3000))
     staged = [staged_row(id, category=f"kind {id % 300}", price=str(price)) for id, price in enumerate(heavy_tailed)]
@@ -87,6 +96,17 @@ def test_a_removed_price_stays_out_when_the_fences_move_back_over_it(spark, eith
     assert_same_rows(stable_fences(fences.with_price(staged_frame(spark, *staged))), expected)
 
 
+def test_iterated_fences_split_only_decisive_cells_and_take_few_jobs(spark):
+    pick = random.Random(3)
+    spreads = {"wide": 10**6, "narrow": 10**15}
+    draws = [(name, base + round(pick.lognormvariate(11, 1.5))) for name, base in spreads.items() for _ in range(5000)]
+    staged = [staged_row(id, category=name, price=str(price)) for id, (name, price) in enumerate(draws)]
+    with counting_jobs(spark) as jobs:
+        result = rows_of(stable_fences(fences.with_price(staged_frame(spark, *staged))))
+    assert_same_rows(result, [trimmed_until_stable(*item) for item in sale_prices(staged).items()])
+    assert len(jobs) < 35
+
+
 def test_approximate_fences_stay_within_their_rank_error(spark, data_dir):
     prices = sale_prices(read_rows(data_dir, "staged_listings"))
     previews = rows_of(cleaning.approx_price_fences(spark, data_dir))
