@@ -1,5 +1,9 @@
 """Misspelt and differently cased city names, mapped to their usual spelling."""
 
+from hashlib import blake2b
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +38,19 @@ def _gap_patterns(spellings: DataFrame) -> DataFrame:
     """Each plain form with a gap at each position, either between two characters or in place of one.
 
     Two forms are at most one edit apart exactly if they share such a pattern. All forms that share one are close to
-    each other, so the favourite of a pattern is an aggregate and no two spellings are ever compared.
+    each other, so the favourite of a pattern is an aggregate and no two spellings are ever compared. A pattern is
+    a rolling digest of what stands before the gap and one of what follows, which takes linear time for any length.
     """
-    plain, position = F.col("plain"), F.col("position")
-    rest = F.overlay(plain, F.lit(""), position + 1, F.col("gap_width"))
-    return (
-        spellings.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(plain))))
-        .withColumn("gap_width", F.explode(F.lit([0, 1])))
-        .select("node", F.unhex(F.sha2(F.concat_ws(":", position, rest), 256)).alias("pattern"))
-    )
+
+    def extend(digest: bytes, character: str) -> bytes:
+        return blake2b(digest + character.encode(), digest_size=16).digest()
+
+    def patterns_of(plain: str) -> list[bytes]:
+        heads, tails = (list(accumulate(text, extend, initial=bytes(16))) for text in (plain, plain[::-1]))
+        return [head + tail for gap in (0, 1) for head, tail in zip(heads, tails[::-1][gap:])]
+
+    @F.arrow_udf("array<binary>")
+    def gap_patterns(plain: pa.Array) -> pa.Array:
+        return pa.array(map(patterns_of, plain.to_pylist()), pa.list_(pa.binary()))
+
+    return spellings.select("node", F.explode(gap_patterns("plain")).alias("pattern"))

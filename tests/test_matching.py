@@ -61,6 +61,13 @@ def test_spellings_follow_long_chains_and_ignore_swapped_letters(spark):
     assert_same_rows(usual_spellings(clean_frame(spark, *listings)), spellings_by_comparing_all(listings))
 
 
+def test_very_long_names_are_compared_whole(spark):
+    name = "".join(random.Random(7).choices("abcdé", k=17_000))
+    cities = [name, name, f"{name[:9000]}x{name[9001:]}", name[:-1], f"{name[:-2]}xx"]
+    usual = usual_spellings(clean_frame(spark, *(clean_row(id, city=city) for id, city in enumerate(cities))))
+    assert dict(values_of(usual, "city", "usual_city")) == dict(zip(cities, [name] * 4 + cities[4:]))
+
+
 def test_reposts_in_one_large_block_match_comparing_all(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(reposts, "LISTINGS_PER_SALT", 100)
     pick = random.Random(4)
