@@ -14,16 +14,17 @@ from listingworks.operators.quality import verdicts
 from listingworks.plans import load
 from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
 from listingworks.plans.extract import stage_category
-from listingworks.plans.nightly import finish_run, last_staged_at, run_nightly
+from listingworks.plans.nightly import finish_run, last_staged_at, run_nightly, run_saved_pages
+from listingworks.plans.publish import WarehouseVersions, database_tables, publish_warehouse
 from listingworks.plans.recover import adopt_clean, rebuild_clean
 from listingworks.queries import ready_made_queries
 from listingworks.session import build_session
 from listingworks.sources.database import DatabaseTable
 from listingworks.sources.folders import exists
-from listingworks.sources.html_files import import_saved_pages
+from listingworks.sources.html_files import import_fetches, import_saved_pages
 from listingworks.sources.inputs import arriving_files
 from listingworks.sources.store import Store
-from listingworks.streaming.ingest import load_deliveries
+from listingworks.streaming.ingest import load_deliveries, run_daily
 from listingworks.streaming.running import catch_up
 
 
@@ -50,7 +51,6 @@ def build_parser() -> argparse.ArgumentParser:
     staged.add_argument("--run-time", type=datetime.fromisoformat, help="default: when the last row was staged")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--url", required=True, help="JDBC address; pass @FILE to read arguments from a file")
-    database.add_argument("--table", required=True, help="name of the database table")
 
     parser = argparse.ArgumentParser(prog="listingworks", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -60,12 +60,15 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("nightly", _nightly, store, saved, timed)
+    nightly = add("nightly", _nightly, store, saved, timed)
+    nightly.add_argument("--manifest", help="Parquet table of fetches; --pages is then a tree of HTML files")
+    add("daily", _daily, store, saved)
     add("resume", _resume, store, staged)
     add("validate", _validate, store)
     add("export", _export, store)
     add("publish", _publish, store, database)
-    add("adopt", _adopt, store, database)
+    add("snapshot", _snapshot, store)
+    add("adopt", _adopt, store, database).add_argument("--table", required=True, help="name of the database table")
     clean = add("clean", _clean, store, staged)
     clean.add_argument("--mode", choices=["batch", "by-day", "merge"], default="batch")
     add("quarantine", _quarantine, store, staged)
@@ -77,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     pages = add("import-pages", _import_pages)
     pages.add_argument("folder", help="tree of CRAWL_ID/PAGE_ID.html files")
     pages.add_argument("--output", required=True, help="folder of the pages table")
+    pages.add_argument("--manifest", help="Parquet table of fetches, without whose addresses no run can use the pages")
     add("queries", _queries)
     query = add("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="see the queries command")
@@ -87,7 +91,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take saved result pages through staging, cleaning, the warehouse, the export and the reports."""
-    _show(run_nightly(_store(spark, options), *_pages_and_categories(spark, options), options.run_time))
+    store = _store(spark, options)
+    if options.manifest:
+        manifest = _manifest(spark, options)
+        _show(run_saved_pages(store, options.pages, manifest, _categories(spark, options), options.run_time))
+    else:
+        _show(run_nightly(store, *_pages_and_categories(spark, options), options.run_time))
+
+
+def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Do one nightly run for each day's pages that have landed since the last call."""
+    store, pages = _store(spark, options), arriving_files(spark, options.pages, schemas.RESULT_PAGES)
+    catch_up(run_daily(pages, _categories(spark, options), store), f"{store.root}/checkpoints/pages")
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,8 +152,14 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the contents of a database table with the facts."""
-    DatabaseTable(spark, options.url, options.table, "id").replace(_existing_store(spark, options).facts.read())
+    """Load all five warehouse tables into a SQL database, all or nothing."""
+    publish_warehouse(database_tables(spark, options.url, {}), _existing_store(spark, options).clean.read())
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the five warehouse tables as a new version in files, which readers see whole or not at all."""
+    store = _existing_store(spark, options)
+    WarehouseVersions(spark, f"{store.root}/published").load(store.clean.read())
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -150,7 +171,10 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import_pages(spark: SparkSession, options: argparse.Namespace) -> None:
     """Pack saved HTML files into a Parquet table."""
-    import_saved_pages(spark, options.folder, options.output)
+    if options.manifest:
+        import_fetches(options.folder, _manifest(spark, options), options.output)
+    else:
+        import_saved_pages(spark, options.folder, options.output)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -200,8 +224,15 @@ def _existing_store(spark: SparkSession, options: argparse.Namespace) -> Store:
 
 
 def _pages_and_categories(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    pages = spark.read.schema(schemas.RESULT_PAGES).parquet(options.pages)
-    return pages, spark.read.schema(schemas.CATEGORY_URLS).parquet(options.categories)
+    return spark.read.schema(schemas.RESULT_PAGES).parquet(options.pages), _categories(spark, options)
+
+
+def _categories(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schemas.CATEGORY_URLS).parquet(options.categories)
+
+
+def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schemas.PAGE_MANIFEST).parquet(options.manifest)
 
 
 def _show(reports: Mapping[str, DataFrame]) -> None:

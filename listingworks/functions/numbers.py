@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listingworks.functions.text import joined_digits
+from listingworks.functions.text import first_match, joined_digits
 from listingworks.schemas import PRICE, UNIT_PRICE
 
 
@@ -20,6 +20,14 @@ def parse_count(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*+[+-]?[0-9]++\s*+\z"), text.try_cast("int"))
 
 
+def written_amount(text: Column, unit: str) -> Column:
+    """The first amount before a unit as a person reads it, with thousands and a decimal comma; null from 10^18 up."""
+    blank = r"   "
+    amount = rf"(?:[0-9]{{1,3}}(?:[{blank}.][0-9]{{3}})++|[0-9]++)(?:,[0-9]{{1,2}})?"
+    written = first_match(text, rf"(?i)(?<![0-9])({amount})[{blank}]*+{unit}")
+    return F.translate(written, ",.   ", ".").try_cast("decimal(20,2)")
+
+
 def property_age(build_year: Column, age_year: int) -> Column:
     """Years from a four-digit ``build_year`` to ``age_year``; negative for a building not yet finished."""
     return F.when(build_year.rlike(r"^[0-9]{4}\z"), age_year - build_year.try_cast("int"))

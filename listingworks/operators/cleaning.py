@@ -26,6 +26,8 @@ FUNNEL_STAGES = {
     "within_fences": ("no_category", "below_fence", "above_fence"),
     "in_band": ("surface_band",),
 }
+# The reasons for which a row that passes every rule still stays out.
+CONFLICTS = ("repeated_link", "already_stored")
 UPDATED_COLUMNS = ("price_dh", "surface_m2", "price_per_m2", "cleaned_at")
 
 
@@ -79,12 +81,16 @@ def rejected_rows(
 ) -> DataFrame:
     """The staged rows of one batch that ``new_listings`` leaves out, unchanged, each with a ``reason``."""
     screened = screen_rows(staged, run_time, rules)
-    # Verdicts return to the rows by id, which is unique, and not by link, which can be very frequent.
     firsts = _with_stored_matches(links.first_per_link(_passing(screened).select("id", "link")), stored)
-    verdicts = firsts.selectExpr("id", "same_link IS NOT NULL OR id_is_taken AS is_stored").distinct()
-    conflict = F.when(F.col("is_stored").isNull(), "repeated_link").when(F.col("is_stored"), "already_stored")
-    judged = screened.join(broadcast_if_small(verdicts), "id", "left")
-    return judged.select(*staged.columns, F.coalesce("flaw", conflict).alias("reason")).where("reason IS NOT NULL")
+    verdicts = firsts.selectExpr("id", "same_link IS NOT NULL OR id_is_taken AS is_stored")
+    return _with_reasons(screened, verdicts).select(*staged.columns, "reason")
+
+
+def rows_left_out(screened: DataFrame, inserted: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+    """``rejected_rows`` in hindsight: the screened rows that are not among those ``inserted``. It needs no history."""
+    firsts = links.first_per_link(screened.where("flaw IS NULL").select("link", *order), order)
+    matched = firsts.join(inserted.selectExpr("id", "id AS same_id"), "id", "left")
+    return _with_reasons(screened, matched.selectExpr("id", "same_id IS NULL AS is_stored"))
 
 
 def cleaning_funnel(screened: DataFrame, stored: DataFrame) -> DataFrame:
@@ -161,6 +167,14 @@ def _passing(screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return screened.where("flaw IS NULL").drop(*(column for column in screened.columns if column not in needed))
 
 
+def _with_reasons(screened: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that have a ``reason`` to stay out, given for the first of each link whether it ``is_stored``."""
+    conflict = F.when(F.col("is_stored").isNull(), "repeated_link").when(F.col("is_stored"), "already_stored")
+    # Verdicts return to the rows by id, which is unique, and not by link, which can be very frequent.
+    judged = screened.join(broadcast_if_small(verdicts.distinct()), "id", "left")
+    return judged.withColumn("reason", F.coalesce("flaw", conflict)).where("reason IS NOT NULL")
+
+
 def _accepted_by_day(passing: DataFrame, stored: DataFrame) -> DataFrame:
     offers = links.without_ids_of(links.first_per_link(passing, within=["cleaned_at"]), stored)
     return links.without_links_of(links.first_per_link(offers, ["cleaned_at"]), stored)

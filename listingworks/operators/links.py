@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listingworks.operators.joins import broadcast_limit
 
 LINK_KEYS = ["link_key", "link"]
-# A row's id and link key, as two entries of a broadcast table.
+# A row's link key, as an entry of a broadcast table.
 KEY_BYTES_PER_ROW = 32
 
 
@@ -43,22 +43,27 @@ def without_links_of(picked: DataFrame, known: DataFrame) -> DataFrame:
 
 def without_ids_of(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows whose id ``known`` does not hold."""
-    return rows.join(known.select("id"), "id", "left_anti")
+    return rows.join(known.select("id").where("id IS NOT NULL"), "id", "left_anti")
 
 
 def history_touched_by(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The ids and links of a long history, cut down to the rows that may share either with a small batch.
+    """The ids and links of a long history that a batch may share, each in a row of its own.
 
-    An anti join cannot broadcast the batch, so it would shuffle the whole history each time. Filtering the history
-    by the batch's keys first only scans it. For a batch too large to broadcast, the history stays whole.
-    A row may come twice, which makes no difference to an anti join.
+    An anti join cannot broadcast the batch, so it would shuffle the whole history each time. Ids are cut to the
+    batch's range, which Parquet statistics prune. Links are filtered by the batch's keys, which only scans them; for
+    a batch too large to broadcast, they all stay.
+
+    Raises:
+        ValueError: If a row of the batch has no id, since it could not be recognised when the batch is repeated.
     """
-    known = history.select("id", "link")
-    if batch.count() * KEY_BYTES_PER_ROW > broadcast_limit(batch.sparkSession):
-        return known
-    either_key = F.explode(F.array("id", "link_key")).alias("key")
-    batch_keys = F.broadcast(with_link_key(batch).select(either_key))
-    return with_link_key(known).select("id", "link", either_key).join(batch_keys, "key", "left_semi").drop("key")
+    rows, ids, lowest, highest = batch.agg(F.count("*"), F.count("id"), F.min("id"), F.max("id")).first()
+    if ids < rows:
+        raise ValueError(f"{rows - ids} rows of the batch have no id.")
+    links = history.select("link")
+    if rows * KEY_BYTES_PER_ROW <= broadcast_limit(batch.sparkSession):
+        batch_keys = F.broadcast(batch.select(F.xxhash64("link").alias("key")))
+        links = links.join(batch_keys, F.xxhash64("link") == F.col("key"), "left_semi")
+    return history.select("id").where(F.col("id").between(lowest, highest)).unionByName(links, True)
 
 
 def _pick_per_link(

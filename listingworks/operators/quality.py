@@ -27,16 +27,28 @@ def row_counts(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(label, {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
 
 
-def layer_counts(clean: DataFrame, facts: DataFrame) -> DataFrame:
+def place_totals(listings: DataFrame) -> DataFrame:
+    """Counts and price figures by city and district: all that the validation reports need of facts or features."""
+    return listings.groupBy(*LOCATION_KEY).agg(
+        F.count("*").alias("listings"),
+        F.count("price_dh").alias("prices"),
+        F.sum("price_dh").alias("price_sum"),
+        F.min("price_dh").alias("min_p"),
+        F.max("price_dh").alias("max_p"),
+    )
+
+
+def layer_counts(clean: DataFrame, fact_totals: DataFrame) -> DataFrame:
     """The sizes of the clean and fact tables, which differ if a load never finished."""
-    return row_counts("layer", {CLEAN_LABEL: clean, FACT_LABEL: facts})
+    sizes = {CLEAN_LABEL: clean.agg(F.count("*")), FACT_LABEL: fact_totals.agg(_listings())}
+    return union_labelled("layer", {label: size.toDF("row_count") for label, size in sizes.items()})
 
 
-def missing_districts(facts: DataFrame) -> DataFrame:
+def missing_districts(fact_totals: DataFrame) -> DataFrame:
     """Per city, largest first: its facts, and the number and share of those with an unknown district."""
-    total, unknown = F.count("*"), F.count_if(F.col("district") == UNKNOWN_DISTRICT)
+    total, unknown = _listings(), _listings(F.col("district") == UNKNOWN_DISTRICT)
     return (
-        facts.groupBy("city")
+        fact_totals.groupBy("city")
         .agg(
             total.alias("total_listings"),
             unknown.alias("unknown_districts"),
@@ -46,10 +58,9 @@ def missing_districts(facts: DataFrame) -> DataFrame:
     )
 
 
-def orphan_count(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def orphan_count(fact_totals: DataFrame, locations: DataFrame) -> DataFrame:
     """A single ``orphaned_records``: the number of facts whose place the location dimension lacks."""
-    unmatched = facts.groupBy(*LOCATION_KEY).count().join(locations, LOCATION_KEY, "left_anti")
-    return unmatched.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphaned_records"))
+    return fact_totals.join(locations, LOCATION_KEY, "left_anti").agg(_listings().alias("orphaned_records"))
 
 
 def orphan_facts(facts: DataFrame, locations: DataFrame, dates: DataFrame, categories: DataFrame) -> DataFrame:
@@ -66,14 +77,15 @@ def orphan_facts(facts: DataFrame, locations: DataFrame, dates: DataFrame, categ
     return flagged.where(F.col("no_location") | F.col("no_date") | F.col("no_category"))
 
 
-def price_sanity(facts: DataFrame, features: DataFrame) -> DataFrame:
+def price_sanity(fact_totals: DataFrame, feature_totals: DataFrame) -> DataFrame:
     """The lowest, highest and mean price of the fact and feature tables, which should agree."""
     figures = [
-        F.min("price_dh").alias("min_p"),
-        F.max("price_dh").alias("max_p"),
-        rounded_ratio(F.sum("price_dh"), F.count("price_dh"), 2).cast("decimal(20,2)").alias("avg_p"),
+        F.min("min_p").alias("min_p"),
+        F.max("max_p").alias("max_p"),
+        rounded_ratio(F.sum("price_sum"), F.sum("prices"), 2).cast("decimal(20,2)").alias("avg_p"),
     ]
-    return union_labelled("source", {FACT_LABEL: facts.agg(*figures), FEATURE_LABEL: features.agg(*figures)})
+    sides = {FACT_LABEL: fact_totals.agg(*figures), FEATURE_LABEL: feature_totals.agg(*figures)}
+    return union_labelled("source", sides)
 
 
 def verdicts(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -159,3 +171,8 @@ def feature_profile(features: DataFrame) -> DataFrame:
             F.when(both_vary, correlation).alias("price_corr"),
         )
     )
+
+
+def _listings(condition: Column | bool = True) -> Column:
+    """Aggregate over ``place_totals``: the listings of the places that meet the condition."""
+    return F.coalesce(F.sum(F.when(F.lit(condition), F.col("listings"))), F.lit(0))

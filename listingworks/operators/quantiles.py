@@ -27,6 +27,11 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     return rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
 
 
+def value_range() -> Column:
+    """The number of the narrow range that ``value`` lies in. It never falls as the value rises."""
+    return F.expr(f"floor(signum(value) * log1p(abs(value)) * {RANGES_PER_LOG_UNIT})")
+
+
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group of ``value_counts``: its size ``n`` and each named quantile, interpolated linearly, as a double."""
     neighbours = quantile_neighbours(counts, keys, quantiles)
@@ -49,7 +54,7 @@ def ranked_values(counts: DataFrame, keys: Sequence[str], wanted: Sequence[str]
         return _rank_within(counts, keys, "value")
 
     range_keys = [*keys, "range"]
-    values = counts.withColumn("range", F.expr(f"floor(signum(value) * log1p(abs(value)) * {RANGES_PER_LOG_UNIT})"))
+    values = counts.withColumn("range", value_range())
     ranges = _rank_within(values.groupBy(*range_keys).agg(F.sum("weight").alias("weight")), keys, "range")
     if wanted:
         ranges = ranges.where(" OR ".join(f"{rank} BETWEEN rank AND rank + weight - 1" for rank in wanted))

@@ -23,6 +23,12 @@ def feature_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumn("district", district_or_unknown()).select(*FEATURES.names)
 
 
+def dimension_values(clean: DataFrame) -> DataFrame:
+    """Each place, date and category in use, from one scan. The rows stand in for ``clean`` in the three below."""
+    sets = [LOCATION_KEY, ["announcement_date"], ["category"]]
+    return clean.groupingSets(sets, *(column for columns in sets for column in columns)).count()
+
+
 def location_rows(clean: DataFrame) -> DataFrame:
     """The places in use. A listing without a city has none, and its fact shows up as an orphan."""
     return clean.where(F.col("city").isNotNull()).select("city", district_or_unknown()).distinct()
@@ -33,6 +39,7 @@ def date_rows(clean: DataFrame) -> DataFrame:
     day = F.col("announcement_date")
     return (
         clean.select(day)
+        .dropna()
         .distinct()
         .select(
             date_key(day).alias("date_key"),
@@ -46,7 +53,7 @@ def date_rows(clean: DataFrame) -> DataFrame:
 
 def category_rows(clean: DataFrame) -> DataFrame:
     """The categories in use."""
-    return clean.select(F.col("category").alias("category_name")).distinct()
+    return clean.select(F.col("category").alias("category_name")).dropna().distinct()
 
 
 def with_presence(rows: DataFrame, known: DataFrame, keys: list[str], flag: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """The cleaning jobs, which move staged rows into the clean table. Repeating any of them changes nothing."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.functions.dates import instant, nightly_run_time
 from listingworks.operators import cleaning
 from listingworks.operators.links import history_touched_by
+from listingworks.parallel import run_together
 from listingworks.scratch import pin
 from listingworks.sources.tables import Table
 
@@ -15,11 +18,30 @@ from listingworks.sources.tables import Table
 SIGHTING_ORDER = ("page_id", "card_pos", "id")
 
 
-def clean_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Insert the new listings of one batch. Stored rows never change."""
-    order = [column for column in SIGHTING_ORDER if column in staged.columns]
-    screened = cleaning.screen_rows(staged, instant(run_time), rules)
-    clean.append(cleaning.new_listings(screened, clean.read(), rules, order))
+def clean_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Insert the new listings of one batch, and return all its rows as screened. Stored rows never change."""
+    screened, known = _screen(staged, instant(run_time), clean.read(), rules)
+    clean.append(cleaning.new_listings(screened, known, rules, _sighting_order(staged)))
+    return screened
+
+
+def preview_batch(
+    staged: DataFrame, stored: DataFrame, run_time: datetime, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The listings that ``clean_batch`` would insert."""
+    return cleaning.new_listings(*_screen(staged, instant(run_time), stored, rules), rules, _sighting_order(staged))
+
+
+def quarantine_left_out(quarantine: Table, screened: DataFrame, clean: DataFrame, run_time: datetime) -> DataFrame:
+    """After ``clean_batch``, keep the rows that it did not insert, with the reason. Returns them as stored."""
+    key = ["id", "scraped_at"]
+    earliest, latest = screened.agg(F.min("scraped_at"), F.max("scraped_at")).first()
+    if earliest is None:
+        return quarantine.read().limit(0)
+    of_this_batch = F.col("scraped_at").between(instant(earliest), instant(latest))
+    inserted = clean.where(F.col("cleaned_at") == instant(run_time))
+    quarantine.insert_missing(cleaning.rows_left_out(screened, inserted, _sighting_order(screened)), key, of_this_batch)
+    return quarantine.read().where(of_this_batch)
 
 
 def clean_backlog(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
@@ -28,8 +50,8 @@ def clean_backlog(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAUL
 
 
 def clean_deliveries(clean: Table, staged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """``clean_backlog`` for rows that are few beside the clean table. Returns the listings that were added."""
-    added = pin(_new_by_day(staged, history_touched_by(staged, clean.read()), rules))
+    """``clean_backlog``, which also returns the listings that were added."""
+    added = pin(_new_by_day(staged, clean.read(), rules))
     clean.append(added)
     return added
 
@@ -54,5 +76,14 @@ def merge_batch(clean: Table, staged: DataFrame, run_time: datetime, rules: Clea
 
 
 def _new_by_day(staged: DataFrame, stored: DataFrame, rules: CleaningRules) -> DataFrame:
-    screened = cleaning.screen_rows(staged, nightly_run_time("scraped_at"), rules)
-    return cleaning.new_listings_by_day(screened, stored, rules)
+    return cleaning.new_listings_by_day(*_screen(staged, nightly_run_time("scraped_at"), stored, rules), rules)
+
+
+def _screen(staged: DataFrame, run_time: Column, stored: DataFrame, rules: CleaningRules) -> list[DataFrame]:
+    """The screened rows, and the little of the clean table that they can conflict with."""
+    steps = partial(cleaning.screen_rows, staged, run_time, rules), partial(history_touched_by, staged, stored)
+    return run_together(staged.sparkSession, *steps)
+
+
+def _sighting_order(staged: DataFrame) -> list[str]:
+    return [column for column in SIGHTING_ORDER if column in staged.columns]

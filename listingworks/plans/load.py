@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from listingworks.operators import quality, warehouse
 from listingworks.operators.joins import union_all
 from listingworks.parallel import run_together
+from listingworks.scratch import pin
 from listingworks.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,12 @@ def grow_categories(store: Store, clean: DataFrame) -> None:
     store.categories.insert_missing(warehouse.category_rows(clean), warehouse.CATEGORY_KEY)
 
 
+def grow_dimensions(store: Store, clean: DataFrame) -> None:
+    """Grow all three dimensions from one scan of the listings."""
+    in_use = pin(warehouse.dimension_values(clean))
+    run_together(store.spark, *(partial(grow, store, in_use) for grow in (grow_locations, grow_dates, grow_categories)))
+
+
 def refresh_facts(store: Store, clean: DataFrame) -> None:
     """Replace the fact table."""
     store.facts.replace(warehouse.fact_rows(clean))
@@ -46,21 +53,21 @@ def load_warehouse(store: Store, clean: DataFrame) -> None:
     The dimensions are complete before the facts are touched, so a load that stops halfway leaves no fact without
     its dimension rows, and running it again finishes the work.
     """
-    _grow_dimensions(store, clean)
+    grow_dimensions(store, clean)
     run_together(store.spark, lambda: refresh_facts(store, clean), lambda: refresh_features(store, clean))
 
 
-def extend_warehouse(store: Store, earlier: DataFrame, added: DataFrame) -> None:
-    """Bring the warehouse up to date with a clean table that held ``earlier`` and has gained ``added``.
+def reconcile_warehouse(store: Store, clean: DataFrame) -> None:
+    """Repair whichever of the five tables lags behind the clean table, and leave current facts as they are."""
+    grow_dimensions(store, clean)
+    for table, due in ((store.facts, warehouse.fact_rows(clean)), (store.features, warehouse.feature_rows(clean))):
+        if len(set(union_all(map(_fingerprint, (table.read(), due))).collect())) > 1:
+            table.replace(due)
 
-    If the warehouse matches the earlier rows, only the added ones are written. Otherwise, as after a crash between
-    two writes, it is loaded afresh.
-    """
-    tables = (earlier, store.facts.read(), store.features.read())
-    if len(set(union_all(map(_fingerprint, tables)).collect())) > 1:
-        load_warehouse(store, earlier.unionByName(added))
-        return
-    _grow_dimensions(store, added)
+
+def extend_warehouse(store: Store, added: DataFrame) -> None:
+    """Add new listings to a warehouse that holds all earlier ones. Neither facts nor features are read."""
+    grow_dimensions(store, added)
     run_together(
         store.spark,
         lambda: store.facts.append(warehouse.fact_rows(added)),
@@ -77,12 +84,12 @@ def export_clean(store: Store, clean: DataFrame) -> int:
 
 def validation_reports(store: Store, clean: DataFrame) -> dict[str, DataFrame]:
     """The four reports that check the written warehouse against the clean table, by name."""
-    facts = store.facts.read()
+    facts = pin(quality.place_totals(store.facts.read()))
     return {
         "layer_counts": quality.layer_counts(clean, facts),
         "missing_districts": quality.missing_districts(facts),
         "orphans": quality.orphan_count(facts, store.locations.read()),
-        "price_sanity": quality.price_sanity(facts, store.features.read()),
+        "price_sanity": quality.price_sanity(facts, quality.place_totals(store.features.read())),
     }
 
 
@@ -93,10 +100,6 @@ def deliver_reports(store: Store, reports: Mapping[str, DataFrame]) -> dict[str,
     return {name: table.read() for name, table in tables.items()}
 
 
-def _grow_dimensions(store: Store, clean: DataFrame) -> None:
-    run_together(store.spark, *(partial(grow, store, clean) for grow in (grow_locations, grow_dates, grow_categories)))
-
-
-def _fingerprint(listings: DataFrame) -> DataFrame:
-    """One row that changes when a listing is added or takes another price or surface."""
-    return listings.agg(F.count("*").alias("listings"), F.sum(F.hash("price_dh", "surface_m2")).alias("checksum"))
+def _fingerprint(rows: DataFrame) -> DataFrame:
+    """One row that changes when a row is added, removed or altered."""
+    return rows.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20)")).alias("checksum"))

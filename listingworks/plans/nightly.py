@@ -1,4 +1,4 @@
-"""The whole run: extract, clean, load, export, report and purge."""
+"""The whole run: extract, back up, clean, load, export, report and purge."""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.operators.market import market_summary
-from listingworks.plans import load
-from listingworks.plans.clean import clean_batch
-from listingworks.plans.extract import stage_pages
+from listingworks.operators.pages import crawl_health, page_report
+from listingworks.parallel import run_together
+from listingworks.plans import extract, load
+from listingworks.plans.clean import clean_batch, quarantine_left_out
+from listingworks.schemas import LISTING_SOURCES
+from listingworks.sources.html_files import import_fetches
 from listingworks.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,14 +39,32 @@ def run_nightly(
     run_time: datetime,
     rules: CleaningRules = DEFAULT_RULES,
     before_step: StepHook | None = None,
+    extraction: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Take saved result pages through every step, and return the market summary and validation reports by name."""
+    """Take saved result pages through every step, and return the reports by name.
+
+    What an earlier run left in staging is finished first, under its own run time. If that is this very run, which
+    failed, its pages are not staged again. ``extraction`` names the run's backup folder, by default a new one.
+    """
+    if leftovers := extract.staged_extractions(store):
+        reports = finish_run(store, max(row.run_time for row in leftovers), rules, before_step)
+        if any(row.run_time == run_time and (row.extraction or "").startswith("nightly") for row in leftovers):
+            return reports
     with _step("extract", before_step):
-        store.create_layers()
-        stage_pages(store, pages, categories, run_time)
+        parsed = extract.read_pages(pages, categories.where("enabled"))
+        run_together(store.spark, store.create_layers, lambda: store.fetches.replace(parsed))
+        records = extract.records_of(parsed, run_time)
+        extract.stage_records(store, records, extraction or extract.new_extraction("nightly"))
     return finish_run(store, run_time, rules, before_step)
 
 
+def run_saved_pages(
+    store: Store, folder: str, manifest: DataFrame, categories: DataFrame, run_time: datetime
+) -> dict[str, DataFrame]:
+    """Import HTML files with the manifest of their fetches into the store's pages table, and ``run_nightly`` on them."""
+    return run_nightly(store, import_fetches(folder, manifest, f"{store.root}/pages"), categories, run_time)
+
+
 def finish_run(
     store: Store, run_time: datetime, rules: CleaningRules = DEFAULT_RULES, before_step: StepHook | None = None
 ) -> dict[str, DataFrame]:
@@ -56,19 +77,25 @@ def finish_run(
         RunFailed: With the underlying error as its cause.
     """
     step = partial(_step, before_step=before_step)
+    with step("backup"):
+        extract.back_up_staging(store)
     with step("clean"):
-        clean_batch(store.clean, store.traced_staging.read(), run_time, rules)
+        screened = clean_batch(store.clean, store.traced_staging.read(), run_time, rules)
         clean = store.clean.read()
     with step("load"):
         load.load_warehouse(store, clean)
     with step("export"):
         load.export_clean(store, clean)
     with step("report"):
-        wanted = {"market_summary": market_summary(clean), **load.validation_reports(store, clean)}
-        reports = load.deliver_reports(store, wanted)
+        on_warehouse, on_batch = run_together(
+            store.spark,
+            lambda: _report_on_warehouse(store, clean),
+            lambda: _report_on_batch(store, quarantine_left_out(store.rejected_rows, screened, clean, run_time)),
+        )
     with step("purge"):
+        store.fetches.truncate()
         store.staging.truncate()
-    return reports
+    return on_warehouse | on_batch
 
 
 def last_staged_at(store: Store) -> datetime:
@@ -76,6 +103,25 @@ def last_staged_at(store: Store) -> datetime:
     return store.staging.read().agg(F.max("scraped_at")).first()[0] or datetime.now()
 
 
+def _report_on_warehouse(store: Store, clean: DataFrame) -> dict[str, DataFrame]:
+    reports = {"market_summary": market_summary(clean), **load.validation_reports(store, clean)}
+    return load.deliver_reports(store, reports)
+
+
+def _report_on_batch(store: Store, rejected: DataFrame) -> dict[str, DataFrame]:
+    """What became of each page of a nightly run, and the card behind each new listing. Other batches have no pages."""
+    fetches, key = store.fetches.read(), ["id", "scraped_at"]
+    if fetches.isEmpty():
+        return {}
+    outcomes = store.traced_staging.read().join(rejected.select(*key, "reason"), key, "left")
+    reports = {
+        "page_report": page_report(fetches, outcomes),
+        "crawl_health": crawl_health(fetches.dropna(subset="listings")),
+        "listing_sources": outcomes.where("reason IS NULL").select(*LISTING_SOURCES.names),
+    }
+    return load.deliver_reports(store, reports)
+
+
 @contextmanager
 def _step(name: str, before_step: StepHook | None) -> Iterator[None]:
     log.info("Starting the %s step", name)

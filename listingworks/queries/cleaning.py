@@ -10,7 +10,7 @@ from listingworks.functions import dates, phones
 from listingworks.operators import cleaning, fences, market
 from listingworks.operators.links import without_ids_of
 from listingworks.operators.stable_fences import stable_fences
-from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
+from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, preview_batch, quarantine_batch
 from listingworks.queries.workspace import new_store
 from listingworks.schemas import CLEAN
 from listingworks.sources.inputs import Inputs
@@ -69,7 +69,9 @@ def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     clean = new_store(inputs, "stored_listings").clean
     clean_backlog(clean, inputs.table("staged_listings"))
-    return without_ids_of(clean.read(), inputs.table("stored_listings"))
+    lowest, highest = inputs.table("staged_listings").agg(F.min("id"), F.max("id")).first()
+    was_staged = F.col("id").between(lowest, highest) & (F.col("cleaned_at") == dates.nightly_run_time("cleaned_at"))
+    return without_ids_of(clean.read().where(was_staged), inputs.table("stored_listings").where(was_staged))
 
 
 def clean_and_summarize(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -103,8 +105,7 @@ def upsert_latest_listings(spark: SparkSession, data_dir: str, run_time: datetim
 
 def incoming_listings(inputs: Inputs, run_time: datetime) -> DataFrame:
     """The listings that cleaning all staged rows as one batch would insert."""
-    screened = cleaning.screen_rows(inputs.table("staged_listings"), dates.instant(run_time))
-    return cleaning.new_listings(screened, inputs.table("stored_listings"))
+    return preview_batch(inputs.table("staged_listings"), inputs.table("stored_listings"), run_time)
 
 
 def _priced_rows(spark: SparkSession, data_dir: str) -> DataFrame:

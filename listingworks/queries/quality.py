@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from listingworks.config import DEFAULT_RUN_TIME
-from listingworks.operators import quality
+from listingworks.operators import audits, quality
 from listingworks.operators.warehouse import fact_rows, feature_rows
 from listingworks.parallel import run_together
 from listingworks.plans import load
 from listingworks.plans.clean import clean_batch
+from listingworks.queries.cleaning import incoming_listings
 from listingworks.queries.workspace import DIMENSIONS, new_store
 from listingworks.sources.inputs import Inputs
 
@@ -34,18 +35,18 @@ def check_layer_counts(spark: SparkSession, data_dir: str, run_time: datetime =
         lambda: load.refresh_facts(store, inputs.table("stored_listings")),
         lambda: clean_batch(store.clean, inputs.table("staged_listings"), run_time),
     )
-    return quality.layer_counts(store.clean.read(), store.facts.read())
+    return quality.layer_counts(store.clean.read(), quality.place_totals(store.facts.read()))
 
 
 def check_missing_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of facts with an unknown district in each city, largest city first."""
-    return quality.missing_districts(fact_rows(Inputs(spark, data_dir).table("stored_listings")))
+    return quality.missing_districts(_fact_totals(Inputs(spark, data_dir)))
 
 
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts the stored location dimension has no row for."""
     inputs = Inputs(spark, data_dir)
-    return quality.orphan_count(fact_rows(inputs.table("stored_listings")), inputs.table("stored_locations"))
+    return quality.orphan_count(_fact_totals(inputs), inputs.table("stored_locations"))
 
 
 def find_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def check_price_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store, clean = new_store(inputs), inputs.table("stored_listings")
     run_together(spark, lambda: load.refresh_facts(store, clean), lambda: load.refresh_features(store, clean))
-    return quality.price_sanity(store.facts.read(), store.features.read())
+    return quality.price_sanity(quality.place_totals(store.facts.read()), quality.place_totals(store.features.read()))
 
 
 def profile_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,19 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone numbers in staged titles and card texts, including those that title redaction misses."""
     return quality.phone_leaks(Inputs(spark, data_dir).text_table("staged_listings"))
+
+
+def misread_number_audit(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The staged prices and surfaces that differ from the card's text, and whether cleaning lets them in."""
+    inputs = Inputs(spark, data_dir)
+    return audits.misread_numbers(inputs.text_table("staged_listings"), incoming_listings(inputs, run_time))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """How far each numeric feature of the newly cleaned batch has moved from history, per category."""
+    inputs = Inputs(spark, data_dir)
+    return audits.feature_drift(inputs.table("stored_listings"), incoming_listings(inputs, run_time))
+
+
+def _fact_totals(inputs: Inputs) -> DataFrame:
+    return quality.place_totals(fact_rows(inputs.table("stored_listings")))

@@ -97,3 +97,38 @@ SELECT id, field, len(found)::INTEGER AS numbers,
 FROM texts
 WHERE len(found) > 0
 """
+
+_AMOUNT = r"(?:^|[^0-9])((?:[0-9]{1,3}(?:[ \x{A0}\x{202F}.][0-9]{3})+|[0-9]+)(?:,[0-9]{1,2})?)[ \x{A0}\x{202F}]*"
+
+MISREAD_NUMBER_AUDIT = f"""
+WITH {screened_rows(SINGLE_RUN)},
+texts AS (SELECT id, price_dh, surface_m2, details FROM typed JOIN staged_listings USING (id)),
+readings (id, field, staged_value, written) AS (
+    SELECT id, 'price', price_dh, regexp_extract(details, '{_AMOUNT}DH', 1, 'i') FROM texts
+    UNION ALL SELECT id, 'surface', surface_m2, regexp_extract(details, '{_AMOUNT}m²', 1, 'i') FROM texts
+)
+SELECT id, field, staged_value,
+    try_cast(replace(regexp_replace(written, '[^0-9,]', '', 'g'), ',', '.') AS DECIMAL(20, 2)) AS written_value,
+    id IN (SELECT id FROM inserted) AS inserted
+FROM readings
+WHERE written_value IS NOT NULL AND written_value IS DISTINCT FROM staged_value
+"""
+
+FEATURE_DRIFT = f"""
+WITH {screened_rows(SINGLE_RUN)},
+sides AS (SELECT false AS is_new, * FROM stored_listings UNION ALL SELECT true, * FROM inserted),
+numbers AS (
+    SELECT is_new, category, COLUMNS('price_|surface_|rooms|floor|property_')::DECIMAL(29, 11) FROM sides
+),
+shares AS (
+    SELECT *,
+        count(value) FILTER (NOT is_new) OVER up / nullif(count(value) FILTER (NOT is_new) OVER whole, 0) AS old_share,
+        count(value) FILTER (is_new) OVER up / nullif(count(value) FILTER (is_new) OVER whole, 0) AS new_share
+    FROM numbers UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (is_new, category))))
+    WINDOW whole AS (PARTITION BY category, feature), up AS (PARTITION BY category, feature ORDER BY value)
+)
+SELECT category, feature, count(value) FILTER (NOT is_new) AS old_values, count(value) FILTER (is_new) AS new_values,
+    avg((value IS NULL)::INT) FILTER (NOT is_new) AS old_null_share,
+    avg((value IS NULL)::INT) FILTER (is_new) AS new_null_share, max(abs(old_share - new_share)) AS distance
+FROM shares GROUP BY category, feature
+"""

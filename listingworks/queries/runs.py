@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from listingworks.config import DEFAULT_RUN_TIME
 from listingworks.functions.dates import instant
 from listingworks.operators import backups
-from listingworks.operators.joins import union_all
+from listingworks.operators.joins import union_all, union_labelled
 from listingworks.operators.links import without_ids_of
 from listingworks.operators.quality import row_counts
+from listingworks.plans.clean import clean_batch
 from listingworks.plans.nightly import RunFailed, StepHook, finish_run, run_nightly
+from listingworks.plans.publish import WarehouseVersions
 from listingworks.plans.recover import rebuild_clean, restore_backups
-from listingworks.queries.workspace import DIMENSIONS, STORE_TABLE_OF, new_store
+from listingworks.queries.workspace import DIMENSIONS, STORE_TABLE_OF, new_store, stored_dimensions
+from listingworks.schemas import PAGE_REPORT, PRICE, schema_of
 from listingworks.scratch import pin
 from listingworks.sources.inputs import Inputs
 
@@ -30,6 +33,14 @@ def nightly_run(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT
     return without_ids_of(store.clean.read().where(of_this_run), inputs.table("stored_listings").where(of_this_run))
 
 
+def nightly_page_report(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Do the nightly run, and return for every page why it was skipped or what became of its listings."""
+    inputs = Inputs(spark, data_dir)
+    store = new_store(inputs, "stored_listings", *DIMENSIONS)
+    run_nightly(store, inputs.text_table("result_pages"), inputs.table("category_urls"), run_time)
+    return store.report("page_report", PAGE_REPORT).read()
+
+
 def resume_failed_run(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +65,29 @@ def resume_failed_run(
     return union_all(sizes)
 
 
+def load_warehouse_atomically(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Rehearse a load that fails between two that succeed, and return what readers find after each of the three."""
+    inputs = Inputs(spark, data_dir)
+    store = new_store(inputs, "stored_listings")
+    versions = WarehouseVersions(spark, f"{store.root}/published")
+
+    def measure(attempt: int) -> DataFrame:
+        figures = F.count("*").alias("row_count"), F.sum("price_dh").alias("total_price")
+        sizes = {name: rows.to(schema_of(price_dh=PRICE)).agg(*figures) for name, rows in versions.read().items()}
+        return union_labelled("table_name", sizes).select(F.lit(attempt).alias("attempt"), "*")
+
+    versions.load(store.clean.read(), stored_dimensions(inputs))
+    found = [measure(1)]
+    clean_batch(store.clean, inputs.table("staged_listings"), run_time)
+    try:
+        versions.load(store.clean.read(), before_step=_interruption("features"))
+    except InterruptedError as failure:
+        log.warning("Attempt 2: %s", failure)
+    found.append(measure(2))
+    versions.load(store.clean.read())
+    return union_all([*found, measure(3)])
+
+
 def append_raw_backup(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 29)) -> DataFrame:
     """Back up the rows staged before ``cutoff``, append the later ones, and return the whole backup read back."""
     inputs = Inputs(spark, data_dir)

@@ -23,3 +23,21 @@ sizes (table_name, changes_in_attempt, earlier, later) AS (
 SELECT attempt, table_name, if(attempt < changes_in_attempt, earlier, later) AS row_count
 FROM (SELECT unnest([1, 2, 3]) AS attempt, * FROM sizes)
 """
+
+
+def _warehouse_sizes(clean: str) -> str:
+    return f"""
+    SELECT 'fact_annonces' AS table_name, count(*) AS row_count, sum(price_dh)::DECIMAL(28, 0) AS total_price
+    FROM {clean}
+    UNION ALL SELECT 'obt_annonces', count(*), sum(price_dh)::DECIMAL(28, 0) FROM {clean}
+    UNION ALL SELECT 'dim_localisation', count(*), NULL FROM (SELECT DISTINCT * FROM ({locations_after_load(clean)}))
+    UNION ALL SELECT 'dim_temps', count(*), NULL FROM ({dates_after_load(clean)})
+    UNION ALL SELECT 'dim_categories', count(*), NULL FROM ({categories_after_load(clean)})"""
+
+
+LOAD_WAREHOUSE_ATOMICALLY = f"""
+WITH {screened_rows(SINGLE_RUN)},
+clean AS (SELECT * FROM stored_listings UNION ALL SELECT * FROM inserted)
+SELECT unnest([1, 2]) AS attempt, * FROM ({_warehouse_sizes("stored_listings")})
+UNION ALL SELECT 3, * FROM ({_warehouse_sizes("clean")})
+"""

@@ -6,9 +6,11 @@ query carries on where it stopped and reads only the files that have arrived sin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingworks.schemas import CARD_RECORDS
 from listingworks.scratch import new_workspace
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.tables import Table
+from listingworks.sources.store import Store
+from listingworks.sources.tables import BatchTable, Table
 from listingworks.streaming import ingest, listings, monitors
 from listingworks.streaming.running import catch_up
 
@@ -16,16 +18,16 @@ from listingworks.streaming.running import catch_up
 def stream_pages_to_records(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The staging records of result pages, extracted as the pages arrive."""
     output, checkpoint = _folders(spark, workspace)
-    inputs, staging = Inputs(spark, data_dir), Table(spark, output, ingest.PAGE_RECORDS)
-    job = ingest.extract_pages(inputs.text_stream("result_pages"), inputs.table("category_urls"), staging)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    job = ingest.extract_pages(inputs.text_stream("result_pages"), inputs.table("category_urls"), store)
     catch_up(job, checkpoint)
-    return staging.read()
+    return store.traced_staging.read().select(*CARD_RECORDS.names).drop("id")
 
 
 def stream_new_links(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Each link that is not a stored listing, as it was first seen."""
     output, checkpoint = _folders(spark, workspace)
-    inputs, announced = Inputs(spark, data_dir), Table(spark, output, listings.NEW_LINKS)
+    inputs, announced = Inputs(spark, data_dir), BatchTable(spark, output, listings.NEW_LINKS)
     job = listings.announce_new_links(inputs.stream("staged_listings"), inputs.table("stored_listings"), announced)
     catch_up(job, checkpoint)
     return announced.read()
@@ -34,7 +36,7 @@ def stream_new_links(spark: SparkSession, data_dir: str, workspace: str | None =
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """One alert for each stored listing and each price at least five percent lower at which it showed up."""
     output, checkpoint = _folders(spark, workspace)
-    inputs, alerts = Inputs(spark, data_dir), Table(spark, output, listings.PRICE_DROPS)
+    inputs, alerts = Inputs(spark, data_dir), BatchTable(spark, output, listings.PRICE_DROPS)
     job = listings.alert_price_drops(inputs.stream("staged_listings"), inputs.table("stored_listings"), alerts)
     catch_up(job, checkpoint)
     return alerts.read()

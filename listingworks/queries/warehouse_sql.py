@@ -60,3 +60,17 @@ FROM stored_listings
 """
 
 PUBLISH_FACTS_TO_DATABASE = facts_of("stored_listings")
+
+# JDBC's calendar lacks the ten days that the Gregorian reform skipped.
+PUBLISH_WAREHOUSE_TO_DATABASE = f"""
+SELECT table_name, id, date_key,
+    if(full_date BETWEEN '1582-10-05' AND '1582-10-14', DATE '1582-10-15', full_date) AS full_date, year, month,
+    month_name, category, price_dh, city, district, surface_m2, rooms, bathrooms, floor, property_age_years,
+    price_per_m2
+FROM (
+    SELECT 'dim_localisation' AS table_name, * FROM ({GROW_LOCATION_DIMENSION})
+    UNION ALL BY NAME SELECT 'dim_temps' AS table_name, * FROM ({GROW_DATE_DIMENSION})
+    UNION ALL BY NAME SELECT 'dim_categories' AS table_name, category_name AS category FROM ({GROW_CATEGORY_DIMENSION})
+    UNION ALL BY NAME SELECT 'fact_annonces' AS table_name, * FROM ({PUBLISH_FACTS_TO_DATABASE})
+    UNION ALL BY NAME SELECT 'obt_annonces' AS table_name, * FROM ({REFRESH_FEATURE_TABLE}))
+"""

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from listingworks.parallel import run_together
@@ -36,6 +36,11 @@ def copy_inputs(inputs: Inputs, store: Store, *names: str) -> None:
     run_together(store.spark, *copies)
 
 
+def stored_dimensions(inputs: Inputs) -> dict[str, DataFrame]:
+    """The distinct rows of the three given dimensions, by the name of their warehouse table."""
+    return {STORE_TABLE_OF[name]: inputs.table(name).distinct() for name in DIMENSIONS}
+
+
 def new_table(spark: SparkSession, schema: StructType) -> Table:
     """An empty table in a new folder."""
     return Table(spark, new_workspace(spark), schema)

@@ -49,12 +49,18 @@ RAW_FIELDS = (
 CATEGORY_URLS = schema_of(category=TEXT, base_url=TEXT, enabled=BooleanType())
 RESULT_PAGES = schema_of(page_id=LONG, crawl_id=LONG, url=TEXT, html=TEXT, fetched_at=TIMESTAMP)
 SAVED_PAGES = schema_of(page_id=LONG, crawl_id=LONG, html=TEXT, size_bytes=LONG)
+PAGE_MANIFEST = schema_of(page_id=LONG, crawl_id=LONG, url=TEXT, fetched_at=TIMESTAMP)
+PAGE_STATUS = schema_of(page_id=LONG, crawl_id=LONG, category=TEXT, page_no=INT, status=TEXT)
+FETCHES = schema_of(*PAGE_STATUS, listings=LONG)
+PAGE_REPORT = schema_of(*PAGE_STATUS, staged=LONG, inserted=LONG, repeated=LONG, rejected=LONG)
+LISTING_SOURCES = schema_of(id=LONG, link=TEXT, page_id=LONG, card_pos=INT)
 LISTING_CARDS = schema_of(card_id=LONG, category=TEXT, link=TEXT, card_text=TEXT, date_hint=TEXT)
 BACKUP_FILES = schema_of(file_id=LONG, written_on=DATE, content=TEXT)
 
 RAW_RECORDS = schema_of(**dict.fromkeys(RAW_FIELDS, TEXT))
 STAGING = schema_of(StructField("id", LONG), *RAW_RECORDS, scraped_at=TIMESTAMP)
-TRACED_STAGING = schema_of(*schema_of(page_id=LONG, card_pos=INT), *STAGING)
+CARD_RECORDS = schema_of(*schema_of(page_id=LONG, card_pos=INT), *STAGING)
+TRACED_STAGING = schema_of(*CARD_RECORDS, extraction=TEXT)
 REJECTED_ROWS = schema_of(*STAGING, reason=TEXT)
 
 BACKUP_POSITION = schema_of(file_id=LONG, written_on=DATE, record_pos=INT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listingworks.functions.text import first_match
+from listingworks.sources.folders import exists, write_file
 
 # A fixed line separator stops the reader from guessing one and rewriting carriage returns inside values. The escape
 # of the escape is set because its default is the NUL character, which the reader would then swallow.
@@ -38,14 +39,22 @@ class CsvFolder:
         reader = self.spark.read.schema(self.schema).options(multiLine=True, recursiveFileLookup=True, **_DIALECT)
         return reader.csv(self.path)
 
-    def for_day(self, day: date) -> "CsvFolder":
-        """The subfolder for one day's files. Unlike a file's modification time, its name survives copying."""
-        return CsvFolder(self.spark, f"{self.path}/{day.isoformat()}", self.schema)
+    def for_run(self, day: date, name: str) -> "CsvFolder":
+        """The subfolder for one run's files. Unlike a file's modification time, the day in its path survives copying."""
+        return CsvFolder(self.spark, f"{self.path}/{day.isoformat()}/{name}", self.schema)
+
+    def seal(self) -> None:
+        """Record that the folder holds all that it should."""
+        write_file(self.spark, f"{self.path}/_SEALED", b"")
+
+    def is_sealed(self) -> bool:
+        """Whether ``seal`` was called since the folder was last overwritten."""
+        return exists(self.spark, f"{self.path}/_SEALED")
 
     def files(self) -> DataFrame:
         """Each file unparsed, for recovery: ``file_id`` (the hash of its path), ``written_on`` and ``content``."""
         files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        folder_day = first_match(F.col("path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\z").try_cast("date")
+        folder_day = first_match(F.col("path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/[^/]+){1,2}\z").try_cast("date")
         return files.select(
             F.xxhash64("path").alias("file_id"),
             F.coalesce(folder_day, F.col("modificationTime").cast("date")).alias("written_on"),

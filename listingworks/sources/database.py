@@ -2,12 +2,17 @@
 
 import logging
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import pairwise
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from listingworks.parallel import run_together
 from listingworks.scratch import new_workspace
 
 log = logging.getLogger(__name__)
@@ -34,9 +39,12 @@ def configured_url(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table with a numeric, unique ``key`` column.
+    """A database table. Every change to it takes effect as a whole or not at all.
+
+    JDBC has no dates from 5 to 14 October 1582, and stores them as the 15th.
 
     Attributes:
+        key: A column of whole numbers by which a scan is split. A small table needs none.
         properties: Further JDBC options, such as ``user`` and ``password``.
         connections: The most connections that a read or write opens at once.
     """
@@ -44,41 +52,103 @@ class DatabaseTable:
     spark: SparkSession
     url: str = field(repr=False)
     name: str
-    key: str
+    key: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def replace(self, rows: DataFrame) -> int:
-        """Create the table if it is missing, replace its contents, and return the number of rows.
+    def create(self, like: DataFrame) -> None:
+        """Create the table with the columns of ``like``, all nullable, unless it exists."""
+        self._write(self.spark.createDataFrame([], like.schema.toNullable()).limit(0), "ignore")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table if it is missing, and replace its contents. Its grants and indexes stay."""
+        change_together(replacing=[(self, rows)])
 
-        An existing table is truncated, so its grants and indexes stay. Each task commits on its own, and one that
-        is lost just after committing runs again; a count afterwards reveals that, and the load is then repeated.
-        """
+    def append(self, rows: DataFrame) -> None:
+        """Create the table if it is missing, and add rows."""
+        change_together(appending=[(self, rows)])
+
+    def read(self) -> DataFrame:
+        """The whole table, scanned in parallel by ranges of its key that hold about equally many rows."""
+        options = {**self.properties, "fetchsize": str(ROWS_PER_BATCH), "preferTimestampNTZ": "true"}
+        return self.spark.read.jdbc(self.url, self.name, predicates=self._ranges() or None, properties=options)
+
+    def _ranges(self) -> list[str]:
+        if self.key is None:
+            return []
+        key, source = f'"{self.key}"', f'FROM {self.name} WHERE "{self.key}" IS NOT NULL'
+        with self._transaction() as statement:
+            count = _number(statement, f"SELECT COUNT(*) {source}")
+            nth_key = f"SELECT {key} {source} ORDER BY {key} OFFSET {{}} ROWS FETCH FIRST 1 ROW ONLY"
+            ranks = {count * part // self.connections for part in range(self.connections)} - {0}
+            cuts = sorted({_number(statement, nth_key.format(rank)) for rank in ranks})
+        inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
+        return cuts and [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _fill(self, rows: DataFrame) -> None:
+        """Each task commits on its own, and one that is lost just after that runs again. A count reveals it."""
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            self._overwrite(rows)
-            (found,) = self._select_one("COUNT(*) AS row_count")
-            if found == expected:
-                return expected
-            log.warning("%s holds %d rows in place of %d", self.name, found, expected)
+            self._write(rows, "append")
+            with self._transaction() as statement:
+                if (found := _number(statement, f"SELECT COUNT(*) FROM {self.name}")) == expected:
+                    return
+                log.warning("%s holds %d rows in place of %d", self.name, found, expected)
+                statement.execute(f"DELETE FROM {self.name}")
         raise RuntimeError(f"{self.name} held a wrong number of rows after each of {WRITE_ATTEMPTS} loads.")
 
-    def read(self) -> DataFrame:
-        """The whole table, scanned in parallel by ranges of its key."""
-        lowest, highest = self._select_one(f'MIN("{self.key}") AS lowest, MAX("{self.key}") AS highest')
-        reader = self._reader().options(dbtable=self.name, fetchsize=ROWS_PER_BATCH, preferTimestampNTZ=True)
-        if lowest is not None:
-            reader = reader.options(
-                partitionColumn=self.key, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-            )
-        return reader.load()
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.format("jdbc").mode("overwrite").options(url=self.url, **self.properties)
-        writer.save(dbtable=self.name, truncate=True, batchsize=ROWS_PER_BATCH, numPartitions=self.connections)
-
-    def _select_one(self, aggregates: str) -> tuple:
-        return tuple(self._reader().load(query=f"SELECT {aggregates} FROM {self.name}").first())
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+    def _drop(self) -> None:
+        with self._transaction() as statement:
+            statement.execute(f"DROP TABLE {self.name}")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.format("jdbc").mode(mode).options(url=self.url, **self.properties)
+        writer.save(dbtable=self.name, batchsize=ROWS_PER_BATCH, numPartitions=self.connections)
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        """A JDBC statement whose work is committed if the block ends without an error."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as statement:
+                    yield statement
+                connection.commit()
+            finally:
+                connection.rollback()
+
+
+Change = tuple[DatabaseTable, DataFrame]
+
+
+def change_together(appending: Sequence[Change] = (), replacing: Sequence[Change] = ()) -> None:
+    """Change several tables of one database, so that a failure at any point leaves them all as they were.
+
+    Tasks fill a side table for each. Then one transaction copies the rows over inside the database.
+    """
+    changes = [*appending, *replacing]
+    statements = [f"DELETE FROM {table.name}" for table, _ in replacing]
+    with ExitStack() as cleanup:
+        fills = []
+        for table, rows in changes:
+            side = replace(table, name=f"{table.name}_{uuid.uuid4().hex[:12]}")
+            table.create(rows)
+            side.create(rows)
+            cleanup.callback(side._drop)
+            fills.append(partial(side._fill, rows))
+            columns = ", ".join(f'"{column}"' for column in rows.columns)
+            statements.append(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {side.name}")
+        first, _ = changes[0]
+        run_together(first.spark, *fills)
+        with first._transaction() as statement:
+            for sql in statements:
+                statement.execute(sql)
+
+
+def _number(statement, sql: str) -> int:
+    with closing(statement.executeQuery(sql)) as result:
+        result.next()
+        return result.getLong(1)

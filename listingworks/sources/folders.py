@@ -27,6 +27,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what a folder holds, or none if it is missing."""
+    file_system, location = hadoop_path(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = hadoop_path(spark, path)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingworks.functions.text import first_match
-from listingworks.schemas import SAVED_PAGES
+from listingworks.operators.pages import require_addresses
+from listingworks.schemas import RESULT_PAGES, SAVED_PAGES
 from listingworks.sources.tables import Table
 
 _PAGE_PATH = r"/(-?[0-9]+)/(-?[0-9]+)\.html\z"
@@ -30,3 +31,19 @@ def import_saved_pages(spark: SparkSession, folder: str, table_path: str) -> Tab
     pages = Table(spark, table_path, SAVED_PAGES)
     pages.insert_missing(read_saved_pages(spark, folder).hint("rebalance"), ["page_id"])
     return pages
+
+
+def import_fetches(folder: str, manifest: DataFrame, table_path: str) -> DataFrame:
+    """Add the fetches of a ``PAGE_MANIFEST`` with their files to a table of result pages, and return them from there.
+
+    A fetch whose file is missing or empty has no HTML, and so no cards.
+
+    Raises:
+        ValueError: Before anything is written, if a fetch has no address or a file is not in the manifest.
+    """
+    spark, key = manifest.sparkSession, ["page_id", "crawl_id"]
+    fetches = manifest.join(read_saved_pages(spark, folder), key, "full")
+    require_addresses(fetches)
+    pages = Table(spark, table_path, RESULT_PAGES)
+    pages.insert_missing(fetches, key)
+    return pages.read().join(manifest, key, "left_semi")

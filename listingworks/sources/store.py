@@ -46,8 +46,9 @@ class Store:
         self.facts = self.tables["fact_annonces"]
         self.features = self.tables["obt_annonces"]
 
-        # The staging table along with each row's page and card position, which are null for rows loaded by hand.
+        # The staging table with each row's page, card position and extraction, which are null for rows loaded by hand.
         self.traced_staging = Table(spark, self.staging.path, schemas.TRACED_STAGING)
+        self.fetches = Table(spark, f"{self.root}/staging/fetches", schemas.FETCHES)
         self.restored = Table(spark, f"{self.root}/staging/restored_annonces", schemas.RESTORED_RECORDS)
         self.rejected_rows = Table(spark, f"{self.root}/quarantine/rejected_rows", schemas.REJECTED_ROWS)
         self.broken_records = Table(spark, f"{self.root}/quarantine/broken_records", schemas.BROKEN_RECORDS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listingworks.operators.joins import join_null_safe
-from listingworks.schemas import INT, schema_of
+from listingworks.schemas import INT, LONG, schema_of
 from listingworks.sources.folders import exists, make_folder
 
 
@@ -46,9 +46,12 @@ class Table:
         rows.to(self.schema).write.mode("append").parquet(self.location)
         self._refresh_catalog()
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys the table lacks. The keys must be unique and non-null within ``rows``."""
-        self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"))
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], among: Column | str = "true") -> None:
+        """Add the rows whose keys the table lacks. The keys must be unique and non-null within ``rows``.
+
+        ``among`` narrows down the stored rows that could match, so that the others need not be read.
+        """
+        self.append(rows.join(self.read().where(among).select(*keys), list(keys), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the contents. ``rows`` may derive from them, and they stay readable if the job fails."""
@@ -102,6 +105,45 @@ class KeyedTable:
         return _read_or_empty(self.spark, self.path, schema_of(*self.schema, shard=INT))
 
 
+@dataclass(frozen=True)
+class BatchTable:
+    """The output of a stream, in one partition per batch. A replayed batch replaces its own rows and reads no others."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return _read_or_empty(self.spark, self.path, schema_of(*self.schema, batch=LONG)).drop("batch")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        _overwrite_partitions(rows.to(self.schema).withColumn("batch", F.lit(batch_id)), "batch", self.path)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table with one current row per key, whose upserts only append. The row with the highest ``version`` counts."""
+
+    changes: Table
+    keys: Sequence[str]
+    version: str
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        latest = F.max_by(F.struct(*self.changes.schema.names), self.version)
+        return self.changes.read().groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store newer versions. Doing so twice changes nothing more."""
+        self.changes.append(rows)
+
+    def compact(self) -> None:
+        """Rewrite the table without its outdated rows."""
+        self.changes.replace(self.read())
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema]
     return spark.range(0).selectExpr(*nulls)

@@ -1,46 +1,103 @@
 """The extraction and load jobs, run on files as they land."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from listingworks.config import DEFAULT_RULES, NIGHTLY_PAGE_LIMIT, CleaningRules
+from listingworks.config import DEFAULT_RULES, NIGHTLY_PAGE_LIMIT, NIGHTLY_START, CleaningRules
+from listingworks.functions.dates import calendar_day
 from listingworks.operators.extraction import extract_records
-from listingworks.operators.pages import explode_cards, read_cards, tag_pages
+from listingworks.operators.pages import explode_cards, read_cards, require_addresses, tag_pages
 from listingworks.plans.clean import clean_deliveries
-from listingworks.plans.load import extend_warehouse
-from listingworks.schemas import TRACED_STAGING, schema_of
+from listingworks.plans.extract import stage_records
+from listingworks.plans.load import extend_warehouse, reconcile_warehouse
+from listingworks.plans.nightly import StepHook, finish_run, last_staged_at, run_nightly
+from listingworks.sources.folders import exists, write_file
 from listingworks.sources.store import Store
-from listingworks.sources.tables import Table
-
-PAGE_RECORDS = schema_of(*(field for field in TRACED_STAGING if field.name != "id"))
 
 
 def extract_pages(
-    pages: DataFrame, categories: DataFrame, staging: Table, page_limit: int = NIGHTLY_PAGE_LIMIT
+    pages: DataFrame, categories: DataFrame, store: Store, page_limit: int = NIGHTLY_PAGE_LIMIT
+) -> DataStreamWriter:
+    """Append the cards of arriving pages to the store's staging table, where ``finish_run`` finds them.
+
+    Pages arrive in any order, so an empty one stops nothing. Each batch is one extraction. A replay finds it in
+    staging, or else in the backup, so a restart neither loses nor repeats a card and no id changes.
+    """
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        require_addresses(batch)
+        name, tagged = _batch_name(batch, batch_id), tag_pages(batch, categories.where("enabled"), page_limit)
+        if _was_begun(store, name) and _was_staged(store, name, tagged):
+            return
+        cards = read_cards(explode_cards(tagged)).withColumnRenamed("fetched_at", "scraped_at")
+        stage_records(store, extract_records(cards, keep=["page_id", "card_pos", "scraped_at"]), name)
+
+    return pages.writeStream.foreachBatch(stage)
+
+
+def run_daily(
+    pages: DataFrame,
+    categories: DataFrame,
+    store: Store,
+    rules: CleaningRules = DEFAULT_RULES,
+    before_step: StepHook | None = None,
 ) -> DataStreamWriter:
-    """Append the cards of arriving pages to a table of ``PAGE_RECORDS`` that nothing else writes to.
+    """Give each calendar day's pages a nightly run of their own as they land. A day's files must appear together.
 
-    Pages arrive in any order, so an empty one stops nothing and the job needs no state. The file sink records which
-    files each batch wrote, so a restart neither loses nor repeats a card.
+    After a failure, the interrupted day is finished first under its own date, and finished days are skipped.
     """
-    cards = read_cards(explode_cards(tag_pages(pages, categories.where("enabled"), page_limit)))
-    stamped = cards.withColumnRenamed("fetched_at", "scraped_at")
-    records = extract_records(stamped, keep=["page_id", "card_pos", "scraped_at"])
-    return records.select(*PAGE_RECORDS.names).writeStream.format("parquet").option("path", staging.location)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not store.staging.read().isEmpty():
+            finish_run(store, last_staged_at(store), rules, before_step)
+        name, fetched_on = _batch_name(batch, batch_id), calendar_day("fetched_at")
+        for (day,) in sorted(batch.select(fetched_on).distinct().collect()):
+            if not store.raw_backup.for_run(day, name).is_sealed():
+                run_time = datetime.combine(day, NIGHTLY_START)
+                run_nightly(store, batch.where(fetched_on == day), categories, run_time, rules, before_step, name)
+
+    return pages.writeStream.foreachBatch(run)
 
 
 def load_deliveries(staged: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES) -> DataStreamWriter:
-    """Clean and warehouse staged rows as they are delivered.
+    """Bring the warehouse in line with the clean table now, and then clean and add staged rows as they are delivered.
 
     A delivery is one day's crawl. Its fences come from all of its rows, so its files must appear together, for
     instance by renaming a finished folder, and the source must not limit the files per batch. Deliveries that wait
     together are still cleaned day by day. The clean table itself remembers links and ids, so a replayed batch adds
-    nothing and no link ever expires; the sender must never use an id twice.
+    nothing and no link ever expires; the sender must never use an id twice. Only a replay reads facts or features.
     """
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        earlier = store.clean.read()
-        extend_warehouse(store, earlier, clean_deliveries(store.clean, batch, rules))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        is_replay = _was_begun(store, _batch_name(batch, batch_id))
+        added = clean_deliveries(store.clean, batch, rules)
+        if is_replay:
+            reconcile_warehouse(store, store.clean.read())
+        else:
+            extend_warehouse(store, added)
 
+    reconcile_warehouse(store, store.clean.read())
     # Spark cannot prune columns across foreachBatch, and the card text is by far the widest.
     return staged.drop("details").writeStream.foreachBatch(load)
+
+
+def _batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a replay shares and a batch of any other checkpoint does not."""
+    return f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def _was_begun(store: Store, name: str) -> bool:
+    """Whether an earlier attempt began this batch. From now on one has."""
+    marker = f"{store.root}/checkpoints/begun/{name}"
+    if not (found := exists(store.spark, marker)):
+        write_file(store.spark, marker, b"")
+    return found
+
+
+def _was_staged(store: Store, name: str, tagged: DataFrame) -> bool:
+    days = tagged.select(calendar_day("fetched_at")).distinct().collect()
+    is_backed_up = any(store.raw_backup.for_run(day, name).is_sealed() for (day,) in days)
+    return is_backed_up or not store.traced_staging.read().where(F.col("extraction") == name).isEmpty()

@@ -3,16 +3,17 @@
 Every job aggregates a batch per link before it joins or stores anything, so a sponsored link makes no hot task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.operators.fences import with_price
-from listingworks.operators.joins import union_all
-from listingworks.operators.links import LINK_KEYS, first_per_link, history_touched_by, with_link_key, without_links_of
+from listingworks.operators.joins import broadcast_if_small
+from listingworks.operators.links import LINK_KEYS, history_touched_by, with_link_key, without_links_of
 from listingworks.schemas import LONG, PRICE, PRICE_CHANGE, TEXT, TIMESTAMP, schema_of
-from listingworks.sources.tables import KeyedTable, Table
+from listingworks.scratch import pin
+from listingworks.sources.tables import BatchTable, ChangeLog, Table
 
 NEW_LINKS = schema_of(link=TEXT, id=LONG, category=TEXT, price=TEXT, scraped_at=TIMESTAMP)
 PRICE_DROPS = schema_of(id=LONG, new_price=PRICE, link=TEXT, stored_price=PRICE, drop_dh=PRICE_CHANGE)
@@ -27,51 +28,59 @@ LISTING_STATES = schema_of(
 )
 
 
-def announce_new_links(sightings: DataFrame, stored: DataFrame, announced: Table) -> DataStreamWriter:
-    """Append the first sighting of each link that is not a stored listing to a table of ``NEW_LINKS``.
+def announce_new_links(sightings: DataFrame, stored: DataFrame, announced: BatchTable) -> DataStreamWriter:
+    """Write the first sighting of each link that is not a stored listing to a table of ``NEW_LINKS``."""
 
-    That table is also the job's memory, so a replayed batch announces nothing twice.
-    """
-
-    def announce(batch: DataFrame, _batch_id: int) -> None:
-        seen = union_all(rows.select("id", "link") for rows in (stored, announced.read()))
-        announced.append(without_links_of(first_per_link(batch), history_touched_by(batch, seen)))
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        unseen = pin(batch)
+        announced.write(without_links_of(with_link_key(unseen), history_touched_by(unseen, stored)), batch_id)
 
-    return sightings.where(F.col("link").isNotNull()).select(*NEW_LINKS.names).writeStream.foreachBatch(announce)
+    first = F.min(F.struct("id", "category", "price", "scraped_at")).alias("first")
+    firsts = _once_per_key(sightings.where(F.col("link").isNotNull()), ["link"], first).select("link", "first.*")
+    return firsts.writeStream.outputMode("update").foreachBatch(announce)
 
 
 def alert_price_drops(
     sightings: DataFrame,
     stored: DataFrame,
-    alerts: Table,
+    alerts: BatchTable,
     drop_percent: int = 5,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """Append to a table of ``PRICE_DROPS`` when a stored listing shows a sale price at least that much lower.
 
-    Each listing alerts once per new price. The table is also the job's memory of what it has sent.
+    Each listing alerts once per new price.
     """
     new_price, stored_price = F.col("new_price"), F.col("stored_price")
     listings = stored.select("id", "link", F.col("price_dh").alias("stored_price"))
-    is_drop = (new_price > rules.price_floor) & (new_price * 100 <= stored_price * (100 - drop_percent))
+    is_drop = new_price * 100 <= stored_price * (100 - drop_percent)
 
-    def alert(batch: DataFrame, _batch_id: int) -> None:
-        drops = batch.distinct().join(listings, "link").where(is_drop)
-        alerts.insert_missing(drops.withColumn("drop_dh", stored_price - new_price), ["id", "new_price"])
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        drops = listings.join(broadcast_if_small(batch), "link").where(is_drop)
+        alerts.write(drops.withColumn("drop_dh", stored_price - new_price), batch_id)
 
-    return with_price(sightings).select("link", F.col("price_dh").alias("new_price")).writeStream.foreachBatch(alert)
+    offers = with_price(sightings).select("link", F.col("price_dh").alias("new_price"))
+    offers = offers.where(F.col("link").isNotNull() & (new_price > rules.price_floor))
+    return _once_per_key(offers, ["link", "new_price"]).writeStream.outputMode("update").foreachBatch(alert)
 
 
-def listing_state_table(spark: SparkSession, path: str, shards: int = 8) -> KeyedTable:
-    """The table for ``track_listings``. Choose about one shard per gigabyte, and never change the number."""
-    return KeyedTable(spark, path, LISTING_STATES, ["link"], F.pmod(F.hash("link"), F.lit(shards)))
+def listing_state_table(spark: SparkSession, path: str) -> ChangeLog:
+    """The table for ``track_listings``. A link's number of sightings only ever rises, so it orders its versions."""
+    return ChangeLog(Table(spark, path, LISTING_STATES), ["link"], "sightings")
 
 
-def track_listings(sightings: DataFrame, states: KeyedTable) -> DataStreamWriter:
+def track_listings(sightings: DataFrame, states: ChangeLog, compact_every: int = 100) -> DataStreamWriter:
     """Keep each link's latest and lowest price, first and last sighting, and number of sightings up to date.
 
-    The totals live in Spark's state store and reach the table whole, so a replayed batch counts once.
+    The totals live in Spark's state store and reach the table whole, so a replayed batch counts once. A batch writes
+    only the links that it changed, and the table is compacted once in ``compact_every`` batches.
     """
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        states.upsert(changed)
+        if (batch_id + 1) % compact_every == 0:
+            states.compact()
+
     latest = F.max(F.struct("scraped_at", "id", "price_dh"))
     totals = (
         with_link_key(with_price(sightings.where(F.col("link").isNotNull())))
@@ -85,4 +94,15 @@ def track_listings(sightings: DataFrame, states: KeyedTable) -> DataStreamWriter
             F.count("*").alias("sightings"),
         )
     )
-    return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: states.upsert(changed))
+    return totals.writeStream.outputMode("update").foreachBatch(publish)
+
+
+def _once_per_key(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """In update mode, one row per key in the batch that first holds it. The state store remembers the keys.
+
+    ``dropDuplicates`` would send every row of a frequent key to one task, whereas an aggregate reduces them first.
+    In a stream, the current time is that of the batch, and a replay keeps it.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    by_key = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    return by_key.agg(is_new.alias("is_new"), *aggregates).where("is_new").drop("is_new")

@@ -6,7 +6,7 @@ from urllib.parse import urljoin
 
 from listingworks.queries import cards_sql, cleaning_sql
 from listingworks.schemas import CLEAN, LISTING_CARDS, RAW_FIELDS, STAGING
-from tests.support import arrow_table, read_rows, run_sql
+from tests.support import RUN_TIME, arrow_table, read_rows, run_sql
 
 BLOCK_TAGS = {"div", "p", "li", "ul", "br", "h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -97,6 +97,12 @@ def records_of(data_dir, pages):
     ]
 
 
+def nightly_records(data_dir, pages=None, run_time=RUN_TIME):
+    """What a nightly run stages from the given tagged pages, by default all."""
+    kept = kept_pages(tagged_pages(data_dir) if pages is None else pages)
+    return [{**record, "scraped_at": run_time} for record in records_of(data_dir, kept)]
+
+
 def listings_from(data_dir, records, stored):
     """The listings, without ids, that cleaning the records in the given order adds to the stored ones."""
     first_id = max((row["id"] for row in stored), default=0) + 1

@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from listingworks.config import CleaningRules, SurfaceBand
-from listingworks.operators import fences, market, quality, quantiles
+from listingworks.operators import audits, fences, market, quality, quantiles
 from listingworks.operators.joins import BROADCAST_LIMIT_SETTING
 from listingworks.plans import load
 from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
 from listingworks.queries import cleaning, cleaning_sql
+from listingworks.queries.quality import find_orphan_facts
 from listingworks.sources.inputs import Inputs
 from tests.support import (
     RUN_TIME,
@@ -99,6 +100,24 @@ def test_quarantine_keeps_each_dropped_row_whole_and_once(spark, store, batch):
     assert_same_rows(rejected.drop("reason"), batch.where("id NOT IN (1, 4, 9)"))
 
 
+def test_the_number_of_orphans_is_reported(spark, odd_dir, caplog):
+    without_location = sum(values_of(find_orphan_facts(spark, odd_dir), "no_location"))
+    assert without_location > 0 and f"orphaned_records: {without_location}" in caplog.messages
+
+
+def test_rows_without_an_id_are_refused(spark, store):
+    with pytest.raises(ValueError, match="1 rows of the batch have no id"):
+        clean_batch(store.clean, staged_frame(spark, staged_row(1), staged_row(None)), RUN_TIME)
+
+
+def test_amounts_are_reread_as_a_person_would(spark):
+    texts = ["Étage 3\n650 000 DH", "1\u202f200 M²", "85,5 m²", "1.250.000,75dhs", "900 000 DH 90 m²", f"{'9' * 19} DH"]
+    staged = staged_frame(spark, *(staged_row(id, details=text) for id, text in enumerate([*texts, None])))
+    misread = audits.misread_numbers(staged, clean_frame(spark, clean_row(1)))
+    expected = [(0, 650_000, False), (1, 1200, True), (2, 85.5, False), (3, 1_250_000.75, False)]
+    assert values_of(misread, "id", "written_value", "inserted") == expected
+
+
 def test_rules_can_be_changed(store, batch):
     rules = CleaningRules(price_floor=50_000, fence_width=100, surface_bands=(SurfaceBand("Maison", above=10),))
     clean_batch(store.clean, batch, RUN_TIME, rules)

@@ -1,25 +1,34 @@
 """Whole runs, failed runs and recovery from backups."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
+from listingworks.operators.cleaning import CONFLICTS
 from listingworks.plans import load
 from listingworks.plans.extract import stage_pages
 from listingworks.plans.nightly import RunFailed, finish_run, run_nightly
 from listingworks.plans.recover import rebuild_clean, restore_backups
-from listingworks.queries import runs
+from listingworks.queries import cleaning_sql, runs
+from listingworks.queries.pages import crawl_health
+from listingworks.schemas import PAGE_REPORT, STAGING
+from listingworks.sources.csv_folders import CsvFolder
 from listingworks.sources.inputs import Inputs
 from listingworks.sources.store import Store
+from listingworks.sources.tables import Table
 from tests import brute_force
 from tests.support import (
     RUN_TIME,
+    arrow_table,
     assert_same_rows,
     clean_frame,
     clean_row,
+    crashing_after,
     failing_once,
     read_rows,
     rows_of,
+    run_sql,
     staged_frame,
     staged_row,
     values_of,
@@ -30,8 +39,7 @@ def test_the_nightly_run_adds_what_a_row_by_row_version_adds(spark, data_dir):
     added = runs.nightly_run(spark, data_dir)
 
     stored = read_rows(data_dir, "stored_listings")
-    records = brute_force.records_of(data_dir, brute_force.kept_pages(brute_force.tagged_pages(data_dir)))
-    expected = brute_force.listings_from(data_dir, [{**record, "scraped_at": RUN_TIME} for record in records], stored)
+    expected = brute_force.listings_from(data_dir, brute_force.nightly_records(data_dir), stored)
     assert_same_rows(added.drop("id"), expected)
     assert len({*values_of(added, "id"), *values_of(stored, "id")}) == len(expected) + len(stored)
 
@@ -39,6 +47,7 @@ def test_the_nightly_run_adds_what_a_row_by_row_version_adds(spark, data_dir):
 def test_a_second_nightly_run_adds_nothing_and_all_layers_agree(spark, store, odd_dir):
     inputs = Inputs(spark, odd_dir)
     pages, categories, stored = map(inputs.table, ("result_pages", "category_urls", "stored_listings"))
+    stored = stored.union(clean_frame(spark, clean_row(2**63 - 1)))
     store.clean.append(stored)
     run_nightly(store, pages, categories, RUN_TIME)
     after_first = rows_of(store.clean.read())
@@ -50,7 +59,11 @@ def test_a_second_nightly_run_adds_nothing_and_all_layers_agree(spark, store, od
     assert_same_rows(store.clean.read().join(stored, "id", "left_semi"), stored)
     assert {table.read().count() for table in (store.facts, store.features, store.clean_export)} == {len(after_first)}
     assert sum(values_of(reports["market_summary"], "listings_count")) == len(after_first)
-    assert reports.keys() == {"market_summary", "layer_counts", "missing_districts", "orphans", "price_sanity"}
+    assert reports.keys() == {
+        *("market_summary", "layer_counts", "missing_districts", "orphans", "price_sanity"),
+        *("page_report", "crawl_health", "listing_sources"),
+    }
+    assert_same_rows(reports["crawl_health"], crawl_health(spark, odd_dir))
     assert spark.table(store.staging.name).isEmpty()
 
 
@@ -80,20 +93,72 @@ def test_tasks_that_die_halfway_stage_every_card_once(spark, store, odd_dir):
     assert len(set(values_of(staged, "id"))) == store.raw_backup.read().count() == len(records)
 
 
-def test_a_current_warehouse_is_extended_and_a_stale_one_is_loaded_afresh(spark, store):
-    first, second, third = (clean_frame(spark, clean_row(id, district=f"Sector {id}")) for id in (1, 2, 3))
-    load.load_warehouse(store, first)
-    earlier_files = set(store.facts.read().inputFiles())
-
-    load.extend_warehouse(store, first, second)
-
-    assert earlier_files < set(store.facts.read().inputFiles())
-    assert [table.read().count() for table in (store.locations, store.facts, store.features)] == [2, 2, 2]
-
-    load.extend_warehouse(store, clean_frame(spark, clean_row(1, 700_000)).union(second), third)
-
-    for table in (store.facts, store.features):
-        assert values_of(table.read(), "price_dh") == [700_000, 900_000, 900_000]
+def test_reconciling_repairs_what_lags_and_leaves_the_rest(spark, store):
+    clean = clean_frame(spark, *(clean_row(id, district=f"Sector {id}") for id in (1, 2)))
+    load.refresh_facts(store, clean)
+    load.refresh_features(store, clean_frame(spark, clean_row(1), clean_row(2)))
+    fact_files = store.facts.read().inputFiles()
+
+    load.reconcile_warehouse(store, clean)
+
+    assert store.facts.read().inputFiles() == fact_files
+    for table in (store.locations, store.features):
+        assert values_of(table.read(), "district") == ["Sector 1", "Sector 2"]
+
+
+def test_every_page_is_accounted_for(spark, odd_dir):
+    report = rows_of(runs.nightly_page_report(spark, odd_dir))
+
+    tagged, records = brute_force.tagged_pages(odd_dir), brute_force.nightly_records(odd_dir)
+    staged = arrow_table(({**record, "id": 10**6 + number} for number, record in enumerate(records)), STAGING)
+    rejected = run_sql(odd_dir, cleaning_sql.QUARANTINE_REJECTED_ROWS, staged_listings=staged).to_pylist()
+    fates = {row["id"] - 10**6: "repeated" if row["reason"] in CONFLICTS else "rejected" for row in rejected}
+    counts = Counter((record["page_id"], fates.get(number, "inserted")) for number, record in enumerate(records))
+    statuses = {page["page_id"]: "after_stop" if page["cards"] else "empty" for page in tagged}
+    statuses |= {page["page_id"]: "kept" for page in brute_force.kept_pages(tagged)}
+    assert values_of(report, "page_id") == values_of(read_rows(odd_dir, "result_pages"), "page_id")
+    assert len(set(values_of(report, "status"))) == 5
+    for row in report:
+        assert row["status"] == statuses.get(row["page_id"], "out_of_range" if row["category"] else "no_category")
+        expected = {fate: counts[row["page_id"], fate] for fate in ("inserted", "repeated", "rejected")}
+        assert row == row | expected | {"staged": sum(expected.values())}
+
+
+def contents_of(store):
+    """Everything that a run leaves behind."""
+    kept = [*store.tables.values(), store.raw_backup, store.clean_export, store.rejected_rows, store.fetches]
+    return [sorted(map(repr, rows_of(table.read()))) for table in [*kept, store.report("page_report", PAGE_REPORT)]]
+
+
+def test_a_run_that_crashes_after_each_write_in_turn_ends_like_an_undisturbed_one(spark, store, odd_dir, tmp_path):
+    pages, categories = map(Inputs(spark, odd_dir).table, ("result_pages", "category_urls"))
+    undisturbed = Store(spark, str(tmp_path / "undisturbed"), f"undisturbed_{store.prefix}")
+    run_nightly(undisturbed, pages, categories, RUN_TIME)
+    writes = [
+        (Table, "replace", "fetches"),
+        (Table, "append", "raw_annonces"),
+        (CsvFolder, "overwrite", "raw_backup"),
+        (Table, "append", "clean/annonces"),
+        (Table, "replace", "fact_annonces"),
+        (CsvFolder, "overwrite", "clean_export"),
+        (Table, "append", "rejected_rows"),
+        (Table, "truncate", "fetches"),
+    ]
+
+    for write in writes:
+        with crashing_after(*write), pytest.raises(RunFailed):
+            run_nightly(store, pages, categories, RUN_TIME)
+    finish_run(store, RUN_TIME)
+
+    assert contents_of(store) == contents_of(undisturbed)
+    assert store.raw_backup.read().count() == store.clean.read().count() + store.rejected_rows.read().count()
+
+
+def test_rows_left_for_the_next_night_keep_their_dates(spark, store, empty_dir):
+    store.staging.append(staged_frame(spark, staged_row(1, date_posted="il y a 2 jours")))
+    no_pages = map(Inputs(spark, empty_dir).table, ("result_pages", "category_urls"))
+    run_nightly(store, *no_pages, datetime(2026, 4, 5))
+    assert values_of(store.facts.read(), "date_key") == [20260329]
 
 
 def test_restored_records_match_a_character_by_character_reader(spark, data_dir):

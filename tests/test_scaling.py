@@ -11,8 +11,11 @@ from listingworks.operators import cleaning as cleaning_operators
 from listingworks.operators import reposts, valuation, warehouse
 from listingworks.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from listingworks.operators.links import history_touched_by
+from listingworks.operators.pages import tag_pages
+from listingworks.plans.clean import preview_batch
 from listingworks.queries import cards, cleaning, history, market, pages
-from tests.support import clean_frame, clean_row, session_settings, staged_frame, staged_row, values_of
+from listingworks.sources.inputs import Inputs
+from tests.support import RUN_TIME, clean_frame, clean_row, session_settings, staged_frame, staged_row, values_of
 
 # The JVM never compiles a method longer than this, and interprets it for every row.
 JIT_METHOD_LIMIT = 8000
@@ -34,6 +37,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """A session that neither forces the splitting of hot keys nor broadcasts by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def many(row, count, **expressions):
     """Copies of a one-row frame with ids from 0, spread over several partitions and varied by SQL expressions."""
     copies = row.withColumn("id", F.expr(f"explode(sequence(0L, {count - 1}))")).repartition(8)
@@ -93,7 +105,8 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, plan_of):
         reposts.repost_pairs,
     ],
 )
-def test_a_hot_group_of_listings_is_split_over_tasks(spark, plan_of, operator):
+def test_a_hot_group_of_listings_is_split_over_tasks(plain_spark, plan_of, operator):
+    spark = plain_spark
     copies = many(clean_frame(spark, clean_row(0)), 600, city="if(id % 3 > 0, city, string(id))")
     with session_settings(spark, NO_BROADCASTS | SMALL_PARTITIONS_COUNT_AS_SKEWED):
         result = operator(copies)
@@ -101,7 +114,8 @@ def test_a_hot_group_of_listings_is_split_over_tasks(spark, plan_of, operator):
     assert "skew=true" in plan_of(result)
 
 
-def test_a_hot_category_is_split_over_tasks_when_the_fences_are_too_many_to_broadcast(spark, plan_of):
+def test_a_hot_category_is_split_over_tasks_when_the_fences_are_too_many_to_broadcast(plain_spark, plan_of):
+    spark = plain_spark
     staged = many(staged_frame(spark, staged_row(0)), 600, category="if(id % 3 > 0, category, string(id))")
     with session_settings(spark, NO_BROADCASTS | SMALL_PARTITIONS_COUNT_AS_SKEWED):
         screened = cleaning_operators.screen_rows(staged, nightly_run_time("scraped_at"))
@@ -109,13 +123,26 @@ def test_a_hot_category_is_split_over_tasks_when_the_fences_are_too_many_to_broa
     assert "skew=true" in plan_of(screened)
 
 
-def test_a_small_batch_filters_history_without_shuffling_it(spark, plan_of):
-    stored = many(clean_frame(spark, clean_row(0)), 100, link="if(id % 2 = 0, string(id), NULL)")
-    batch = staged_frame(spark, staged_row(7, link="new"), staged_row(500, link="42"), staged_row(501, link=None))
+def test_a_small_batch_filters_history_without_shuffling_it(plain_spark, plan_of, tmp_path):
+    spark, listing = plain_spark, clean_frame(plain_spark, clean_row(0))
+    many(listing, 100, link="if(id % 2 = 0, string(id), NULL)").write.parquet(f"{tmp_path}/clean")
+    stored = spark.read.parquet(f"{tmp_path}/clean")
+    batch = staged_frame(spark, staged_row(98, link="new"), staged_row(500, link="42"))
 
     touched = history_touched_by(batch, stored)
 
-    assert set(values_of(touched, "id")) == {7, 42}
-    assert "hashpartitioning" not in plan_of(touched)
-    with session_settings(spark, NO_BROADCASTS):
-        assert history_touched_by(batch, stored).count() == 100
+    assert values_of(touched, "id", "link") == [(None, "42"), (98, None), (99, None)]
+    assert "GreaterThanOrEqual(id,98)" in plan_of(touched) and "hashpartitioning" not in plan_of(touched)
+    assert plan_of(preview_batch(batch, stored, RUN_TIME)).count("ReadSchema") == 2
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert history_touched_by(batch, stored).where("link IS NOT NULL").count() == 50
+
+
+def test_all_dimensions_come_from_one_scan(plain_spark, sample_dir, plan_of):
+    in_use = warehouse.dimension_values(Inputs(plain_spark, sample_dir).table("stored_listings"))
+    assert plan_of(in_use).count("ReadSchema") == 1
+
+
+def test_html_is_never_shuffled_to_find_its_category(plain_spark, sample_dir, plan_of):
+    tagged = tag_pages(*map(Inputs(plain_spark, sample_dir).table, ("result_pages", "category_urls")))
+    assert "hashpartitioning" not in plan_of(tagged)

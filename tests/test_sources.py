@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from listingworks.operators.warehouse import fact_rows
 from listingworks.plans.load import export_clean
+from listingworks.plans.publish import WarehouseVersions, database_tables, publish_warehouse
 from listingworks.schemas import CLEAN, LONG, TEXT, schema_of
 from listingworks.scratch import new_workspace, pin_and_measure, shared_folder
 from listingworks.sources.csv_folders import CsvFolder
@@ -20,7 +21,7 @@ from listingworks.sources.html_files import import_saved_pages
 from listingworks.sources.inputs import Inputs
 from listingworks.sources.store import Store
 from listingworks.sources.tables import KeyedTable, Table
-from tests.support import assert_same_rows, clean_frame, clean_row, failing_once, frame, read_rows, values_of
+from tests.support import assert_same_rows, clean_frame, clean_row, failing_once, frame, read_rows, rows_of, values_of
 
 NOTES = schema_of(id=LONG, note=TEXT)
 
@@ -124,13 +125,50 @@ def test_saved_pages_are_imported_once_and_byte_for_byte(spark, tmp_path):
 def test_a_database_load_in_which_a_task_committed_twice_is_repeated(spark, monkeypatch):
     facts = fact_rows(clean_frame(spark, clean_row(1, city=None), clean_row(2, city=" Fès ")))
     table = DatabaseTable(spark, configured_url(spark), "facts", "id")
-    overwrite, loads = DatabaseTable._overwrite, iter([facts.union(facts.limit(1)), facts])
-    monkeypatch.setattr(DatabaseTable, "_overwrite", lambda self, _: overwrite(self, next(loads)))
+    write, loads = DatabaseTable._write, iter([facts.union(facts.limit(1)), facts])
+    monkeypatch.setattr(
+        DatabaseTable, "_write", lambda self, rows, mode: write(self, next(loads) if mode == "append" else rows, mode)
+    )
+
+    table.replace(facts)
 
-    assert table.replace(facts) == 2
     assert_same_rows(table.read(), facts)
 
 
+def test_a_database_scan_is_even_however_sparse_the_keys(spark):
+    table = DatabaseTable(spark, configured_url(spark), "notes", "id")
+    table.replace(notes(spark, *((id, "a") for id in [None, -(2**63), *range(77), 2**40, 2**63 - 1])))
+    assert values_of(table.read().groupBy(F.spark_partition_id()).count(), "count") == [10] * 7 + [11]
+
+
+def test_a_publication_that_fails_in_its_last_table_changes_none(spark):
+    tables = database_tables(spark, configured_url(spark), {})
+    publish_warehouse(tables, clean_frame(spark, clean_row(1)))
+    before = {name: rows_of(table.read()) for name, table in tables.items()}
+    with tables["obt_annonces"]._transaction() as statement:
+        statement.execute('ALTER TABLE obt_annonces ADD CONSTRAINT few_rooms CHECK ("rooms" < 9)')
+
+    with pytest.raises(Exception, match="FEW_ROOMS"):
+        publish_warehouse(tables, clean_frame(spark, clean_row(2, city="Fès", category="Autre", rooms=9)))
+
+    assert all(before.values()) and {name: rows_of(table.read()) for name, table in tables.items()} == before
+
+
+def test_a_reader_of_the_published_files_is_not_disturbed_by_a_load(spark, tmp_path):
+    versions, seen = WarehouseVersions(spark, str(tmp_path)), []
+    versions.load(clean_frame(spark, clean_row(1)))
+    opened = versions.read()
+
+    def look(_step):
+        seen.append([rows.count() for rows in versions.read().values()])
+
+    versions.load(clean_frame(spark, clean_row(2, city="Fès"), clean_row(3, city="Fès")), before_step=look)
+    look("after")
+
+    assert seen == [[1, 1, 1, 1, 1]] * 3 + [[2, 1, 1, 2, 2]]
+    assert values_of(opened["fact_annonces"], "id") == [1]
+
+
 @pytest.mark.parametrize("locate", [shared_folder, configured_url])
 def test_a_cluster_never_falls_back_to_one_machine(locate):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -2,17 +2,21 @@
 
 import os
 import random
+from contextlib import contextmanager
 from datetime import timedelta
+from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from listingworks.operators.warehouse import fact_rows
+from listingworks.plans.nightly import finish_run
 from listingworks.queries import cleaning_sql, streams, streams_sql
 from listingworks.schemas import INPUT_TABLES
 from listingworks.sources.inputs import Inputs
-from listingworks.sources.tables import KeyedTable, Table
+from listingworks.sources.tables import BatchTable, KeyedTable, Table
 from listingworks.streaming import ingest, listings, monitors
 from listingworks.streaming.running import catch_up, keep_running
 from tests import brute_force
@@ -21,6 +25,8 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     clean_frame,
+    clean_row,
+    crashing_after,
     read_rows,
     run_sql,
     staged_row,
@@ -48,19 +54,21 @@ class Feed:
         for number, rows in enumerate(deliveries):
             self.land(rows)
             if number == 1 and crash_after:
-                self._crash(job, *crash_after)
+                with crashing_after(*crash_after), pytest.raises(StreamingQueryException, match="lost before"):
+                    catch_up(job, self.checkpoint)
             catch_up(job, self.checkpoint)
 
-    def _crash(self, job, table_class, method):
-        write = getattr(table_class, method)
 
-        def write_then_crash(*arguments):
-            write(*arguments)
-            raise OSError("lost before the batch was committed")
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-            patch.setattr(table_class, method, write_then_crash)
-            catch_up(job, self.checkpoint)
+@contextmanager
+def unreadable(folder):
+    """Fill a table's files with zeros for the length of a block, and check that nothing has replaced them."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    assert contents and not any(any(path.read_bytes()) for path in contents)
+    for path, content in contents.items():
+        path.write_bytes(content)
 
 
 def thirds(rows):
@@ -94,11 +102,68 @@ def test_streamed_pages_give_the_records_of_every_tagged_page(spark, data_dir):
     assert_same_rows(streams.stream_pages_to_records(spark, data_dir), streamed_records(data_dir))
 
 
-def test_each_card_is_staged_once_across_restarts(spark, tmp_path, output, odd_dir):
-    feed, staging = Feed(spark, tmp_path, "result_pages"), Table(spark, output, ingest.PAGE_RECORDS)
-    job = ingest.extract_pages(feed.stream, Inputs(spark, odd_dir).table("category_urls"), staging)
-    feed.run(job, thirds(shuffled(odd_dir, "result_pages")))
-    assert_same_rows(staging.read(), streamed_records(odd_dir))
+def test_each_card_is_staged_once_across_restarts_and_reaches_the_facts(spark, store, tmp_path, odd_dir):
+    feed, records = Feed(spark, tmp_path, "result_pages"), streamed_records(odd_dir)
+    job = ingest.extract_pages(feed.stream, Inputs(spark, odd_dir).table("category_urls"), store)
+    feed.run(job, thirds(shuffled(odd_dir, "result_pages")), crash_after=(Table, "append"))
+    assert_same_rows(store.traced_staging.read().drop("id", "extraction"), records)
+    assert values_of(store.staging.read(), "id") == list(range(1, len(records) + 1))
+
+    finish_run(store, RUN_TIME)
+
+    expected = brute_force.listings_from(odd_dir, [{**record, "scraped_at": RUN_TIME} for record in records], [])
+    assert_same_rows(store.clean.read().join(store.facts.read().select("id"), "id").drop("id"), expected)
+    assert store.raw_backup.read().count() == len(records)
+
+
+def test_waiting_days_each_get_their_own_run_even_if_one_fails(spark, store, tmp_path, odd_dir):
+    feed, backups = Feed(spark, tmp_path, "result_pages"), count()
+    nights = {1: RUN_TIME - timedelta(3), 2: RUN_TIME, 3: RUN_TIME}
+    feed.land({**page, "fetched_at": nights[page["crawl_id"]]} for page in read_rows(odd_dir, "result_pages"))
+
+    def fail_the_second_backup(step):
+        if step == "backup" and next(backups) == 1:
+            raise OSError("disk full")
+
+    categories = Inputs(spark, odd_dir).table("category_urls")
+    job = ingest.run_daily(feed.stream, categories, store, before_step=fail_the_second_backup)
+    with pytest.raises(StreamingQueryException, match="backup step"):
+        catch_up(job, feed.checkpoint)
+    catch_up(job, feed.checkpoint)
+
+    tagged, records = brute_force.tagged_pages(odd_dir), []
+    for night in sorted(set(nights.values())):
+        records += brute_force.nightly_records(odd_dir, [p for p in tagged if nights[p["crawl_id"]] == night], night)
+    assert_same_rows(store.clean.read().drop("id"), brute_force.listings_from(odd_dir, records, []))
+    assert_same_rows(store.facts.read(), fact_rows(store.clean.read()))
+    assert (store.raw_backup.read().count(), store.staging.read().count()) == (len(records), 0)
+
+
+def test_the_warehouse_is_loaded_at_the_start_and_not_read_by_a_batch(spark, store, sightings):
+    store.clean.append(clean_frame(spark, clean_row(1)))
+    job = ingest.load_deliveries(sightings.stream, store)
+    assert [table.read().count() for table in (store.facts, store.features, store.locations)] == [1, 1, 1]
+
+    with unreadable(store.facts.path), unreadable(store.features.path):
+        sightings.run(job, [[staged_row(2)]])
+
+    assert values_of(store.facts.read(), "id") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "query", [streams.stream_new_links, streams.stream_price_drop_alerts, streams.stream_latest_sightings]
+)
+def test_a_batch_neither_reads_nor_rewrites_earlier_output(spark, tmp_path, sightings, output, query):
+    stored = [clean_row(id, 2_000_000, link=f"stored {id}") for id in (1, 2)]
+    pq.write_table(arrow_table(stored, INPUT_TABLES["stored_listings"]), tmp_path / "stored_listings.parquet")
+    sightings.land([staged_row(11, link="stored 1"), staged_row(12)])
+    before = query(spark, str(tmp_path), output).count()
+    sightings.land([staged_row(13, link="stored 2"), staged_row(14), staged_row(15, link="stored 1")])
+
+    with unreadable(f"{output}/table"):
+        result = query(spark, str(tmp_path), output)
+
+    assert result.count() == 2 * before > 0
 
 
 def test_a_delivery_that_is_loaded_twice_adds_nothing(spark, store, sightings, odd_dir):
@@ -115,24 +180,24 @@ def test_a_delivery_that_is_loaded_twice_adds_nothing(spark, store, sightings, o
 
 
 def test_each_new_link_is_announced_once(spark, sightings, output, odd_dir):
-    announced = Table(spark, output, listings.NEW_LINKS)
+    announced = BatchTable(spark, output, listings.NEW_LINKS)
     job = listings.announce_new_links(sightings.stream, Inputs(spark, odd_dir).table("stored_listings"), announced)
     in_id_order = sorted(read_rows(odd_dir, "staged_listings"), key=lambda row: row["id"])
-    sightings.run(job, thirds(in_id_order), crash_after=(Table, "append"))
+    sightings.run(job, thirds(in_id_order), crash_after=(BatchTable, "write"))
     assert_same_rows(announced.read(), run_sql(odd_dir, streams_sql.STREAM_NEW_LINKS).to_pylist())
 
 
 def test_each_price_drop_alerts_once(spark, sightings, output, odd_dir):
-    alerts = Table(spark, output, listings.PRICE_DROPS)
+    alerts = BatchTable(spark, output, listings.PRICE_DROPS)
     job = listings.alert_price_drops(sightings.stream, Inputs(spark, odd_dir).table("stored_listings"), alerts)
-    sightings.run(job, thirds(shuffled(odd_dir, "staged_listings")), crash_after=(Table, "append"))
+    sightings.run(job, thirds(shuffled(odd_dir, "staged_listings")), crash_after=(BatchTable, "write"))
     assert_same_rows(alerts.read(), run_sql(odd_dir, streams_sql.STREAM_PRICE_DROP_ALERTS).to_pylist())
 
 
 def test_late_and_replayed_sightings_count_once(spark, sightings, output, odd_dir):
     states = listings.listing_state_table(spark, output)
-    job = listings.track_listings(sightings.stream, states)
-    sightings.run(job, thirds(shuffled(odd_dir, "staged_listings")), crash_after=(KeyedTable, "upsert"))
+    job = listings.track_listings(sightings.stream, states, compact_every=2)
+    sightings.run(job, thirds(shuffled(odd_dir, "staged_listings")), crash_after=(Table, "append"))
     assert_same_rows(states.read(), run_sql(odd_dir, streams_sql.STREAM_LATEST_SIGHTINGS).to_pylist())
 
 
