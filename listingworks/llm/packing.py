@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from listingworks.llm import ragged
 from listingworks.llm.bin_completion import pack
-from listingworks.llm.runtime import map_batches, map_groups, save_table, whole_text
+from listingworks.llm.runtime import map_batches, map_groups, python_column, save_table, whole_text
 from listingworks.llm.tokenizing import encode_texts, share_tokenizer
 
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+# Until they are placed, a piece's ids travel as raw bytes, which Spark copies whole and not number by number.
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACES = "piece_id long, sequence_id long, offset long"
+ID = np.dtype("<i4")
 
 
 def pack_documents(
@@ -49,9 +51,11 @@ def pack_documents(
     groups = short.count() // group_size + 1
     in_turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(groups))
     dealt = short.select("piece_id", "length").sortWithinPartitions("length", "piece_id").withColumn("group", in_turn)
-    places = map_groups(dealt, "group", partial(_place_groups, capacity, max_steps), PLACES, ["length", "piece_id"])
+    place = partial(_place_groups, capacity, max_steps)
+    places = map_groups(dealt, "group", place, PLACES, ["length", "piece_id"], groups)
     alone = full.withColumns({"sequence_id": F.col("piece_id"), "offset": F.lit(0)})
-    return short.join(places, "piece_id").unionByName(alone).drop("piece_id")
+    placed = short.join(places, "piece_id").unionByName(alone).drop("piece_id")
+    return placed.withColumn("ids", python_column(docs.sparkSession, _as_numbers, "array<int>")("ids"))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -75,11 +79,16 @@ def _cut_pieces(tokenizer_name: str, end_id: int, capacity: int, batch: pa.Recor
             "piece": numbers,
             "start": ends - lengths,
             "length": lengths,
-            "ids": ragged.as_lists(ids.flatten(), ragged.bounds_of(lengths)),
+            "ids": ragged.as_binary(ragged.flat(ids).astype(ID), ID.itemsize * ragged.bounds_of(lengths)),
         }
     )
 
 
+def _as_numbers(ids: pa.Array) -> pa.ListArray:
+    data, bounds = ragged.from_binary(ids)
+    return ragged.as_lists(data.view(ID), bounds // ID.itemsize)
+
+
 def _place_groups(capacity: int, max_steps: int, pieces: pa.RecordBatch) -> pa.Table:
     groups = pairwise(ragged.run_bounds(pieces["group"]))
     return pa.concat_tables(_place_group(capacity, max_steps, pieces[start:end]) for start, end in groups)
