@@ -22,10 +22,10 @@ def parse_count(text: Column) -> Column:
 
 def written_amount(text: Column, unit: str) -> Column:
     """The first amount before a unit as a person reads it, with thousands and a decimal comma; null from 10^18 up."""
-    blank = r"   "
+    blank = " \u00a0\u202f"
     amount = rf"(?:[0-9]{{1,3}}(?:[{blank}.][0-9]{{3}})++|[0-9]++)(?:,[0-9]{{1,2}})?"
     written = first_match(text, rf"(?i)(?<![0-9])({amount})[{blank}]*+{unit}")
-    return F.translate(written, ",.   ", ".").try_cast("decimal(20,2)")
+    return F.translate(written, f",.{blank}", ".").try_cast("decimal(20,2)")
 
 
 def property_age(build_year: Column, age_year: int) -> Column:

@@ -77,7 +77,8 @@ def _overlap(segments: DataFrame, days: np.ndarray, trials: np.ndarray) -> np.nd
             month, listings = days.searchsorted(cells.field("month")), cells.field("listings").to_numpy()
             shares = listings / np.bincount(segment, listings)[segment]
             for total, effects in zip(totals, trials):
-                total += np.bincount(month, listings * np.bincount(segment, shares * effects[month])[segment], len(days))
+                means = np.bincount(segment, shares * effects[month])
+                total += np.bincount(month, listings * means[segment], len(days))
         yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
 
     sums = segments.select("months").mapInArrow(sum_up, "entry long, total double").groupBy("entry").sum("total")

@@ -44,10 +44,10 @@ def quantile_neighbours(counts: DataFrame, keys: Sequence[str], quantiles: Mappi
     return ranked_values(counts, keys, list(ranks.values())).groupBy(*keys, "n").agg(*values_at(ranks))
 
 
-def ranked_values(counts: DataFrame, keys: Sequence[str], wanted: Sequence[str] = ()) -> DataFrame:
+def ranked_values(counts: DataFrame, keys: Sequence[str], wanted: Sequence[str]) -> DataFrame:
     """``value_counts`` with each value's ``rank``, the number of its group's rows below it, and the group's ``n``.
 
-    If only some ranks are ``wanted``, values that hold none of them may be left out.
+    Values that hold none of the ``wanted`` ranks may be left out.
     """
     counts, distinct_values = pin_and_measure(counts, F.count("*"))
     if distinct_values <= DIRECT_SORT_LIMIT:
@@ -56,17 +56,16 @@ def ranked_values(counts: DataFrame, keys: Sequence[str], wanted: Sequence[str]
     range_keys = [*keys, "range"]
     values = counts.withColumn("range", value_range())
     ranges = _rank_within(values.groupBy(*range_keys).agg(F.sum("weight").alias("weight")), keys, "range")
-    if wanted:
-        ranges = ranges.where(" OR ".join(f"{rank} BETWEEN rank AND rank + weight - 1" for rank in wanted))
+    ranges = ranges.where(" OR ".join(f"{rank} BETWEEN rank AND rank + weight - 1" for rank in wanted))
     placed = join_null_safe(values, ranges.select(*range_keys, F.struct("rank", "n").alias("in_group")), range_keys)
     ranked = _rank_within(placed, range_keys, "value")
     return ranked.select(*counts.columns, F.expr("in_group.rank + rank AS rank"), "in_group.n")
 
 
-def neighbour_ranks(quantiles: Mapping[str, float], start: str = "0") -> dict[str, str]:
-    """The ranks on either side of each quantile of the ``n`` values that begin at rank ``start``."""
+def neighbour_ranks(quantiles: Mapping[str, float]) -> dict[str, str]:
+    """The ranks on either side of each quantile of ``n`` values."""
     return {
-        f"{name}_{side}": f"{start} + {to_whole}((n - 1) * {share}D)"
+        f"{name}_{side}": f"{to_whole}((n - 1) * {share}D)"
         for name, share in quantiles.items()
         for side, to_whole in (("below", "floor"), ("above", "ceil"))
     }

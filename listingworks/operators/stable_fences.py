@@ -14,7 +14,7 @@ from pyspark.sql.types import MapType
 
 from listingworks.config import DEFAULT_RULES, CleaningRules
 from listingworks.operators.fences import QUARTILES, price_counts
-from listingworks.operators.joins import broadcast_if_small, union_all
+from listingworks.operators.joins import Lookup, broadcast_limit, union_all
 from listingworks.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from listingworks.scratch import pin, pin_and_measure
 
@@ -28,13 +28,15 @@ def stable_fences(priced: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     counts = price_counts(priced, ["category"], rules)
     counts = counts.withColumn("shift", F.expr(f"greatest(length(bin(value)) - {CELL_BITS}, 0)"))
     is_exact, finished = F.size("coarse_cells") == 0, []
+    request_bytes = F.sum(F.when(~is_exact, F.octet_length("category") + 16 * F.size("coarse_cells")))
     while True:
         counts = pin(counts.withColumn("cell", F.expr("shiftleft(shiftright(value, shift), shift)")))
-        outcomes, unfinished = pin_and_measure(_trim_histograms(counts, rules), F.count_if(~is_exact))
+        outcomes, requested = pin_and_measure(_trim_histograms(counts, rules), request_bytes)
         finished.append(outcomes.where(is_exact))
-        if not unfinished:
+        if not requested:
             return union_all(finished).select(*STABLE_FENCES.names)
-        wanted = broadcast_if_small(outcomes.where(~is_exact).select("category", "coarse_cells"))
+        requests = outcomes.where(~is_exact).select("category", "coarse_cells")
+        wanted = Lookup(requests, requested <= broadcast_limit(priced.sparkSession)).for_join()
         finer = F.coalesce(F.try_element_at("coarse_cells", "cell"), "shift")
         counts = counts.join(wanted, "category").withColumn("shift", finer).drop("coarse_cells")
 

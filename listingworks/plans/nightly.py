@@ -61,7 +61,7 @@ def run_nightly(
 def run_saved_pages(
     store: Store, folder: str, manifest: DataFrame, categories: DataFrame, run_time: datetime
 ) -> dict[str, DataFrame]:
-    """Import HTML files with the manifest of their fetches into the store's pages table, and ``run_nightly`` on them."""
+    """Import HTML files with their manifest into the store's pages table, and ``run_nightly`` on them."""
     return run_nightly(store, import_fetches(folder, manifest, f"{store.root}/pages"), categories, run_time)
 
 

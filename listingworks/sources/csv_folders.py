@@ -40,7 +40,7 @@ class CsvFolder:
         return reader.csv(self.path)
 
     def for_run(self, day: date, name: str) -> "CsvFolder":
-        """The subfolder for one run's files. Unlike a file's modification time, the day in its path survives copying."""
+        """One run's subfolder. Unlike a file's modification time, the day in its path outlives copying."""
         return CsvFolder(self.spark, f"{self.path}/{day.isoformat()}/{name}", self.schema)
 
     def seal(self) -> None:

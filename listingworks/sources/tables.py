@@ -107,7 +107,7 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The output of a stream, in one partition per batch. A replayed batch replaces its own rows and reads no others."""
+    """The output of a stream, in one partition per batch. A replay replaces its own rows and reads no others."""
 
     spark: SparkSession
     path: str
