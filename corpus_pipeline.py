@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 columns that they were given. ``sf_dir`` holds ``documents.parquet`` and ``labels.parquet``.
+
+Null and empty texts are scored like any other; if they pass, they stay unchanged and are packed as the end id alone.
+Texts of any length are read whole. Among equals the smallest id wins, while rows that share an id or have none never
+remove each other. Other columns may have any name and hold nulls. An empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -162,8 +162,8 @@ def _bags(training: Training, texts: pa.Array) -> list[tuple[np.ndarray, np.ndar
 
 
 def _fit_shards(training: Training, examples: pa.RecordBatch) -> pa.Table:
-    fitted = [_fit_shard(training, examples[start:end]) for start, end in pairwise(ragged.run_bounds(examples["shard"]))]
-    return pa.table({"weights": fitted})
+    shards = pairwise(ragged.run_bounds(examples["shard"]))
+    return pa.table({"weights": [_fit_shard(training, examples[start:end]) for start, end in shards]})
 
 
 def _fit_shard(training: Training, examples: pa.RecordBatch) -> np.ndarray:

@@ -127,8 +127,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether it was held out from training."""
     docs = read_documents(spark, data_dir)
     scored = fit_quality_model(spark, docs, data_dir).score(docs)
-    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
 
 def _ids_crc32(spark: SparkSession) -> Column:

@@ -1,4 +1,4 @@
-"""NumPy helpers for many sequences that lie end to end in one array. ``bounds`` holds each one's start, then the end."""
+"""NumPy helpers for sequences that lie end to end in one array. ``bounds`` holds each one's start, then the end."""
 
 import numpy as np
 import pyarrow as pa

@@ -1,8 +1,8 @@
 """Find credentials in every version of every file, without ever scanning the same content twice.
 
 Content is addressed by its SHA-256. An append-only ledger records which version of which rule has seen which blob,
-and what it found. A run scans only the pairs that the ledger lacks, so its cost follows new content and changed
-rules, not the length of the history or the number of copies.
+and what it found. A run scans only the pairs that the ledger lacks, so matching follows new content and changed
+rules, not the length of the history or the number of copies. Every version given is still read and addressed.
 """
 
 import hashlib

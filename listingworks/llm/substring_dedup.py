@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sample_share: fl
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, sample_share: float = SAMPLE_SHARE) -> DataFrame:
-    """The ranges of word numbers that repeated windows cover, as ``doc_id``, ``start`` and ``end``. They may overlap."""
+    """The ranges of words that repeated windows cover, as ``doc_id``, ``start`` and ``end``. They may overlap."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
     texts = docs.select("doc_id", whole_text().alias("text")).dropna(subset="doc_id")
@@ -163,10 +163,11 @@ def _cut_words(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     kept = ragged.as_binary(
         np.delete(data, ragged.ranges(word_starts[starts], cut_bytes)), bounds - ragged.bounds_of(cut_bytes)[by_row]
     )
+    merged = pc.make_struct(starts - firsts[rows], ends - firsts[rows], field_names=["start", "end"])
     return pc.make_struct(
         pc.if_else(texts.is_valid(), kept, None),
         np.diff(firsts),
         np.diff(stretches[by_row]),
-        ragged.as_lists(pc.make_struct(starts - firsts[rows], ends - firsts[rows], field_names=["start", "end"]), by_row),
+        ragged.as_lists(merged, by_row),
         field_names=["text", "n_words", "n_removed", "removed_spans"],
     )

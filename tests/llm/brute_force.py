@@ -102,5 +102,7 @@ def fewest_bins(sizes, capacity):
     best = [(0, capacity)] + [None] * (2 ** len(sizes) - 1)
     for subset in range(1, len(best)):
         steps = ((*best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1)
-        best[subset] = min((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in steps)
+        best[subset] = min(
+            (bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in steps
+        )
     return best[-1][0]

@@ -45,7 +45,9 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 @settings(deadline=None)
 @given(
-    entries=st.dictionaries(st.text("abé", max_size=4).map(str.encode), st.lists(st.integers(0, 2), min_size=1, max_size=3)),
+    entries=st.dictionaries(
+        st.text("abé", max_size=4).map(str.encode), st.lists(st.integers(0, 2), min_size=1, max_size=3)
+    ),
     others=st.lists(st.text("abé", max_size=5).map(str.encode)),
 )
 def test_the_lexicon_gives_back_its_entries_and_nothing_else(entries, others):

@@ -15,7 +15,8 @@ def expected_groups(rows, choose):
         groups[lowered(text)].append(doc_id)
     for text, ids in groups.items():
         best = choose((doc_id for doc_id in ids if doc_id is not None), default=None)
-        yield from ((doc_id, best, len(ids), place == ids.index(best), sha256(text)) for place, doc_id in enumerate(ids))
+        for place, doc_id in enumerate(ids):
+            yield doc_id, best, len(ids), place == ids.index(best), sha256(text)
 
 
 def skewed_rows():

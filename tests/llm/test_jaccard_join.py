@@ -23,7 +23,8 @@ def test_the_threshold_is_inclusive_and_links_chain_even_if_tasks_die(spark):
 
 
 @pytest.mark.parametrize(
-    ("length", "threshold", "block_rows", "sample_share"), [(5, "0.75", 16, 0.2), (2, "0.8", 5, 1.0), (1, "0.9", 256, 0.0)]
+    ("length", "threshold", "block_rows", "sample_share"),
+    [(5, "0.75", 16, 0.2), (2, "0.8", 5, 1.0), (1, "0.9", 256, 0.0)],
 )
 def test_no_link_is_lost_however_families_are_tiled(spark, length, threshold, block_rows, sample_share):
     source = random.Random(length)

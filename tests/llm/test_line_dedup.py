@@ -12,6 +12,7 @@ from tests.llm.brute_force import edit_distance, line_verdicts, words_of
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, mutate, prose, tuples_of
 
 RESULT = ("doc_id", "n_lines", "n_removed", "text", "near_matches")
+SHORT_LINES = st.lists(st.integers(0, 2), max_size=11)
 
 
 def result_rows(result):
@@ -28,10 +29,11 @@ def expected_rows(rows, max_edits=3, min_length=30):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(one=st.lists(st.integers(0, 2), max_size=11), other=st.lists(st.integers(0, 2), max_size=11), limit=st.integers(0, 8))
+@given(one=SHORT_LINES, other=SHORT_LINES, limit=st.integers(0, 8))
 def test_the_banded_distance_is_exact_up_to_its_limit(one, other, limit):
     distance = edit_distance(one, other)
-    assert bounded_distance(np.array(one, int), np.array(other, int), limit) == (distance if distance <= limit else None)
+    found = bounded_distance(np.array(one, int), np.array(other, int), limit)
+    assert found == (distance if distance <= limit else None)
 
 
 @pytest.mark.parametrize("count", [0, None], ids=["empty", "odd"])

@@ -64,6 +64,7 @@ def test_odd_rows_and_empty_tables(spark, rows):
 
 def test_query(spark, small_dir, sample_rows):
     pieces = rows_of(queries.packed_pieces(spark, small_dir))
-    expected = [(*place, zlib.crc32(brute_force.id_bytes(ids))) for *place, ids in expected_pieces(sample_rows, 1024, 2)]
+    due = expected_pieces(sample_rows, 1024, 2)
+    expected = [(*place, zlib.crc32(brute_force.id_bytes(ids))) for *place, ids in due]
     assert in_order(tuple(piece.values())[:5] for piece in pieces) == in_order(expected)
     assert sequence_count(pieces, 1024) <= bins_in(best_fit(Counter(piece["length"] for piece in pieces), 1024))

@@ -14,7 +14,8 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     corpus, labels = read_rows(sample_dir, "documents"), read_rows(sample_dir, "labels")
     good = {row["doc_id"] for row in labels if row["quality"]}
     source, words = random.Random(6), " ".join(row["text"] for row in corpus if row["doc_id"] in good).split()
-    first, second, third, fourth = (" ".join(source.choices([w for w in words if w.isalpha()], k=150)) for _ in range(4))
+    plain = [word for word in words if word.isalpha()]
+    first, second, third, fourth = (" ".join(source.choices(plain, k=150)) for _ in range(4))
     # The shouting and the password are made up for the test.
     planted = {
         -6: (f"{first}\n{second}", f"{first}\n{second}"),

@@ -25,7 +25,8 @@ def test_held_out_accuracy(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     scored = rows_of(queries.quality_scores(spark, sample_dir))
     assert len(scored) == len(read_rows(sample_dir, "documents"))
-    assert all(row["held_out"] == held_out(row["doc_id"]) and row["predicted"] == (row["score"] >= 0.3) for row in scored)
+    assert all(row["held_out"] == held_out(row["doc_id"]) for row in scored)
+    assert all(row["predicted"] == (row["score"] >= 0.3) for row in scored)
     for label in (0, 1):
         right = [row["predicted"] == label for row in scored if row["held_out"] and labels.get(row["doc_id"]) == label]
         assert sum(right) >= 0.9 * len(right) > 0
@@ -47,7 +48,9 @@ def test_averaged_shards_judge_unseen_words_by_their_parts(spark):
     assert all(abs(score - doc_id % 2) < 0.2 for doc_id, score in scores)
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0), (1, 1), (4, 1), (4, 0), (5, None), (None, 1), (6, 7), (13, 0), (14, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 0), (1, 1), (4, 1), (4, 0), (5, None), (None, 1), (6, 7), (13, 0), (14, 1)]]
+)
 def test_odd_rows_and_empty_tables(spark, rows, labels):
     docs = documents(spark, rows)
     scored = tuples_of(QualityModel.fit(docs, label_frame(spark, labels), QUICK).score(docs), "doc_id", "text", "score")

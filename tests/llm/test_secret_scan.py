@@ -29,7 +29,8 @@ def base_spans(text):
 
 
 def spans_by_row(scanned):
-    return in_order((doc_id, [tuple(span.values()) for span in spans]) for doc_id, spans in tuples_of(scanned, "doc_id", "findings"))
+    found = tuples_of(scanned, "doc_id", "findings")
+    return in_order((doc_id, [tuple(span.values()) for span in spans]) for doc_id, spans in found)
 
 
 def test_odd_rows_and_empty_tables(spark, tmp_path, rows):
