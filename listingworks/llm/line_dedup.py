@@ -177,7 +177,7 @@ def _without_cut(members: DataFrame) -> DataFrame:
 
 
 def _signatures(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per line, a column of bits: whether an odd number of its character pairs hashes there. An edit flips up to four."""
+    """Per line, a column of bits: the parity of its character pairs that hash there. An edit flips up to four."""
     rows, bits = ragged.owners(lengths), 64 * SIGNATURE_WORDS
     pairs = (points[:-1].astype(np.int64) << 32) | points[1:]
     cells = rows[1:] * bits + (ragged.mix(pairs) % np.uint64(bits)).astype(np.int64)
@@ -242,7 +242,8 @@ def _verdicts(first_copies: DataFrame) -> DataFrame:
 
 def _apply(docs: DataFrame) -> DataFrame:
     """Rebuild the texts. Intermediate values borrow the result columns, so that no other name can clash."""
-    docs = docs.withColumn("n_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
+    # Behind a generator, because a later filter would inline the split into the lambdas and repeat it for every line.
+    docs = docs.withColumn("n_lines", F.explode(F.array(F.split(F.coalesce("text", F.lit("")), "\n"))))
     lines, verdict = docs["n_lines"], docs["near_matches"]
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
     docs = docs.withColumn("n_removed", F.filter(numbers, lambda number: ~lines[number].rlike(NOT_BLANK)))
