@@ -70,7 +70,8 @@ class RememberingEncoder:
         self.tokenizer.no_padding()
         self.cuts_words = is_plain_byte_bpe(definition)
         added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-        self.opens_word = np.arange(256) > ord(" ")
+        self.may_cut_at = ~np.isin(np.arange(256), list(b"".join(added.values())))
+        self.opens_word = (np.arange(256) > ord(" ")) & self.may_cut_at[ord(" ")]
         self.opens_word[[*WIDE_SPACE_LEADS, *(content[0] for content in added.values())]] = False
         spellings = {number: token for token, number in self.tokenizer.get_vocab().items()} | added
         self.token_bytes = np.zeros(max(spellings) + 1, np.int64)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from listingworks.llm import queries, ragged
 from listingworks.llm.token_store import Layout, TokenStore
@@ -28,6 +29,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(forgetful_encoder, texts):
     assert ragged.as_lists(*forgetful_encoder.encode(pa.array(texts))).to_pylist() == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("token", ["<new turn>", "<role:user>"])
+def test_added_tokens_are_neither_cut_nor_pieced_together(token):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.add_special_tokens([token])
+    texts = [f"a{token[4:]} b{token}", f"c{token[:4]}", f"{token[4:]}d"]
+    ids = ragged.as_lists(*RememberingEncoder(tokenizer.to_str()).encode(pa.array(texts)))
+    assert ids.to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_other_tokenizers_get_whole_texts():
     name, texts = "word_bpe_49k.json", ODD_TEXTS[1:]
     encoder = RememberingEncoder(Path(tokenizer_path(name)).read_text("utf-8"))
