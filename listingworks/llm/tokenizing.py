@@ -22,6 +22,7 @@ WORDS_PER_STRING = 64
 STRINGS_PER_CALL = 256
 # The first UTF-8 bytes of all white space outside ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> str:
@@ -59,8 +60,9 @@ def _encoder(tokenizer_name: str) -> "RememberingEncoder":
 class RememberingEncoder:
     """Gives the ids that the library gives for whole texts, several times faster.
 
-    A plain byte-level BPE never looks across a space that stands before a visible character. Texts are cut there,
-    and the ids of the resulting words are remembered from batch to batch. Other tokenizers get the whole texts.
+    A plain byte-level BPE starts afresh at a space before a visible character, and wherever a run of letters ends.
+    Texts are cut there, unless that could split an added token, and the ids of the resulting words are remembered
+    from batch to batch. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition_json: str, max_remembered_bytes: int = MAX_REMEMBERED_BYTES):
@@ -84,16 +86,22 @@ class RememberingEncoder:
         if not self.cuts_words:
             return self._ask_library(texts)
         data, bounds = ragged.from_binary(texts)
-        opens = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        opens[spaces] = self.opens_word[data[spaces + 1]]
-        opens[np.maximum(bounds - 1, 0)] = False
-        opens[bounds] = True
-        cuts = np.flatnonzero(opens)
+        cuts = self._word_bounds(data, bounds)
         words = ragged.as_binary(data, cuts).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
         return ragged.flat(ids), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where to cut. Marks are parted from their word, which would otherwise be encoded again with each."""
+        opens, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
+        spaces = np.flatnonzero(is_space[:-1])
+        opens[spaces] = self.opens_word[data[spaces + 1]]
+        opens[np.maximum(bounds - 1, 0)] = False
+        marks = np.flatnonzero((data < ord("A")) & ~is_space)
+        opens[marks] = IS_LETTER[data[marks - 1]] & self.may_cut_at[data[marks]]
+        opens[bounds] = True
+        return np.flatnonzero(opens)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, only the words of this batch are kept."""
         wanted_at = pc.index_in(self.words, words).fill_null(-1).to_numpy()

@@ -29,6 +29,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(forgetful_encoder, texts):
     assert ragged.as_lists(*forgetful_encoder.encode(pa.array(texts))).to_pylist() == list(map(library_ids, texts))
 
 
+def test_a_word_is_remembered_once_whatever_mark_follows_it():
+    encoder, text = RememberingEncoder(Path(tokenizer_path()).read_text("utf-8")), " word, word. word's word7 word\n"
+    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
+    assert [word for word in encoder.words.to_pylist() if b"word" in word] == [b" word"]
+
+
 @pytest.mark.parametrize("token", ["<new turn>", "<role:user>"])
 def test_added_tokens_are_neither_cut_nor_pieced_together(token):
     tokenizer = Tokenizer.from_file(tokenizer_path())
