@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listingworks.llm.runtime import join_results, map_batches, python_column, save_table, whole_text
+from listingworks.scratch import pin_and_measure
 from listingworks.sources.tables import Table
 
+MAX_BROADCAST_BLOBS = 2**21
+
 LEDGER = (
     "blob binary, rule_versions array<string>, "
     "findings array<struct<rule_version: string, kind: string, start: int, end: int>>"
@@ -85,15 +88,14 @@ class SecretLedger:
         self.update(versions)
         return self.report(versions)
 
-    def update(self, versions: DataFrame) -> int:
+    def update(self, versions: DataFrame, max_broadcast_blobs: int = MAX_BROADCAST_BLOBS) -> int:
         """Scan the pairs of blob and rule version that the ledger lacks, and return their number.
 
-        The results are appended in one commit, so a failed run leaves no trace and can simply be repeated.
+        The results are appended in one commit, so a failed run leaves no trace and can simply be repeated. If at most
+        ``max_broadcast_blobs`` are due, only their texts are shuffled. That shapes the work and never the result.
         """
-        seen = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
-        blobs = _with_blob(versions).groupBy("blob").agg(F.first(whole_text()).alias("text"))
-        due = F.coalesce(F.array_except(self._current, "seen"), self._current)
-        pending = blobs.join(seen, "blob", "left").select("blob", "text", due.alias("due")).where(F.size("due") > 0)
+        addressed = self._narrowed(_with_blob(versions.select("text")), max_broadcast_blobs)
+        pending = self._due(addressed.groupBy("blob").agg(F.first(whole_text()).alias("text")))
         scanned, pairs = map_batches(pending, partial(_scan_blobs, self.rules), LEDGER), Observation()
         self.table.append(scanned.observe(pairs, F.sum(F.size("rule_versions")).alias("count")))
         return pairs.get["count"] or 0
@@ -113,6 +115,22 @@ class SecretLedger:
         joined = join_results(_with_blob(versions), by_blob, "blob")
         return joined.withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
 
+    def _due(self, blobs: DataFrame) -> DataFrame:
+        """The distinct blobs that some current rule has not seen, with the versions of those rules as ``due``."""
+        seen = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+        due = F.coalesce(F.array_except(self._current, "seen"), self._current)
+        return blobs.join(seen, "blob", "left").select(*blobs.columns, due.alias("due")).where(F.size("due") > 0)
+
+    def _narrowed(self, addressed: DataFrame, max_broadcast_blobs: int) -> DataFrame:
+        """At least the rows whose blobs are due. Their addresses alone are shuffled to find out which those are."""
+        if not self.table.read().inputFiles():
+            return addressed
+        keys = self._due(addressed.select("blob").distinct()).select(F.xxhash64("blob").alias("key"))
+        keys, count = pin_and_measure(keys, F.count("*"))
+        if count > max_broadcast_blobs:
+            return addressed
+        return addressed.join(F.broadcast(keys), F.xxhash64("blob") == F.col("key"), "left_semi")
+
 
 def redact(scanned: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     """Replace the ``findings`` in ``text`` with a marker, overlapping ones together. A null text stays null."""

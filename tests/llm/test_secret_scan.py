@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from listingworks.llm import queries
 from listingworks.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, SecretLedger, redact
 from tests.llm.brute_force import sha256
@@ -76,3 +78,15 @@ def test_query(spark, sample_dir):
         expected.append((row["doc_id"], *counts, sha256(listed), listed))
     assert any(row[-1] for row in expected)
     assert tuples_of(queries.secret_findings(spark, sample_dir), "*") == in_order(expected)
+
+
+@pytest.mark.parametrize("max_broadcast_blobs", [0, 100])
+def test_a_longer_history_costs_only_its_new_blobs(spark, tmp_path, max_broadcast_blobs):
+    history = [(number, f"password = made-up-{number % 20}") for number in range(60)]
+    longer = documents(spark, [*history, (60, "password = made-up-new"), (61, "password = made-up-new"), (62, None)])
+    ledger = SecretLedger(spark, str(tmp_path))
+    ledger.update(documents(spark, history))
+    assert ledger.update(longer, max_broadcast_blobs) == 2 * len(ledger.rules)
+    assert ledger.update(longer, max_broadcast_blobs) == 0
+    found = tuples_of(ledger.report(longer), "doc_id", "findings")
+    assert {doc_id: len(findings) for doc_id, findings in found} == dict.fromkeys(range(62), 1) | {62: 0}
