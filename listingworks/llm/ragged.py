@@ -53,11 +53,17 @@ def tied(values: np.ndarray) -> np.ndarray:
 
 
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted value among sorted keys, or -1."""
+    """The position of each wanted value among sorted keys, or -1.
+
+    Each distinct value is searched for once, in ascending order, so that the keys on its way are still in the cache.
+    """
     if not len(keys):
         return np.full(len(wanted), -1)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, places, -1)
+    encoded = pa.array(wanted).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.minimum(np.searchsorted(keys, distinct[order]), len(keys) - 1)
+    return np.where(keys[places] == distinct, places, -1)[encoded.indices.to_numpy()]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
