@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
+
 Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]
 
@@ -55,12 +57,11 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> Plan:
 
 def fewest_bins(counts: Mapping[int, int], capacity: int) -> int:
     """A lower bound from wasted space: the room beside items over half a bin that no item is small enough to use."""
-    total = waste = unused = 0
-    for room, size in sorted((min(size, capacity - size), size) for size in counts):
-        total += size * counts[size]
-        unused += (room if size > room else -size) * counts[size]
-        waste = max(waste, unused)
-    return -(-(total + waste) // capacity)
+    sizes, times = (np.fromiter(values, np.int64, len(counts)) for values in (counts, counts.values()))
+    rooms = np.minimum(sizes, capacity - sizes)
+    unused = np.where(sizes > rooms, rooms, -sizes) * times
+    waste = np.cumsum(unused[np.argsort(2 * rooms + (sizes > rooms))]).max(initial=0)
+    return int(-(-(sizes @ times + waste) // capacity))
 
 
 def pack(counts: Mapping[int, int], capacity: int, max_steps: int) -> Packing:
@@ -123,17 +124,49 @@ class _Search:
         room = self.capacity - largest
         sizes = sorted(size for size, count in self.left.items() if size <= room and count > (size == largest))
         counts = [self.left[size] - (size == largest) for size in sizes]
-        sums = _subset_sums(sizes, counts, room)
-        for waste in range(room + 1):
-            for others in _subsets(sizes, counts, sums, len(sizes), room - waste):
-                self.steps_left -= len(sizes) + 1
-                if waste > self._spare() or self.steps_left <= 0:
-                    return
-                if not _is_dominated(others, waste, sizes, counts):
-                    filling = (largest, *others)
-                    most = min(self.left[size] // count for size, count in Counter(filling).items())
-                    for times in range(min(most, self._spare() // waste) if waste else most, 0, -1):
-                        yield filling, times
+        for waste, others in completions(sizes, counts, room):
+            self.steps_left -= len(sizes) + 1
+            if waste > self._spare() or self.steps_left <= 0:
+                return
+            if others is not None:
+                filling = (largest, *others)
+                most = min(self.left[size] // count for size, count in Counter(filling).items())
+                for times in range(min(most, self._spare() // waste) if waste else most, 0, -1):
+                    yield filling, times
+
+
+def completions(sizes: list[int], counts: list[int], room: int) -> Iterator[tuple[int, Filling | None]]:
+    """The undominated ways to fill ``room`` by rising waste, larger items first, and None for each dominated family.
+
+    Three bit sets of sizes follow a choice: those ``taken``, those of which an item is left ``outside``, and the
+    ``rivals`` that would fit in addition, in place of a smaller item, or in place of several. Sizes are tried from
+    large to small, so a rival that was passed over stays outside and dominates every way to go on.
+    """
+    sums, all_sizes = _subset_sums(sizes, counts, room), sum(1 << size for size in sizes)
+
+    def extend(chosen: Filling, usable: int, total: int, taken: int, outside: int, rivals: int):
+        if not total:
+            yield None if rivals & outside else chosen
+        for index in reversed(range(bisect_right(sizes, total, hi=usable))):
+            if not sums[index + 1] >> total & 1:
+                return
+            size, available = sizes[index], counts[index]
+            for count in range(min(available, total // size), 0, -1):
+                if sums[index] >> (rest := total - size * count) & 1:
+                    now_taken, now_rivals = taken, rivals
+                    for _ in range(count):
+                        now_rivals |= (now_rivals | now_taken) << size
+                        now_taken |= 1 << size
+                    now_outside = outside - (1 << size) if count == available else outside
+                    if (now_rivals & now_outside) >> size:
+                        yield None
+                    else:
+                        yield from extend(chosen + (size,) * count, index, rest, now_taken, now_outside, now_rivals)
+
+    for waste in range(room + 1):
+        if sums[-1] >> (room - waste) & 1:
+            for others in extend((), len(sizes), room - waste, 0, all_sizes, (2 << waste) - 2):
+                yield waste, others
 
 
 def _subset_sums(sizes: list[int], counts: list[int], limit: int) -> list[int]:
@@ -145,29 +178,3 @@ def _subset_sums(sizes: list[int], counts: list[int], limit: int) -> list[int]:
             reachable |= (reachable << size) & mask
         sums.append(reachable)
     return sums
-
-
-def _subsets(sizes: list[int], counts: list[int], sums: list[int], usable: int, total: int) -> Iterator[Filling]:
-    """Every choice among the first ``usable`` sizes that adds up to ``total``, those with larger items first."""
-    if not total:
-        yield ()
-    for index in reversed(range(bisect_right(sizes, total, hi=usable))):
-        if not sums[index + 1] >> total & 1:
-            return
-        size = sizes[index]
-        for count in range(min(counts[index], total // size), 0, -1):
-            if sums[index] >> (total - size * count) & 1:
-                for smaller in _subsets(sizes, counts, sums, index, total - size * count):
-                    yield (size,) * count + smaller
-
-
-def _is_dominated(chosen: Filling, waste: int, sizes: list[int], counts: list[int]) -> bool:
-    """Whether an item left outside fits in addition, in place of a smaller item, or in place of several."""
-    taken = Counter(chosen)
-    one_or_more = several = 0
-    for size in chosen:
-        several |= one_or_more << size
-        one_or_more |= (one_or_more | 1) << size
-    smaller, within_waste = (1 | one_or_more) << waste, (1 << waste) - 1
-    outside = (size for size, count in zip(sizes, counts) if count > taken.get(size, 0))
-    return any(smaller >> size & within_waste or several >> size & 1 for size in outside)

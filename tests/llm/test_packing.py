@@ -1,11 +1,12 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from listingworks.llm import queries
-from listingworks.llm.bin_completion import best_fit, bins_in, fewest_bins, pack
+from listingworks.llm.bin_completion import best_fit, bins_in, completions, fewest_bins, pack
 from listingworks.llm.packing import assemble_sequences, pack_documents
 from tests.llm import brute_force
 from tests.llm.corpora import documents, in_order, library_ids, tuples_of
@@ -43,6 +44,22 @@ def test_the_search_finds_the_optimum(sizes):
     assert is_optimal and fewest_bins(Counter(sizes), 30) <= bins_in(plan) == brute_force.fewest_bins(sizes, 30)
 
 
+@settings(max_examples=300, deadline=None)
+@given(items=st.lists(st.integers(1, 20), max_size=8), room=st.integers(20, 30))
+def test_exactly_the_undominated_fillings_are_listed(items, room):
+    def subsets(of):
+        return {subset for size in range(len(of) + 1) for subset in combinations(sorted(of, reverse=True), size)}
+
+    def is_dominated(chosen):
+        outside, waste = Counter(items) - Counter(chosen), room - sum(chosen)
+        return any(0 <= item - sum(part) <= waste for item in outside for part in subsets(chosen) - {(item,)})
+
+    sizes = sorted(set(items))
+    listed = [chosen for _, chosen in completions(sizes, list(map(items.count, sizes)), room) if chosen is not None]
+    due = [chosen for chosen in subsets(items) if sum(chosen) <= room and not is_dominated(chosen)]
+    assert listed == sorted(due, key=lambda chosen: (sum(chosen), chosen), reverse=True)
+
+
 def test_the_search_beats_best_fit_and_falls_back_on_it():
     counts = Counter({51: 600, 27: 600, 26: 600, 23: 1200})
     assert bins_in(pack(counts, 100, max_steps=1000).plan) == 900
