@@ -13,6 +13,7 @@ from listingworks.config import CATEGORY_PAGE_LIMIT
 from listingworks.operators.quality import verdicts
 from listingworks.plans import load
 from listingworks.plans.clean import clean_backlog, clean_batch, merge_batch, quarantine_batch
+from listingworks.plans.compact import TARGET_FILE_BYTES, compact_by_month
 from listingworks.plans.extract import stage_category
 from listingworks.plans.nightly import finish_run, last_staged_at, run_nightly, run_saved_pages
 from listingworks.plans.publish import WarehouseVersions, database_tables, publish_warehouse
@@ -66,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("resume", _resume, store, staged)
     add("validate", _validate, store)
     add("export", _export, store)
+    add("compact", _compact, store).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     add("publish", _publish, store, database)
     add("snapshot", _snapshot, store)
     add("adopt", _adopt, store, database).add_argument("--table", required=True, help="name of the database table")
@@ -151,6 +153,12 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     load.export_clean(store, store.clean.read())
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of the clean table into a few per month."""
+    before, after = compact_by_month(_existing_store(spark, options).clean, options.target_bytes)
+    print(f"Before: {before.files} files, {before.bytes} bytes. After: {after.files} files, {after.bytes} bytes.")
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all five warehouse tables into a SQL database, all or nothing."""
     publish_warehouse(database_tables(spark, options.url, {}), _existing_store(spark, options).clean.read())

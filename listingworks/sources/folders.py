@@ -34,12 +34,30 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The sizes, by name, of the files directly in a folder that Spark would read. A missing folder has none."""
+    file_system, location = hadoop_path(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
     file_system, location = hadoop_path(spark, path)

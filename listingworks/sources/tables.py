@@ -1,6 +1,8 @@
 """Parquet tables with a declared schema. Each table expects one writer at a time."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,7 +12,10 @@ from pyspark.sql.types import StructType
 
 from listingworks.operators.joins import join_null_safe
 from listingworks.schemas import INT, LONG, schema_of
-from listingworks.sources.folders import exists, make_folder
+from listingworks.sources.folders import data_files, exists, make_folder, names_in, read_file, write_file
+
+# Spark skips a folder whose name starts with an underscore.
+REWRITES = "_rewrites"
 
 
 @dataclass(frozen=True)
@@ -19,6 +24,9 @@ class Table:
 
     The files lie in the single partition ``state=current``. Spark overwrites a partition by writing the new files
     aside and swapping them in when the job commits, whereas it empties an unpartitioned folder before it starts.
+
+    Rewritten files lie in a hidden folder beside those they supersede, which are not removed. ``read`` takes the new
+    ones, while the catalog and other readers of the folder find the same rows in the files as they were appended.
     """
 
     spark: SparkSession
@@ -39,8 +47,37 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows that the table holds now. Later appends do not show in the result."""
+        if self._rewrites():
+            return self.read_files(self.files())
         return _read_or_empty(self.spark, self.location, self.schema)
 
+    def files(self) -> dict[str, int]:
+        """The sizes of the files that ``read`` opens, by their paths within ``location``."""
+        rewritten, superseded = self._manifest()
+        appended = data_files(self.spark, self.location)
+        return rewritten | {file: size for file, size in appended.items() if file not in superseded}
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the ``files``."""
+        paths = [f"{self.location}/{file}" for file in files]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else _no_rows(self.spark, self.schema)
+
+    def supersede(self, files: Collection[str], rows: DataFrame | None) -> None:
+        """Store the rows of some ``files`` anew, one file per partition of ``rows``, or None if they hold no rows.
+
+        The new files and their manifest are written aside. Creating one empty file then makes all of them count.
+        """
+        rewritten, superseded = self._manifest()
+        outdated, name = set(files), f"{len(self._rewrites()) + 1:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.location}/{REWRITES}/{name}"
+        if rows is not None:
+            rows.write.parquet(folder)
+        current = {file: size for file, size in rewritten.items() if file not in outdated}
+        current |= {f"{REWRITES}/{name}/{file}": size for file, size in data_files(self.spark, folder).items()}
+        manifest = {"rewritten": current, "superseded": sorted(superseded | (outdated - rewritten.keys()))}
+        write_file(self.spark, f"{folder}/_manifest.json", json.dumps(manifest).encode())
+        write_file(self.spark, f"{self.location}/{REWRITES}/commits/{name}", b"")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. They appear when the job commits, and a retried task adds nothing twice."""
         rows.to(self.schema).write.mode("append").parquet(self.location)
@@ -67,6 +104,16 @@ class Table:
         _no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self.location)
         self._refresh_catalog()
 
+    def _rewrites(self) -> list[str]:
+        return names_in(self.spark, f"{self.location}/{REWRITES}/commits")
+
+    def _manifest(self) -> tuple[dict[str, int], set[str]]:
+        """The sizes of the rewritten files that count, and the appended files that they stand for."""
+        if not (rewrites := self._rewrites()):
+            return {}, set()
+        manifest = json.loads(read_file(self.spark, f"{self.location}/{REWRITES}/{rewrites[-1]}/_manifest.json"))
+        return manifest["rewritten"], set(manifest["superseded"])
+
     def _refresh_catalog(self) -> None:
         if self.name and self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
